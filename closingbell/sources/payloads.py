@@ -9,10 +9,11 @@ value all become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.market import market_date
 from closingbell.functions.parsing import parse_double, parse_leading_date, parse_long, parse_truncated_long
 
 EQUITY_FIELDS = [n for n in schemas.names(schemas.EQUITY_COLUMNS) if n != "ticker"]
@@ -54,13 +55,8 @@ def _typed(record, fields, long_rule):
     return cols
 
 
-def flatten_equity_payload(responses: DataFrame) -> DataFrame:
-    """One row per daily record of every successful equity response.
-
-    Output: response_id, the response's ticker, then date and the 12 values.
-    Empty arrays and error bodies give no rows.
-    """
-    ok = successful(responses, crypto=False).where(_is_json_array(F.col("body")))
+def flatten_equity_rows(ok: DataFrame) -> DataFrame:
+    """Explodes already-selected equity responses into typed daily records."""
     recs = ok.select(
         "response_id",
         "ticker",
@@ -70,6 +66,20 @@ def flatten_equity_payload(responses: DataFrame) -> DataFrame:
     return recs.select("response_id", "ticker", "requested_at", *_typed(F.col("rec"), EQUITY_FIELDS, parse_long))
 
 
+def flatten_equity_payload(responses: DataFrame) -> DataFrame:
+    """One row per daily record of every successful equity response.
+
+    Output: response_id, the response's ticker, requested_at, then date and
+    the 12 values. Empty arrays and error bodies give no rows.
+    """
+    return flatten_equity_rows(successful(responses, crypto=False).where(_is_json_array(F.col("body"))))
+
+
+def request_batch(requested_at) -> Column:
+    """The landing batch of a response: the US Eastern calendar date of the request."""
+    return market_date(requested_at)
+
+
 def flatten_crypto_payload(responses: DataFrame) -> DataFrame:
     """One row per record of ``body[0].priceData`` of every successful crypto response; ticker 'BTC'."""
     ok = successful(responses, crypto=True).where(_is_json_array(F.col("body")))
