@@ -164,3 +164,78 @@ def load_audit_job(spark: SparkSession, source: str) -> DataFrame:
 def failed_requests_job(spark: SparkSession, source: str) -> DataFrame:
     """Failed vendor requests and whether they were recovered."""
     return failed_requests(Warehouse(spark, source).base("price_responses"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some checks return, over tables registered under
+# their own names; the test suite runs them on DuckDB and compares.
+
+NULL_KEY_ROWS_SQL = """
+SELECT * FROM equity_bars WHERE date IS NULL OR ticker IS NULL OR adjClose IS NULL
+"""
+
+REPEATED_CRYPTO_DATES_SQL = """
+SELECT date, count(*) AS row_count FROM crypto_bars
+WHERE date IS NOT NULL GROUP BY date HAVING count(*) > 1
+"""
+
+DUPLICATE_PRICE_KEYS_SQL = """
+SELECT date, ticker, count(*) AS row_count FROM equity_bars
+GROUP BY date, ticker HAVING count(*) > 1
+"""
+
+RESTATED_PRICE_KEYS_SQL = """
+WITH versions AS (
+  SELECT date, close, high, low, open, volume, adjClose, adjHigh, adjLow, adjOpen, adjVolume,
+         divCash, splitFactor, ticker, count(*) AS n
+  FROM equity_bars WHERE ticker IS NOT NULL AND date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT ticker, date, count(*) AS versions, sum(n) AS rows FROM versions
+GROUP BY ticker, date HAVING count(*) >= 2
+"""
+
+MISSING_TRADING_DAYS_SQL = """
+WITH k AS (SELECT DISTINCT ticker, date FROM equity_bars WHERE ticker IS NOT NULL AND date IS NOT NULL),
+cal AS (SELECT DISTINCT date FROM k),
+span AS (SELECT ticker, min(date) AS f, max(date) AS l FROM k GROUP BY ticker)
+SELECT s.ticker, c.date FROM span s JOIN cal c ON c.date > s.f AND c.date < s.l
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.ticker = s.ticker AND k.date = c.date)
+"""
+
+FAILED_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM price_responses),
+f AS (
+  SELECT ticker, CAST(end_date AS DATE) AS end_date, count(*) AS failures,
+         arg_max(http_status, (requested_at, response_id)) AS last_status,
+         min(requested_at) AS first_failure
+  FROM r WHERE http_status <> 200 GROUP BY 1, 2
+)
+SELECT f.ticker, f.end_date, f.failures, f.last_status,
+       EXISTS (SELECT 1 FROM r WHERE r.ticker = f.ticker AND CAST(r.end_date AS DATE) = f.end_date
+               AND r.http_status = 200 AND r.requested_at > f.first_failure) AS recovered
+FROM f
+"""
+
+PRICE_CHECKS_SQL = """
+WITH e AS (SELECT * FROM equity_bars), c AS (SELECT * FROM crypto_bars)
+SELECT 'equity_bars' AS table_name, 'not_null' AS "check", 'date' AS column_name, 'warn' AS severity,
+       (SELECT count(*) FROM e WHERE date IS NULL) AS failures
+UNION ALL SELECT 'equity_bars', 'not_null', 'ticker', 'warn', (SELECT count(*) FROM e WHERE ticker IS NULL)
+UNION ALL SELECT 'equity_bars', 'not_null', 'adjClose', 'warn', (SELECT count(*) FROM e WHERE adjClose IS NULL)
+UNION ALL SELECT 'equity_bars', 'duplicate_keys', 'date,ticker', 'error',
+       (SELECT count(*) FROM (SELECT 1 FROM e GROUP BY date, ticker HAVING count(*) > 1))
+UNION ALL SELECT 'equity_bars', 'freshness', 'date', 'error',
+       (SELECT CASE WHEN max(date) IS NULL OR max(date) <> DATE '2023-01-13' THEN 1 ELSE 0 END FROM e)
+UNION ALL SELECT 'crypto_bars', 'not_null', 'date', 'warn', (SELECT count(*) FROM c WHERE date IS NULL)
+UNION ALL SELECT 'crypto_bars', 'unique', 'date', 'warn',
+       (SELECT count(*) FROM (SELECT 1 FROM c WHERE date IS NOT NULL GROUP BY date HAVING count(*) > 1))
+UNION ALL SELECT 'crypto_bars', 'freshness', 'date', 'error',
+       (SELECT CASE WHEN max(date) IS NULL OR max(date) <> DATE '2023-01-13' THEN 1 ELSE 0 END FROM c)
+"""
+
+STALE_TABLE_SQL = """
+SELECT newest AS date, 'No Current Stock Data' AS result
+FROM (SELECT max(date) AS newest FROM equity_bars)
+WHERE newest IS NULL OR newest <> DATE '2023-01-31'
+"""

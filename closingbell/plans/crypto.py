@@ -51,3 +51,33 @@ def crypto_returns_job(spark: SparkSession, source: str, as_of: str = DEFAULT_RE
 def crypto_returns_history_job(spark: SparkSession, source: str) -> DataFrame:
     """Every stored crypto row with its three returns."""
     return crypto_returns_history(Warehouse(spark, source).table("crypto_bars"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the crypto reports over ``crypto_bars``; the test
+# suite runs them on DuckDB and compares (returns within one cent of rounding).
+
+CRYPTO_RETURNS_HISTORY_SQL = """
+WITH u AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ticker, date
+      ORDER BY close DESC NULLS LAST, date DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+               low DESC NULLS LAST, volume DESC NULLS LAST, volumeNotional DESC NULLS LAST,
+               tradesDone DESC NULLS LAST) AS rn
+    FROM crypto_bars) WHERE rn = 1
+),
+p AS (
+  SELECT *, lag(close, 1) OVER w AS p1, lag(close, 5) OVER w AS p5, lag(close, 20) OVER w AS p20
+  FROM u WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT date, open, high, low, close, volume, volumeNotional, tradesDone, ticker,
+  round(CASE WHEN p1 <> 0 THEN ((close - p1) / p1) * 100 END, 2) AS oneday_percent_change,
+  round(CASE WHEN p5 <> 0 THEN ((close - p5) / p5) * 100 END, 2) AS fiveday_percent_change,
+  round(CASE WHEN p20 <> 0 THEN ((close - p20) / p20) * 100 END, 2) AS twentyday_percent_change
+FROM p
+"""
+
+CRYPTO_RETURNS_ON_DAY_SQL = (
+    "SELECT * FROM (" + CRYPTO_RETURNS_HISTORY_SQL + ") WHERE date = DATE '2023-01-13'"
+)

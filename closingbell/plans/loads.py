@@ -279,3 +279,29 @@ def land_crypto_payloads(spark: SparkSession, source: str, workspace=None) -> Da
     write_landing_csv(landed_crypto_records(wh.base("price_responses")), path, values)
     schema = schemas.struct([c for c in schemas.CRYPTO_COLUMNS if c[0] != "ticker"])
     return read_landing_csv(spark, path, schema).select("batch", "ticker", *values)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over tables registered under
+# their own names; the test suite runs them on DuckDB and compares.
+
+TABLE_HIGH_WATER_MARKS_SQL = """
+SELECT 'equity_bars' AS table_name, max(date) AS latest_date FROM equity_bars
+UNION ALL SELECT 'crypto_bars', max(date) FROM crypto_bars
+"""
+
+TICKER_HIGH_WATER_MARKS_SQL = """
+SELECT ticker, max(date) AS latest_date, count(*) AS row_count FROM equity_bars GROUP BY ticker
+"""
+
+ONE_ROW_PER_PRICE_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, date
+    ORDER BY adjClose DESC NULLS LAST, date DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST, adjHigh DESC NULLS LAST,
+             adjLow DESC NULLS LAST, adjOpen DESC NULLS LAST, adjVolume DESC NULLS LAST,
+             divCash DESC NULLS LAST, splitFactor DESC NULLS LAST) AS rn
+  FROM equity_bars WHERE ticker IS NOT NULL AND date IS NOT NULL)
+WHERE rn = 1
+"""

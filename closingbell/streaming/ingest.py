@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from closingbell import schemas
 from closingbell.functions.market import utc_date
-from closingbell.operators.bars import finish_bars, merge_partial_bars, partial_bars
+from closingbell.operators.bars import distinct_trades, finish_bars, merge_partial_bars, partial_bars
 from closingbell.operators.dedup import keep_latest
 from closingbell.plans.loads import high_water_marks, landing_rows
 from closingbell.sources import payloads
@@ -63,10 +63,7 @@ def new_trades(batch: DataFrame, store: DataFrame | None) -> DataFrame:
     ts, so only the batch's trade dates are read (dynamic partition pruning
     through the semi-join on ``trade_date``).
     """
-    first = batch.groupBy(*[c for c in TRADE_COLUMNS if c != "received_at"]).agg(
-        F.min("received_at").alias("received_at")
-    )
-    first = first.withColumn("trade_date", utc_date("ts"))
+    first = distinct_trades(batch.select(*TRADE_COLUMNS)).withColumn("trade_date", utc_date("ts"))
     if store is None:
         return first.select(*TRADE_COLUMNS, "trade_date")
     dates = first.select("trade_date").distinct()
