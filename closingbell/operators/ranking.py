@@ -11,14 +11,23 @@ def best_worst(df: DataFrame, metric: str, as_of, k: int = 5, tie_breakers=("tic
 
     Candidates are rows dated ``as_of`` with a non-NULL metric. Ties go to the
     smaller ticker, then the smaller Symbol. With fewer than 2k candidates a
-    row can be in both halves and then appears twice. Each half is a top-k
-    (``TakeOrderedAndProject``), so no global sort runs.
+    row can be in both halves and then appears twice.
+
+    The input is evaluated once: every candidate is paired with both sides
+    (ascending metric for 'worst', negated for 'best') and ranked per side, so
+    each map task keeps only its top k per side before the small shuffle.
     """
     cands = df.where((F.col("date") == F.lit(as_of).cast("date")) & F.col(metric).isNotNull())
-    ties = [F.col(c).asc_nulls_first() for c in tie_breakers]
-    worst = cands.orderBy(F.col(metric).asc(), *ties).limit(k)
-    best = cands.orderBy(F.col(metric).desc(), *ties).limit(k)
-    return worst.unionByName(best)
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit(0).alias("side"), F.col(metric).alias("key")),
+            F.struct(F.lit(1).alias("side"), (-F.col(metric)).alias("key")),
+        )
+    )
+    paired = cands.select(*cands.columns, sides.alias("_s"))
+    order = [F.col("_s.key").asc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
+    ranked = rank_within(paired, [F.col("_s.side")], order, k, rank_col="_rank")
+    return ranked.select(*cands.columns)
 
 
 def rank_within(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:

@@ -22,6 +22,8 @@ def with_returns(df: DataFrame, price: str, by: str = "ticker", order: str = "da
     """Adds ``{horizon}_percent_change`` for each horizon over rows of ``by`` in ``order``."""
     horizons = horizons or HORIZONS
     w = Window.partitionBy(by).orderBy(order)
-    return df.withColumns(
-        {return_column(h): percent_change(F.col(price), F.lag(price, n).over(w)) for h, n in horizons.items()}
+    priors = df.withColumns({f"_prior_{h}": F.lag(price, n).over(w) for h, n in horizons.items()})
+    out = priors.withColumns(
+        {return_column(h): percent_change(F.col(price), F.col(f"_prior_{h}")) for h in horizons}
     )
+    return out.drop(*[f"_prior_{h}" for h in horizons])
