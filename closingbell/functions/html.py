@@ -32,10 +32,15 @@ def _decode(text):
 
 
 @pandas_udf(ArrayType(StringType()))
-def _decode_cells(cells: pd.Series) -> pd.Series:
+def _decode_cells_udf(cells: pd.Series) -> pd.Series:
     return cells.map(lambda arr: None if arr is None else [_decode(t) for t in arr])
 
 
+# Marked non-deterministic only so that the optimizer does not copy the call
+# into filters pushed below it, which would run the Python step twice.
+_decode_cells = _decode_cells_udf.asNondeterministic()
+
+
 def strip_markup(c: Column) -> Column:
     """Drops <sup> footnotes, then every other tag."""
     no_sup = F.regexp_replace(c, r"(?is)<sup\b.*?</sup>", "")

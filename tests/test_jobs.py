@@ -201,3 +201,34 @@ def test_daily_refresh_runs_and_reports(spark, scale, workspace):
     assert steps[("load", "equity_bars")] > 0
     assert steps[("rebuild", "stock_data")] > 0
     assert ("report", "stock_best_worst_oneday") in steps and ("check", "quality_report") in steps
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_equity_returns_matches_python(spark, scale):
+    src = data_dir(scale)
+    comp = [tuple(r) for r in companies.company_dimension_build(spark, src).collect()]
+    best = {}
+    for r in table(scale, "equity_bars"):
+        key = (r[13], r[0])
+        order = (r[6],) + tuple(r[i] for i in (0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12))
+        rank = tuple((v is not None, v) for v in order)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    by_ticker = defaultdict(list)
+    for (t, d), (_, r) in best.items():
+        by_ticker[t].append(r)
+
+    def pct(p, q):
+        if p is None or q is None or q == 0:
+            return None
+        return round(((p - q) / q) * 100, 2)
+
+    expected = []
+    for t, rows in by_ticker.items():
+        rows.sort(key=lambda r: r[0])
+        for i, r in enumerate(rows):
+            rets = [pct(r[6], rows[i - n][6]) if i >= n else None for n in (1, 5, 20)]
+            matches = [c for c in comp if c[0] is not None and c[0].replace(".", "-") == t] or [(None,) * 9]
+            expected += [tuple(r) + c + tuple(rets) for c in matches]
+    got = [tuple(r) for r in equity.equity_returns_job(spark, src).collect()]
+    assert_same_rows(got, expected, 0.0100001)
