@@ -80,8 +80,11 @@ def stream_trade_dedup(spark: SparkSession, feed: str, store: str, checkpoint: s
     """Writes each trade once to ``store`` from a feed that redelivers prints."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        existing = _read_or_none(spark, store)
-        _append_trades(spark, new_trades(batch, existing), store)
+        batch.persist()
+        try:
+            _append_trades(spark, new_trades(batch, _read_or_none(spark, store)), store)
+        finally:
+            batch.unpersist()
 
     stream = _file_stream(spark, feed, TRADE_SCHEMA, files_per_batch)
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
@@ -137,29 +140,47 @@ def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, tar
     ``prices`` and not after ``as_of``, and its key is neither stored nor
     appended earlier. Across objects the earlier upload wins; within one object
     the later line wins.
+
+    The high-water marks are computed once per run (one small row per ticker).
+    The target is partitioned by date, so the check against earlier appends
+    reads only the dates present in the micro-batch (dynamic partition pruning).
     """
     objects_schema = "object_id long, object_name string, uploaded_at timestamp, size_bytes long, body string"
     cols = schemas.names(schemas.EQUITY_COLUMNS)
+    marks = high_water_marks(prices).persist()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = landing_rows(batch, "equity").where(F.col("batch").isNotNull())
         rows = rows.where(F.col("date").isNotNull() & (F.col("date") <= F.lit(as_of).cast("date")))
-        marks = high_water_marks(prices)
         rows = rows.join(marks, "ticker", "left").where(
             F.col("last_loaded").isNull() | (F.col("date") > F.col("last_loaded"))
         )
-        prio = [(-F.unix_micros("uploaded_at")).alias("u"), (-F.col("object_id")).alias("o"), F.col("line_no").alias("l")]
-        winners = keep_latest(rows.drop("last_loaded").withColumn("_p", F.struct(*prio)), ["ticker", "date"], ["_p"])
-        out = winners.select(*cols)
-        done = _read_or_none(spark, target)
-        if done is not None:
-            out = out.join(done.select("ticker", "date"), ["ticker", "date"], "left_anti")
-        out.write.mode("append").parquet(target)
+        first_upload = F.struct(
+            (-F.unix_micros("uploaded_at")).alias("u"), (-F.col("object_id")).alias("o"), F.col("line_no").alias("l")
+        )
+        winners = keep_latest(rows.drop("last_loaded").withColumn("_p", first_upload), ["ticker", "date"], ["_p"])
+        out = winners.select(*cols).persist()
+        try:
+            done = _read_or_none(spark, target)
+            if done is not None:
+                dates = out.select("date").distinct()
+                seen = done.join(dates, "date", "left_semi").select("ticker", "date")
+                out_new = out.join(seen, ["ticker", "date"], "left_anti")
+            else:
+                out_new = out
+            out_new.write.mode("append").partitionBy("date").parquet(target)
+        finally:
+            out.unpersist()
 
     stream = _file_stream(spark, feed, objects_schema, files_per_batch)
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def read_appended(spark: SparkSession, target: str) -> DataFrame:
+    """Rows appended by :func:`stream_landing_ingest`, in the equity column order."""
+    return spark.read.parquet(target).select(*schemas.names(schemas.EQUITY_COLUMNS))
+
+
 # ---------------------------------------------------------------- payloads
 
 
