@@ -61,11 +61,16 @@ def load_audit(objects: DataFrame, equity: DataFrame, crypto: DataFrame) -> Data
         lines = parsed.groupBy("object_id").agg(
             F.count(F.lit(1)).alias("data_lines"), F.count_if(rejected).alias("rejected_lines")
         )
-        keys = (
+        landed = (
             parsed.where(F.col("date").isNotNull())
             .select("object_id", F.col("name_ticker").alias("ticker"), "date")
             .distinct()
-            .join(prices.select("ticker", "date"), ["ticker", "date"], "left_anti")
+        )
+        # Only stored keys on dates the objects cover can match: a semi-join on
+        # the (few) landed dates trims the stored side before the key shuffle.
+        stored = prices.select("ticker", "date").join(landed.select("date").distinct(), "date", "left_semi")
+        keys = (
+            landed.join(stored, ["ticker", "date"], "left_anti")
             .groupBy("object_id")
             .agg(F.count(F.lit(1)).alias("new_keys"))
         )

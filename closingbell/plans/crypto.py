@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.market import percent_change
+from closingbell.operators.bars import resample_daily_bars
 from closingbell.operators.dedup import keep_greatest
 from closingbell.operators.returns import with_returns
 from closingbell.sources.tables import Warehouse
@@ -39,6 +41,30 @@ def crypto_returns(prices: DataFrame, as_of, filter_first: bool = False) -> Data
     return crypto_returns_history(history).where(day)
 
 
+def crypto_bar_reconciliation(prices: DataFrame, trades: DataFrame, ticker: str = schemas.CRYPTO_TICKER,
+                              pair: str = "BTCUSD") -> DataFrame:
+    """Stored daily crypto bars against bars rebuilt from the trade feed.
+
+    One row per date on which the feed has prints of ``pair``: the stored close
+    and trade count of ``ticker`` (NULL when the date is not stored), the close
+    and count rebuilt from the prints, and the percent difference of the closes.
+    """
+    stored = unique_crypto_prices(prices.where(F.col("ticker") == ticker)).select(
+        "date", F.col("close").alias("stored_close"), F.col("tradesDone").alias("stored_trades")
+    )
+    rebuilt = resample_daily_bars(trades.where(F.col("pair") == pair)).select(
+        "date", F.col("close").alias("resampled_close"), F.col("tradesDone").alias("resampled_trades")
+    )
+    return rebuilt.join(stored, "date", "left").select(
+        "date",
+        "stored_close",
+        "resampled_close",
+        percent_change("resampled_close", "stored_close").alias("close_diff_percent"),
+        "stored_trades",
+        "resampled_trades",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -48,6 +74,12 @@ def crypto_returns_job(spark: SparkSession, source: str, as_of: str = DEFAULT_RE
     return wh.replace(crypto_returns(wh.table("crypto_bars"), as_of), "BTC")
 
 
+def crypto_bar_reconciliation_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stored BTC bars against bars rebuilt from BTCUSD prints, per date."""
+    wh = Warehouse(spark, source)
+    return crypto_bar_reconciliation(wh.table("crypto_bars"), wh.base("crypto_trades"))
+
+
 def crypto_returns_history_job(spark: SparkSession, source: str) -> DataFrame:
     """Every stored crypto row with its three returns."""
     return crypto_returns_history(Warehouse(spark, source).table("crypto_bars"))
@@ -81,3 +113,30 @@ FROM p
 CRYPTO_RETURNS_ON_DAY_SQL = (
     "SELECT * FROM (" + CRYPTO_RETURNS_HISTORY_SQL + ") WHERE date = DATE '2023-01-13'"
 )
+
+CRYPTO_BAR_RECONCILIATION_SQL = """
+WITH bars AS (
+  SELECT date, close, tradesDone FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ticker, date
+      ORDER BY close DESC NULLS LAST, date DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+               low DESC NULLS LAST, volume DESC NULLS LAST, volumeNotional DESC NULLS LAST,
+               tradesDone DESC NULLS LAST) AS rn
+    FROM crypto_bars WHERE ticker = 'BTC') WHERE rn = 1
+),
+first_prints AS (
+  SELECT trade_id, arg_min({'ts': ts, 'price': price, 'pair': pair}, received_at) AS f
+  FROM crypto_trades GROUP BY trade_id
+),
+prints AS (
+  SELECT trade_id, f.ts AS ts, f.price AS price FROM first_prints WHERE f.pair = 'BTCUSD' AND f.price > 0
+),
+rebuilt AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS date, arg_max(price, (ts, trade_id)) AS close, count(*) AS n
+  FROM prints GROUP BY 1
+)
+SELECT r.date, b.close AS stored_close, r.close AS resampled_close,
+       round(CASE WHEN b.close <> 0 THEN ((r.close - b.close) / b.close) * 100 END, 2) AS close_diff_percent,
+       b.tradesDone AS stored_trades, r.n AS resampled_trades
+FROM rebuilt r LEFT JOIN bars b ON b.date = r.date
+"""

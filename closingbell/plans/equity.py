@@ -119,6 +119,26 @@ def unmatched_tickers(prices: DataFrame, companies: DataFrame) -> DataFrame:
     return out.where(~(F.col("normalized_match") & F.col("literal_match")))
 
 
+def benchmark_relative_returns(prices: DataFrame, benchmark: str = schemas.BENCHMARK_TICKER) -> DataFrame:
+    """Each stock's return next to the benchmark's return on the same date and horizon.
+
+    One row per (ticker, date, horizon) with a non-NULL stock return: value,
+    benchmark (NULL when the benchmark has no return that day) and excess =
+    round(value - benchmark, 2). The benchmark side holds one row per date and
+    horizon, so the join ships a calendar-sized table, not the price history.
+    """
+    with_ret = with_returns(unique_prices(prices), "adjClose")
+    longs = [F.struct(F.lit(h).alias("horizon"), F.col(f"{h}_percent_change").alias("value")) for h in schemas.HORIZONS]
+    rows = with_ret.select("ticker", "date", F.explode(F.array(*longs)).alias("h")).select(
+        "ticker", "date", "h.horizon", "h.value"
+    )
+    rows = rows.where(F.col("value").isNotNull())
+    bench = rows.where(F.col("ticker") == benchmark).select("date", "horizon", F.col("value").alias("benchmark"))
+    return rows.join(bench, ["date", "horizon"], "left").select(
+        "ticker", "date", "horizon", "value", "benchmark", F.round(F.col("value") - F.col("benchmark"), 2).alias("excess")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -169,3 +189,8 @@ def unmatched_tickers_job(spark: SparkSession, source: str) -> DataFrame:
     wh = Warehouse(spark, source)
     companies = company_table(wh.base("listing_pages"), wh.base("cik_corrections"))
     return unmatched_tickers(wh.base("equity_bars"), companies)
+
+
+def benchmark_relative_returns_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stock returns against the benchmark's return on the same date and horizon."""
+    return benchmark_relative_returns(Warehouse(spark, source).table("equity_bars"))

@@ -232,3 +232,27 @@ def test_equity_returns_matches_python(spark, scale):
             expected += [tuple(r) + c + tuple(rets) for c in matches]
     got = [tuple(r) for r in equity.equity_returns_job(spark, src).collect()]
     assert_same_rows(got, expected, 0.0100001)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_benchmark_relative_returns_matches_python(spark, scale):
+    src = data_dir(scale)
+    stock = equity.equity_returns_job(spark, src).collect()
+    per_key = {}
+    for r in stock:
+        per_key[(r.ticker, r.date)] = r
+    bench = {}
+    for (t, d), r in per_key.items():
+        if t == "SPY":
+            for h in ("oneday", "fiveday", "twentyday"):
+                bench[(d, h)] = r[f"{h}_percent_change"]
+    expected = []
+    for (t, d), r in per_key.items():
+        for h in ("oneday", "fiveday", "twentyday"):
+            v = r[f"{h}_percent_change"]
+            if v is None:
+                continue
+            b = bench.get((d, h))
+            expected.append((t, d, h, v, b, None if b is None else round(v - b, 2)))
+    got = [tuple(r) for r in equity.benchmark_relative_returns_job(spark, src).collect()]
+    assert_same_rows(got, expected, 0.0100001)
