@@ -16,10 +16,11 @@ DEFAULT_FRESHNESS_DATE = "2023-01-31"
 def restated_keys(prices: DataFrame) -> DataFrame:
     """Keys stored with two or more distinct rows (NULL equals NULL): versions and rows.
 
-    The table is hash-partitioned on the key once; counting distinct rows and
-    then versions per key both run inside that partitioning.
+    Both steps are aggregations with map-side combining: repeated copies of a
+    row collapse on each executor before any shuffle, so a key appended
+    millions of times never lands whole in one task.
     """
-    keyed = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).repartition("ticker", "date")
+    keyed = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
     per_row = keyed.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("ticker", "date")
@@ -68,7 +69,7 @@ def load_audit(objects: DataFrame, equity: DataFrame, crypto: DataFrame) -> Data
         )
         # Only stored keys on dates the objects cover can match: a semi-join on
         # the (few) landed dates trims the stored side before the key shuffle.
-        stored = prices.select("ticker", "date").join(landed.select("date").distinct(), "date", "left_semi")
+        stored = prices.select("ticker", "date").join(landed.select("date").distinct(), "date", "left_semi").distinct()
         keys = (
             landed.join(stored, ["ticker", "date"], "left_anti")
             .groupBy("object_id")

@@ -18,7 +18,7 @@ CRYPTO_REPORT_COLUMNS = schemas.names(schemas.CRYPTO_COLUMNS) + schemas.RETURN_C
 
 def unique_crypto_prices(prices: DataFrame) -> DataFrame:
     """One row per (ticker, date); repeats resolved to the greatest close, then the other columns."""
-    return keep_greatest(prices.repartition("ticker"), ["ticker", "date"], ["close"]).select(*prices.columns)
+    return keep_greatest(prices, ["ticker", "date"], ["close"]).select(*prices.columns)
 
 
 def crypto_returns_history(prices: DataFrame) -> DataFrame:

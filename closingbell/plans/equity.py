@@ -23,10 +23,11 @@ def unique_prices(prices: DataFrame, price: str = "adjClose") -> DataFrame:
     """One row per (ticker, date): exact repeats once, restatements resolved to the
     greatest ``price`` then the other columns in table order, NULL lowest.
 
-    The input is hash-partitioned on ticker first, so the per-key aggregate
-    and the later per-ticker window share a single shuffle.
+    The per-key aggregate combines copies map-side before its shuffle, so a
+    key appended many times is collapsed on every executor first; the
+    per-ticker window that follows moves one row per key.
     """
-    return keep_greatest(prices.repartition("ticker"), ["ticker", "date"], [price]).select(*prices.columns)
+    return keep_greatest(prices, ["ticker", "date"], [price]).select(*prices.columns)
 
 
 def join_companies(prices: DataFrame, companies: DataFrame, normalize: bool = True) -> DataFrame:

@@ -55,7 +55,7 @@ def history_backfill_rows(objects, prices, kind, start=HISTORY_START, end=HISTOR
         rows = rows.join(universe, "ticker", "left_semi")
     winners = keep_latest(rows, ["ticker", "date"], ["uploaded_at", "line_no"])
     # Only stored keys inside the window can collide; the date filter reaches the Parquet scan.
-    stored = prices.where(F.col("date").between(_date(start), _date(end))).select("ticker", "date")
+    stored = prices.where(F.col("date").between(_date(start), _date(end))).select("ticker", "date").distinct()
     return winners.join(stored, ["ticker", "date"], "left_anti").select(*cols)
 
 
