@@ -202,3 +202,47 @@ def parse_company_objects(objects: DataFrame) -> DataFrame:
         else:
             cols.append(empty_to_null(cell).alias(name))
     return parsed.select("object_id", "line_no", *cols)
+
+
+# ---------------------------------------------------------------- landing files
+
+
+def landing_glob(folder: str, batch: str | None = None, history: bool = False) -> str:
+    """A file-name pattern that picks one batch (or the history files) out of a landing folder.
+
+    The pattern is resolved when files are listed, so only matching objects are read.
+    """
+    folder = folder.rstrip("/")
+    if history:
+        return f"{folder}/* Three Year Daily Price History"
+    if batch is not None:
+        return f"{folder}/* Updated Data as of {batch}"
+    return f"{folder}/*"
+
+
+def read_landing_files(spark, path: str, kind: str) -> DataFrame:
+    """Headed landing CSV files (one object per file, named like landing objects).
+
+    Cells are read as text with a fixed schema bound by position (the header
+    is skipped, not matched), then typed with the same rules as stored
+    objects; the ticker and batch come from the URL-decoded file name. A
+    pattern that matches nothing gives an empty result instead of an error.
+    """
+    from pyspark.errors import AnalysisException
+
+    layout = LAYOUTS[kind]
+    text_schema = "_c0 string, " + ", ".join(f"`{n}` string" for n, _ in layout)
+    try:
+        raw = (
+            spark.read.schema(text_schema)
+            .option("header", True)
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .csv(path)
+            .select("*", F.url_decode(F.col("_metadata.file_name")).alias("object_name"))
+        )
+    except AnalysisException:
+        raw = spark.createDataFrame([], text_schema + ", object_name string")
+    named = classify_objects(raw).where(F.col("kind") == kind)
+    typed = [_PARSERS[rule](F.col(name)).alias(name) for name, rule in layout]
+    return named.select("object_name", "name_ticker", "batch", "is_history", *typed)

@@ -138,3 +138,34 @@ def test_universe_and_changes(spark):
     assert sorted(r.ticker for r in ticker_universe(pages(spark)).collect()) == ["AAA", "CCC", "SPY"]
     changes = sorted((r.symbol, r.change) for r in universe_changes(pages(spark)).collect())
     assert changes == [("BRK.B", "removed"), ("CCC", "added")]
+
+
+def test_landing_files_read_like_stored_objects(spark, workspace):
+    import os
+
+    body = EQ_HEADER + (
+        "0,2024-01-02T00:00:00.000Z,200.0,204.0,196.0,198.0,3000000000,100.0,102.0,98.0,99.0,1000,0.0,1.0,AAA\n"
+        "1,2024-01-03T00:00:00.000Z,abc,NaN,n/a,,500,1.5e2,.5,-2,+3.,7,0.0,2.0,AAA\n"
+        "2,2024-01-04T00:00:00.000Z,10.0\n"
+    )
+    other = EQ_HEADER + "0,2024-01-03T00:00:00.000Z,1,1,1,1,1,1,1,1,1,1,1,1,BRK-B\n"
+    names = {"AAA Updated Data as of 2024-01-04": body, "BRK-B Updated Data as of 2024-01-03": other,
+             "AAA Three Year Daily Price History": EQ_HEADER, "BTC Updated Data as of 2024-01-04": CR_HEADER}
+    folder = os.path.join(workspace, "landing")
+    os.makedirs(folder)
+    for name, text in names.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    files = landing.read_landing_files(spark, landing.landing_glob(folder), "equity")
+    stored = landing.scan_equity_csv(objects(spark, *names.items()))
+    cols = [c for c in stored.columns if c not in ("object_id", "line_no")]
+    def order(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    got = sorted((tuple(r) for r in files.select(*cols).collect()), key=order)
+    want = sorted((tuple(r) for r in stored.select(*cols).collect()), key=order)
+    assert got == want and len(got) == 4
+    one_batch = landing.read_landing_files(spark, landing.landing_glob(folder, batch="2024-01-03"), "equity")
+    assert [(r.name_ticker, r.batch) for r in one_batch.collect()] == [("BRK-B", date(2024, 1, 3))]
+    none = landing.read_landing_files(spark, landing.landing_glob(folder, batch="2030-01-01"), "equity")
+    assert none.collect() == []
