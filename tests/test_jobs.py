@@ -15,7 +15,7 @@ from closingbell.plans import audit, companies, equity, loads, refresh, trades
 
 from conftest import assert_same_rows, data_dir
 
-SCALES = ["sf0.001", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 def table(scale, name):
