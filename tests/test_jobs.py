@@ -256,3 +256,155 @@ def test_benchmark_relative_returns_matches_python(spark, scale):
             expected.append((t, d, h, v, b, None if b is None else round(v - b, 2)))
     got = [tuple(r) for r in equity.benchmark_relative_returns_job(spark, src).collect()]
     assert_same_rows(got, expected, 0.0100001)
+
+
+def test_daily_refresh_stops_before_reports_when_a_load_fails(spark, workspace):
+    import os
+    import shutil
+
+    from closingbell.plans.refresh import LoadFailed
+
+    source = os.path.join(workspace, "source")
+    os.makedirs(source)
+    for name in ("equity_bars", "crypto_bars", "listing_pages", "cik_corrections"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), source)
+    # A made-up broken landing file: not Parquet at all.
+    with open(os.path.join(source, "landing_objects.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
+    out = os.path.join(workspace, "out")
+    with pytest.raises(LoadFailed):
+        refresh.daily_refresh(spark, source, workspace=out).collect()
+    written = os.listdir(out) if os.path.isdir(out) else []
+    assert not any(name.startswith("stock_") or name == "BTC" for name in written)
+
+
+# ---------------------------------------------------------------- keyed loads, in plain Python
+
+EQ_FIELDS = ["date", "close", "high", "low", "open", "volume", "adjClose", "adjHigh", "adjLow", "adjOpen",
+             "adjVolume", "divCash", "splitFactor"]
+CR_FIELDS = ["date", "open", "high", "low", "close", "volume", "volumeNotional", "tradesDone"]
+EQ_LONGS = {"volume", "adjVolume"}
+NAME = re.compile(r"(.+) (?:Three Year Daily Price History|Updated Data as of (\d{4}-\d{2}-\d{2}))")
+
+
+def _py_date(s):
+    m = re.match(r"(\d{4}-\d{2}-\d{2})", s or "")
+    if not m:
+        return None
+    try:
+        return date.fromisoformat(m.group(1))
+    except ValueError:
+        return None
+
+
+def _py_cell(field, s, crypto):
+    if field == "date":
+        return _py_date(s)
+    if s is None:
+        return None
+    if crypto and field == "tradesDone":
+        v = _py_number(s)
+        return None if v is None else int(v)
+    if not crypto and field in EQ_LONGS:
+        return int(s) if re.fullmatch(r"[+-]?\d+", s) else None
+    return _py_number(s)
+
+
+def landing_lines(scale, crypto):
+    """(ticker, batch or None, uploaded_at, line_no, values) for every price landing line."""
+    fields = CR_FIELDS if crypto else EQ_FIELDS
+    out = []
+    for oid, name, uploaded, _, body in table(scale, "landing_objects"):
+        m = NAME.fullmatch(name)
+        if not m or (m.group(1) == "BTC") != crypto:
+            continue
+        batch = date.fromisoformat(m.group(2)) if m.group(2) else None
+        lines = body.split("\n")
+        if lines[-1] == "":
+            lines = lines[:-1]
+        for no, line in enumerate(lines[1:], start=1):
+            cells = line.split(",")[1:] + [None] * len(fields)
+            vals = {f: _py_cell(f, cells[i], crypto) for i, f in enumerate(fields)}
+            out.append((m.group(1), batch, uploaded, no, vals))
+    return out
+
+
+def _row(ticker, vals, crypto):
+    fields = CR_FIELDS if crypto else EQ_FIELDS
+    return tuple(vals[f] for f in fields) + (ticker,)
+
+
+@pytest.mark.parametrize("crypto", [False, True])
+@pytest.mark.parametrize("scale", SCALES)
+def test_incremental_load_matches_python(spark, scale, crypto, workspace):
+    stored = table(scale, "crypto_bars" if crypto else "equity_bars")
+    marks = {}
+    for r in stored:
+        t, d = r[-1], r[0]
+        if d is not None and (t not in marks or d > marks[t]):
+            marks[t] = d
+    best = {}
+    for t, batch, up, no, vals in landing_lines(scale, crypto):
+        d = vals["date"]
+        if batch is None or d is None or d > date(2023, 1, 31) or (t in marks and d <= marks[t]):
+            continue
+        prio = (batch, up, no)
+        if (t, d) not in best or prio > best[(t, d)][0]:
+            best[(t, d)] = (prio, vals)
+    expected = [_row(t, v, crypto) for (t, _), (_, v) in best.items()]
+    job = loads.crypto_incremental_load if crypto else loads.equity_incremental_load
+    assert_same_rows([tuple(r) for r in job(spark, data_dir(scale), workspace=workspace).collect()], expected)
+
+
+@pytest.mark.parametrize("crypto", [False, True])
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_backfill_matches_python(spark, scale, crypto, workspace):
+    stored = {(r[-1], r[0]) for r in table(scale, "crypto_bars" if crypto else "equity_bars")}
+    universe = None if crypto else {r.ticker for r in companies.ticker_universe_job(spark, data_dir(scale)).collect()}
+    best = {}
+    for t, batch, up, no, vals in landing_lines(scale, crypto):
+        d = vals["date"]
+        if batch is not None or d is None or not (date(2019, 12, 31) <= d <= date(2022, 12, 31)):
+            continue
+        if (universe is not None and t not in universe) or (t, d) in stored:
+            continue
+        if (t, d) not in best or (up, no) > best[(t, d)][0]:
+            best[(t, d)] = ((up, no), vals)
+    expected = [_row(t, v, crypto) for (t, _), (_, v) in best.items()]
+    job = loads.crypto_history_backfill if crypto else loads.equity_history_backfill
+    assert_same_rows([tuple(r) for r in job(spark, data_dir(scale), workspace=workspace).collect()], expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rebuild_price_table_matches_python(spark, scale, workspace):
+    as_of = date(2023, 1, 31)
+    first = {}
+
+    def offer(key, prio, row):
+        if key[0] is None or key[1] is None or key[1] > as_of:
+            return
+        if key not in first or prio > first[key][0]:
+            first[key] = (prio, row)
+
+    def rank(r):
+        order = (r[6],) + tuple(r[i] for i in (0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12))
+        return tuple((v is not None, v) for v in order)
+
+    for r in table(scale, "equity_bars"):
+        offer((r[13], r[0]), (3,) + rank(r), tuple(r))
+    for t, batch, up, no, vals in landing_lines(scale, False):
+        prio = (2, batch is not None, batch or date.min, up, no)
+        offer((t, vals["date"]), prio, _row(t, vals, False))
+    seen = set()
+    for rid, ticker, _, _, requested, status, body in table(scale, "price_responses"):
+        if rid in seen or status != 200 or ticker == "btcusd" or not body.lstrip().startswith("["):
+            continue
+        seen.add(rid)
+        for rec in json.loads(body):
+            vals = {f: (_py_date(rec.get(f)) if f == "date" else
+                        None if rec.get(f) is None else
+                        int(rec[f]) if f in EQ_LONGS else float(rec[f])) for f in EQ_FIELDS}
+            offer((ticker, vals["date"]), (1, requested, rid), _row(ticker, vals, False))
+    expected = [row for _, row in first.values()]
+    got = loads.rebuild_price_table(spark, data_dir(scale), workspace=workspace).collect()
+    assert_same_rows([tuple(r) for r in got], expected)
