@@ -30,9 +30,17 @@ def normalize_symbol(c: Column | str) -> Column:
     return F.translate(_col(c), ".", "-")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts: Column | str) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
+    """Calendar date of an instant in UTC, whatever the session time zone.
+
+    Computed from the epoch microseconds (days since 1970-01-01), which is
+    exact and much cheaper than a time-zone conversion.
+    """
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def market_date(ts: Column | str) -> Column:
@@ -50,21 +58,3 @@ def landing_object_name(ticker: Column | str, batch: Column | str | None = None)
     if batch is None:
         return F.format_string("%s Three Year Daily Price History", ticker)
     return F.format_string("%s Updated Data as of %s", ticker, F.date_format(_col(batch), "yyyy-MM-dd"))
-
-
-# Two longs side by side in one decimal(38,0): the microsecond instant times
-# 10^20, plus the trade id shifted by 2^63 into [0, 2^64) (under 10^20).
-_SEQUENCE_SHIFT = "100000000000000000000"
-_ID_OFFSET = "9223372036854775808"
-
-
-def print_sequence(ts: Column | str, trade_id: Column | str) -> Column:
-    """A decimal(38,0) that orders trade prints by (ts, trade_id).
-
-    ``min_by``/``max_by`` on this fixed-width key stay in Spark's hash
-    aggregation (a struct key would force a sort-based aggregation on the
-    whole trade feed).
-    """
-    dec = "decimal(38,0)"
-    micros = F.unix_micros(_col(ts)).cast(dec)
-    return micros * F.lit(_SEQUENCE_SHIFT).cast(dec) + (_col(trade_id).cast(dec) + F.lit(_ID_OFFSET).cast(dec))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from closingbell import schemas
 from closingbell.functions.market import utc_date
-from closingbell.operators.bars import distinct_trades, finish_bars, merge_partial_bars, partial_bars
+from closingbell.operators.bars import distinct_trades, finish_bars, first_prints, merge_partial_bars, partial_bars
 from closingbell.operators.dedup import keep_latest
 from closingbell.plans.loads import high_water_marks, landing_rows
 from closingbell.sources import payloads
@@ -113,7 +113,7 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
         try:
             target = f"{partials}/batch_id={batch_id}"
             if _read_or_none(spark, target) is None:
-                partial_bars(fresh).write.mode("overwrite").parquet(target)
+                partial_bars(first_prints(fresh)).write.mode("overwrite").parquet(target)
             _append_trades(spark, fresh, store)
         finally:
             fresh.unpersist()
