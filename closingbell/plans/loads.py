@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.market import next_calendar_day
 from closingbell.operators.dedup import keep_greatest, keep_latest
 from closingbell.operators.quality import check_load_range as _check_load_range
 from closingbell.plans.companies import ticker_universe
@@ -83,7 +84,7 @@ def catch_up_range(universe: DataFrame, prices: DataFrame, as_of, history_start=
     return universe.join(marks, "ticker", "left").select(
         "ticker",
         "last_loaded",
-        F.coalesce(F.date_add("last_loaded", 1), _date(history_start)).alias("beg_date"),
+        F.coalesce(next_calendar_day("last_loaded"), _date(history_start)).alias("beg_date"),
         _date(as_of).alias("end_date"),
     )
 

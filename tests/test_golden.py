@@ -2,7 +2,6 @@
 
 from datetime import date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -11,7 +10,7 @@ from closingbell.operators import quality
 from closingbell.operators.ranking import best_worst
 from closingbell.plans.crypto import crypto_returns
 from closingbell.plans.equity import equity_returns, unique_prices
-from closingbell.plans.loads import catch_up_range, incremental_rows
+from closingbell.plans.loads import catch_up_range
 
 EQ = schemas.EQUITY_SCHEMA
 CO = schemas.COMPANY_SCHEMA
@@ -174,3 +173,18 @@ def test_catch_up_range_and_load_range_check(spark):
     assert ranges["B"].beg_date == date(2024, 1, 9)
     bad = quality.check_load_range(catch_up_range(universe, prices, date(2024, 1, 8))).collect()
     assert [r.ticker for r in bad] == ["B"]
+
+
+def test_landing_object_names_round_trip(spark):
+    from closingbell.functions.market import landing_object_name
+    from closingbell.sources.landing import classify_objects
+
+    df = spark.createDataFrame([("BRK-B", date(2024, 1, 3)), ("BTC", None)], "t string, d date")
+    named = df.select(
+        F.when(F.col("d").isNull(), landing_object_name("t")).otherwise(landing_object_name("t", "d")).alias("object_name")
+    )
+    got = [(r.object_name, r.kind, r.name_ticker, r.batch, r.is_history) for r in classify_objects(named).collect()]
+    assert got == [
+        ("BRK-B Updated Data as of 2024-01-03", "equity", "BRK-B", date(2024, 1, 3), False),
+        ("BTC Three Year Daily Price History", "crypto", "BTC", None, True),
+    ]

@@ -1,8 +1,6 @@
 """Jobs over the stored tables, checked against brute-force Python versions."""
 
-import csv
 import html
-import io
 import json
 import re
 from collections import Counter, defaultdict
@@ -11,7 +9,7 @@ from datetime import date
 import duckdb
 import pytest
 
-from closingbell.plans import audit, companies, equity, loads, refresh, trades
+from closingbell.plans import companies, equity, loads, refresh, trades
 
 from conftest import assert_same_rows, data_dir
 

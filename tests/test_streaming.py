@@ -4,7 +4,6 @@ import os
 from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
-import pytest
 
 from closingbell.streaming import ingest
 
