@@ -1,44 +1,47 @@
-"""Cell text out of HTML table markup.
-
-Tables, rows and tags are handled with Spark's regular-expression functions.
-Entity decoding follows the HTML5 rules of the standard library's
-``html.unescape``; it runs in a vectorized (Arrow) pandas UDF that receives one
-array of already tag-free cells per table row, so Python sees short strings,
-never whole pages.
+"""Cell text out of HTML table markup, with built-in Spark expressions only.
+
+Tables, rows, cells and tags are found with regular expressions. Character
+references are decoded in place: every numeric reference (``&#233;``,
+``&#x263A;``) and the named ones that markup generators emit (``&amp;``,
+``&lt;``, ``&gt;``, ``&quot;``, ``&apos;``, ``&nbsp;``). Other named
+references are left as written. White space, including no-break spaces, is
+then collapsed and trimmed.
 """
 
 from __future__ import annotations
 
-import html as _html
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
 FIRST_TABLE = r"(?is)<table\b.*?</table>"
 TABLE_ROW = r"(?is)<tr\b.*?</tr>"
 DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 
-_WHITESPACE = re.compile(r"\s+")
-
+# Decoded character references: numeric (decimal or hex) and these names.
+CHARACTER_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|lt|gt|quot|apos|nbsp);"
+NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 
-def _decode(text):
-    if text is None:
-        return None
-    return _WHITESPACE.sub(" ", _html.unescape(text)).strip()
 
+def _reference_text(ref: Column) -> Column:
+    """The character a reference body ('amp', '#233', '#x263A') stands for."""
+    named = None
+    for name, char in NAMED_REFERENCES.items():
+        named = F.when(ref == name, F.lit(char)) if named is None else named.when(ref == name, F.lit(char))
+    digits = F.when(F.lower(F.substring(ref, 2, 1)) == "x", F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(
+        F.substring(ref, 2, 8)
+    )
+    code_point = digits.try_cast("long")
+    from_code = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+    return F.coalesce(named, from_code)
 
-@pandas_udf(ArrayType(StringType()))
-def _decode_cells_udf(cells: pd.Series) -> pd.Series:
-    return cells.map(lambda arr: None if arr is None else [_decode(t) for t in arr])
 
-
-# Marked non-deterministic only so that the optimizer does not copy the call
-# into filters pushed below it, which would run the Python step twice.
-_decode_cells = _decode_cells_udf.asNondeterministic()
+def decode_references(text: Column) -> Column:
+    """Replaces character references in ``text`` by the characters they stand for."""
+    pieces = F.split(text, CHARACTER_REFERENCE, -1)
+    refs = F.regexp_extract_all(text, F.lit(CHARACTER_REFERENCE), 1)
+    decoded = F.transform(refs, _reference_text)
+    rest = F.zip_with(decoded, F.slice(pieces, 2, F.size(pieces)), lambda d, p: F.concat(d, p))
+    return F.concat(F.get(pieces, 0), F.array_join(rest, ""))
 
 
 def strip_markup(c: Column) -> Column:
@@ -47,6 +50,11 @@ def strip_markup(c: Column) -> Column:
     return F.regexp_replace(no_sup, r"(?s)<[^>]*>", "")
 
 
+def cell_text(c: Column) -> Column:
+    """Visible text of a cell: markup stripped, references decoded, white space collapsed and trimmed."""
+    return F.trim(F.regexp_replace(decode_references(strip_markup(c)), r"(?U)\s+", " "))
+
+
 def first_table(html: Column | str) -> Column:
     """Markup of the first <table> of a page; '' when there is none."""
     html = F.col(html) if isinstance(html, str) else html
@@ -60,5 +68,5 @@ def data_rows(table: Column) -> Column:
 
 
 def row_cells(row: Column) -> Column:
-    """Cell texts of a row: markup stripped, entities decoded, white space collapsed and trimmed."""
-    return _decode_cells(F.transform(F.regexp_extract_all(row, F.lit(DATA_CELL), 1), strip_markup))
+    """Cell texts of a row, in order."""
+    return F.transform(F.regexp_extract_all(row, F.lit(DATA_CELL), 1), cell_text)

@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from closingbell.plans.companies import company_table, ticker_universe, universe_changes
 from closingbell.sources import landing, payloads
 from closingbell.sources.pages import extract_html_table
@@ -169,3 +171,17 @@ def test_landing_files_read_like_stored_objects(spark, workspace):
     assert [(r.name_ticker, r.batch) for r in one_batch.collect()] == [("BRK-B", date(2024, 1, 3))]
     none = landing.read_landing_files(spark, landing.landing_glob(folder, batch="2030-01-01"), "equity")
     assert none.collect() == []
+
+
+def test_character_references(spark):
+    import html as pyhtml
+
+    from closingbell.functions.html import cell_text
+
+    samples = ["a &amp; b &#39;x&#39; &#x263A; &#233;&nbsp;&nbsp;z", "&lt;b&gt;bold&lt;/b&gt;", "plain  text\n",
+               "<a href='x'>R&amp;D</a><sup>[2]</sup> Inc.", "", "&unknown; &amp"]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r.t for r in df.select(cell_text(F.col("s")).alias("t")).collect()]
+    assert got[:5] == ["a & b 'x' ☺ é z", "<b>bold</b>", "plain text", "R&D Inc.", ""]
+    assert got[0] == " ".join(pyhtml.unescape(samples[0]).split())
+    assert got[5] == "&unknown; &amp"
