@@ -78,6 +78,20 @@ def incremental_rows(objects, prices, kind, as_of=DEFAULT_LOAD_DATE):
     return winners.select(*cols)
 
 
+def response_rows(responses: DataFrame, prices: DataFrame, kind: str, as_of=DEFAULT_LOAD_DATE) -> DataFrame:
+    """Vendor response records the price table lacks: dated after the ticker's
+    high-water mark and not after ``as_of``; per key the latest request wins
+    (then the larger response_id)."""
+    cols = EQUITY if kind == "equity" else CRYPTO
+    flat = payloads.flatten_equity_payload(responses) if kind == "equity" else payloads.flatten_crypto_payload(responses)
+    rows = flat.where(F.col("date").isNotNull() & (F.col("date") <= _date(as_of)))
+    fresh = rows.join(high_water_marks(prices), "ticker", "left").where(
+        F.col("last_loaded").isNull() | (F.col("date") > F.col("last_loaded"))
+    )
+    winners = keep_latest(fresh.drop("last_loaded"), ["ticker", "date"], ["requested_at", "response_id"])
+    return winners.select(*cols)
+
+
 def catch_up_range(universe: DataFrame, prices: DataFrame, as_of, history_start=HISTORY_START) -> DataFrame:
     """Per universe ticker: last_loaded, beg_date (the day after, or history_start) and end_date (as_of)."""
     marks = high_water_marks(prices.where(F.col("ticker").isNotNull()))

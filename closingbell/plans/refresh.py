@@ -10,11 +10,11 @@ from closingbell.operators.ranking import best_worst
 from closingbell.plans.companies import company_table
 from closingbell.plans.crypto import crypto_returns
 from closingbell.plans.equity import equity_returns
-from closingbell.plans.loads import incremental_rows
+from closingbell.plans.loads import incremental_rows, response_rows
 from closingbell.schemas import HORIZONS
 from closingbell.sources.tables import Warehouse
 
-DEFAULT_REFRESH_DATE = "2023-01-24"
+DEFAULT_REFRESH_DATE = "2023-01-31"
 
 
 class LoadFailed(RuntimeError):
@@ -24,7 +24,8 @@ class LoadFailed(RuntimeError):
 def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH_DATE, workspace=None) -> DataFrame:
     """Loads new prices, then rebuilds the stock data table, the reports and the checks.
 
-    1. Equity and crypto update objects are appended (keyed, so a rerun adds nothing).
+    1. Equity and crypto update objects are appended, then the stored vendor
+       responses for the days after them (keyed, so a rerun adds nothing).
     2. The stock data table is rebuilt once and stored; the three best/worst
        reports read the stored table instead of recomputing the window.
     3. The crypto report and the quality report follow.
@@ -33,10 +34,16 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
     Returns one row per step: (step, table_name, rows).
     """
     wh = Warehouse(spark, source, workspace)
+    loaded = []
     try:
         objects = wh.base("landing_objects")
-        eq_new = wh.append(incremental_rows(objects, wh.table("equity_bars"), "equity", as_of), "equity_bars")
-        cr_new = wh.append(incremental_rows(objects, wh.table("crypto_bars"), "crypto", as_of), "crypto_bars")
+        responses = wh.base("price_responses")
+        for kind, table in (("equity", "equity_bars"), ("crypto", "crypto_bars")):
+            landed = wh.append(incremental_rows(objects, wh.table(table), kind, as_of), table)
+            loaded.append(("load landing", table, landed))
+            # Responses not landed yet cover the days after the last landing batch.
+            fetched = wh.append(response_rows(responses, wh.table(table), kind, as_of), table)
+            loaded.append(("load responses", table, fetched))
     except Exception as err:  # any load error stops the refresh before the reports
         raise LoadFailed(f"price load failed; reports were not replaced: {err}") from err
 
@@ -44,9 +51,7 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
     crypto = wh.table("crypto_bars")
     companies = wh.replace(company_table(wh.base("listing_pages"), wh.base("cik_corrections")), "stock_info")
     stock_data = wh.replace(equity_returns(equity, companies), "stock_data")
-    steps = [
-        ("load", "equity_bars", eq_new),
-        ("load", "crypto_bars", cr_new),
+    steps = loaded + [
         ("rebuild", "stock_info", companies),
         ("rebuild", "stock_data", stock_data),
     ]

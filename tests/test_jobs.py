@@ -196,7 +196,8 @@ def test_land_equity_payloads_round_trip(spark, scale, workspace):
 @pytest.mark.parametrize("scale", SCALES)
 def test_daily_refresh_runs_and_reports(spark, scale, workspace):
     steps = {(r.step, r.table_name): r.rows for r in refresh.daily_refresh(spark, data_dir(scale), workspace=workspace).collect()}
-    assert steps[("load", "equity_bars")] > 0
+    assert steps[("load landing", "equity_bars")] > 0 and steps[("load responses", "equity_bars")] > 0
+    assert 0 < steps[("report", "stock_best_worst_oneday")] <= 10
     assert steps[("rebuild", "stock_data")] > 0
     assert ("report", "stock_best_worst_oneday") in steps and ("check", "quality_report") in steps
 
