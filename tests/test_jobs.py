@@ -11,7 +11,7 @@ import pytest
 
 from closingbell.plans import companies, equity, loads, refresh, trades
 
-from conftest import assert_same_rows, data_dir
+from rowcheck import assert_same_rows, data_dir
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 

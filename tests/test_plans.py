@@ -9,7 +9,7 @@ from closingbell.operators.bars import resample_daily_bars
 from closingbell.plans import audit, companies, crypto, equity, loads, trades
 from closingbell.sources.tables import Warehouse
 
-from conftest import data_dir
+from rowcheck import data_dir
 
 
 def plan(df) -> str:

@@ -13,7 +13,7 @@ from closingbell.operators.bars import resample_daily_bars
 from closingbell.operators.ranking import best_worst
 from closingbell.plans.equity import equity_returns
 
-from conftest import assert_same_rows
+from rowcheck import assert_same_rows
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 EMPTY_COMPANIES = []
