@@ -172,7 +172,7 @@ def failed_requests_job(spark: SparkSession, source: str) -> DataFrame:
     return failed_requests(Warehouse(spark, source).base("price_responses"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL statements of what some checks return, over tables registered under
 # their own names; the test suite runs them on DuckDB and compares.
 

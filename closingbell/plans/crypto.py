@@ -85,7 +85,7 @@ def crypto_returns_history_job(spark: SparkSession, source: str) -> DataFrame:
     return crypto_returns_history(Warehouse(spark, source).table("crypto_bars"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL statements of the crypto reports over ``crypto_bars``; the test
 # suite runs them on DuckDB and compares (returns within one cent of rounding).
 

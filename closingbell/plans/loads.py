@@ -296,7 +296,7 @@ def land_crypto_payloads(spark: SparkSession, source: str, workspace=None) -> Da
     return read_landing_csv(spark, path, schema).select("batch", "ticker", *values)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL statements of what some jobs return, over tables registered under
 # their own names; the test suite runs them on DuckDB and compares.
 
