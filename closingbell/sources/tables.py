@@ -71,7 +71,7 @@ class Warehouse:
         batch = uuid.uuid4().hex[:12]
         target = f"{self.path(name + APPEND_LOG_SUFFIX)}/load_batch={batch}"
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replaces a derived table with ``df`` and returns the stored rows."""
@@ -79,7 +79,9 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)).select(*df.columns)
+        if partition_by:
+            return self.spark.read.parquet(self.path(name)).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def derived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
