@@ -1,0 +1 @@
+"""Column expressions: parsing, market arithmetic and dates, HTML cell text."""

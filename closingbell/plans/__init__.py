@@ -1,0 +1 @@
+"""Jobs over the market tables: companies, returns and reports, loads, audits, trades, refresh."""

@@ -48,6 +48,11 @@ def equity_returns(prices: DataFrame, companies: DataFrame, normalize: bool = Tr
 
     Returns are computed over the deduplicated price rows, before the join, so
     company rows can never shift a ticker's row offsets.
+
+    Skew: copies of a key are combined map-side by the keyed aggregate before
+    any shuffle, so each ticker's window then holds at most one row per
+    calendar day. Even a ticker with a large share of all rows has a window
+    bounded by the length of its history, not by the volume of the table.
     """
     with_ret = with_returns(unique_prices(prices), "adjClose")
     return join_companies(with_ret, companies, normalize).select(*STOCK_DATA_COLUMNS)

@@ -173,7 +173,10 @@ def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, tar
             out.unpersist()
 
     stream = _file_stream(spark, feed, objects_schema, files_per_batch)
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    handle = _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    if available_now:
+        marks.unpersist()
+    return handle
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
