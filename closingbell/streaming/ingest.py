@@ -56,18 +56,35 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # ---------------------------------------------------------------- trades
 
 
-def new_trades(batch: DataFrame, store: DataFrame | None) -> DataFrame:
+def stored_partitions(spark: SparkSession, root: str, column: str, values) -> DataFrame | None:
+    """The partitions ``column=value`` of a partitioned Parquet folder, or None if none exist.
+
+    Only the named partition folders are listed (a brace pattern), so the
+    cost does not grow with the number of files the folder has collected.
+    """
+    values = sorted({str(v) for v in values})
+    if not values:
+        return None
+    pattern = f"{root}/{column}={{{','.join(values)}}}"
+    try:
+        return spark.read.option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
+def new_trades(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
     """First deliveries in a micro-batch whose trade_id is not yet in the store.
 
-    The store is partitioned by trade date; a redelivery shares its trade's
-    ts, so only the batch's trade dates are read (dynamic partition pruning
-    through the semi-join on ``trade_date``).
+    The store is partitioned by trade date and a redelivery shares its trade's
+    ts, so only the store partitions of the batch's trade dates (a handful of
+    values) are read.
     """
     first = distinct_trades(batch.select(*TRADE_COLUMNS)).withColumn("trade_date", utc_date("ts"))
-    if store is None:
+    dates = [r.trade_date for r in first.select("trade_date").distinct().collect()]
+    stored = stored_partitions(spark, store, "trade_date", dates)
+    if stored is None:
         return first.select(*TRADE_COLUMNS, "trade_date")
-    dates = first.select("trade_date").distinct()
-    seen = store.join(dates, "trade_date", "left_semi").select("trade_date", "trade_id")
+    seen = stored.select("trade_date", "trade_id")
     return first.join(seen, ["trade_date", "trade_id"], "left_anti").select(*TRADE_COLUMNS, "trade_date")
 
 
@@ -82,7 +99,7 @@ def stream_trade_dedup(spark: SparkSession, feed: str, store: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _append_trades(spark, new_trades(batch, _read_or_none(spark, store)), store)
+            _append_trades(spark, new_trades(spark, batch, store), store)
         finally:
             batch.unpersist()
 
@@ -109,7 +126,8 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
     partials = f"{workspace}/partial_bars"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_trades(batch, _read_or_none(spark, store)).persist()
+        batch.persist()
+        fresh = new_trades(spark, batch, store).persist()
         try:
             target = f"{partials}/batch_id={batch_id}"
             if _read_or_none(spark, target) is None:
@@ -117,6 +135,7 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
             _append_trades(spark, fresh, store)
         finally:
             fresh.unpersist()
+            batch.unpersist()
 
     stream = _file_stream(spark, feed, TRADE_SCHEMA, files_per_batch)
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
@@ -143,7 +162,7 @@ def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, tar
 
     The high-water marks are computed once per run (one small row per ticker).
     The target is partitioned by date, so the check against earlier appends
-    reads only the dates present in the micro-batch (dynamic partition pruning).
+    lists and reads only the partitions of the dates in the micro-batch.
     """
     objects_schema = "object_id long, object_name string, uploaded_at timestamp, size_bytes long, body string"
     cols = schemas.names(schemas.EQUITY_COLUMNS)
@@ -161,11 +180,10 @@ def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, tar
         winners = keep_latest(rows.drop("last_loaded").withColumn("_p", first_upload), ["ticker", "date"], ["_p"])
         out = winners.select(*cols).persist()
         try:
-            done = _read_or_none(spark, target)
+            dates = [r.date for r in out.select("date").distinct().collect()]
+            done = stored_partitions(spark, target, "date", dates)
             if done is not None:
-                dates = out.select("date").distinct()
-                seen = done.join(dates, "date", "left_semi").select("ticker", "date")
-                out_new = out.join(seen, ["ticker", "date"], "left_anti")
+                out_new = out.join(done.select("ticker", "date"), ["ticker", "date"], "left_anti")
             else:
                 out_new = out
             out_new.write.mode("append").partitionBy("date").parquet(target)

@@ -49,8 +49,8 @@ def test_replayed_batch_adds_nothing(spark, workspace):
     rows = [trade(1, "AUSD", D1, 10.0), trade(2, "AUSD", D1, 11.0)]
     batch = spark.createDataFrame(rows, ingest.TRADE_SCHEMA)
     store = f"{workspace}/store"
-    ingest._append_trades(spark, ingest.new_trades(batch, None), store)
-    assert ingest.new_trades(batch, spark.read.parquet(store)).collect() == []
+    ingest._append_trades(spark, ingest.new_trades(spark, batch, store), store)
+    assert ingest.new_trades(spark, batch, store).collect() == []
 
 
 def test_daily_bars_update_past_days(spark, workspace):
