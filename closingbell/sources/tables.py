@@ -46,6 +46,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, workspace: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
+        # A fresh workspace has no appended rows until this object appends some.
+        self._reused = workspace is not None
+        self._appended: set[str] = set()
         self.workspace = (workspace or fresh_workspace(spark)).rstrip("/")
 
     def base_path(self, name: str) -> str:
@@ -60,6 +63,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A base table together with every row appended to it in this workspace."""
         df = self.base(name)
+        if not self._reused and name not in self._appended:
+            return df
         try:
             extra = self.spark.read.parquet(self.path(name + APPEND_LOG_SUFFIX))
         except AnalysisException:
@@ -71,6 +76,7 @@ class Warehouse:
         batch = uuid.uuid4().hex[:12]
         target = f"{self.path(name + APPEND_LOG_SUFFIX)}/load_batch={batch}"
         df.write.mode("errorifexists").parquet(target)
+        self._appended.add(name)
         return self.spark.read.schema(df.schema).parquet(target)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
