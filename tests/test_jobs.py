@@ -4,7 +4,7 @@ import html
 import json
 import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import duckdb
 import pytest
@@ -407,3 +407,112 @@ def test_rebuild_price_table_matches_python(spark, scale, workspace):
     expected = [row for _, row in first.values()]
     got = loads.rebuild_price_table(spark, data_dir(scale), workspace=workspace).collect()
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+# ---------------------------------------------------------------- pages, in plain Python
+
+
+def py_table_rows(page):
+    m = re.search(r"(?is)<table\b.*?</table>", page)
+    if not m:
+        return None
+    rows = [r for r in re.findall(r"(?is)<tr\b.*?</tr>", m.group(0)) if re.search(r"(?i)<td\b", r)]
+    return [_py_cells(r) for r in rows]
+
+
+def py_good_pages(scale):
+    return [p for p in table(scale, "listing_pages") if p[3] == 200 and py_table_rows(p[4]) is not None]
+
+
+def py_newest_pages(scale):
+    newest = {}
+    for p in py_good_pages(scale):
+        if p[1] not in newest or (p[2], p[0]) > (newest[p[1]][2], newest[p[1]][0]):
+            newest[p[1]] = p
+    return list(newest.values())
+
+
+def py_page_companies(scale):
+    out = []
+    for p in py_newest_pages(scale):
+        for cells in py_table_rows(p[4]):
+            c = (cells + [None] * 9)[:9]
+            text = [None if v in (None, "") else v for v in c]
+            added = _py_date(c[6])
+            cik = int(c[7]) if c[7] and re.fullmatch(r"\d+", c[7]) else None
+            out.append(text[:6] + [added, cik, text[8]])
+    return out
+
+
+def py_corrections(scale):
+    best = {}
+    for symbol, cik, recorded, _ in table(scale, "cik_corrections"):
+        key = symbol.strip().upper()
+        if key not in best or (recorded, cik) > best[key]:
+            best[key] = (recorded, cik)
+    return best
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_company_dimension_matches_python(spark, scale, workspace):
+    fixes = py_corrections(scale)
+    expected = []
+    for row in py_page_companies(scale):
+        fix = fixes.get(row[0].upper()) if row[0] else None
+        expected.append(tuple(row[:7]) + ((fix[1] if fix else row[7]), row[8]))
+    expected.append(("SPY", "S&P 500", "N/A", "N/A", "N/A", "N/A", date(1957, 1, 1), 0, "1957"))
+    got = companies.company_dimension_build(spark, data_dir(scale), workspace=workspace).collect()
+    assert_same_rows([tuple(r) for r in got], expected)
+    patches = []
+    for row in py_page_companies(scale):
+        fix = fixes.get(row[0].upper()) if row[0] else None
+        if fix and fix[1] != row[7]:
+            patches.append((row[0], row[7], fix[1], fix[0]))
+    assert_same_rows([tuple(r) for r in companies.patch_company_cik(spark, data_dir(scale)).collect()], patches)
+
+
+def py_universe(scale):
+    tickers = {row[0].replace(".", "-") for row in py_page_companies(scale) if row[0]}
+    return tickers | {"SPY"}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_universe_jobs_match_python(spark, scale):
+    universe = py_universe(scale)
+    assert sorted(r.ticker for r in companies.ticker_universe_job(spark, data_dir(scale)).collect()) == sorted(universe)
+    snaps = defaultdict(list)
+    for p in py_good_pages(scale):
+        snaps[p[1]].append(p)
+    changes = []
+    for url, pages in snaps.items():
+        pages.sort(key=lambda p: (p[2], p[0]))
+        members = [{c[0] for c in py_table_rows(p[4]) if c and c[0]} for p in pages]
+        for i in range(1, len(pages)):
+            changes += [(url, pages[i][2], s, "added") for s in members[i] - members[i - 1]]
+            changes += [(url, pages[i][2], s, "removed") for s in members[i - 1] - members[i]]
+    got = [tuple(r) for r in companies.universe_changes_job(spark, data_dir(scale)).collect()]
+    assert_same_rows(got, changes)
+    marks, rows = {}, Counter()
+    for r in table(scale, "equity_bars"):
+        rows[r[13]] += 1
+        if r[0] is not None and (r[13] not in marks or r[0] > marks[r[13]]):
+            marks[r[13]] = r[0]
+    as_of = date(2023, 1, 31)
+    ranges = [(t, marks.get(t), (marks[t] + timedelta(days=1)) if t in marks else date(2019, 12, 31), as_of)
+              for t in universe]
+    assert_same_rows([tuple(r) for r in loads.catch_up_range_job(spark, data_dir(scale)).collect()], ranges)
+    bad = [(t, b, e) for t, _, b, e in ranges if b > e]
+    assert_same_rows([tuple(r) for r in loads.check_load_range(spark, data_dir(scale)).collect()], bad)
+    stale = [(t, marks.get(t), (as_of - marks[t]).days if t in marks else None)
+             for t in universe if t not in marks or marks[t] < as_of]
+    assert_same_rows([tuple(r) for r in loads.stale_tickers_job(spark, data_dir(scale)).collect()], stale)
+    symbols = {row[0] for row in py_page_companies(scale) if row[0]} | {"SPY"}
+    unmatched = []
+    for t, n in rows.items():
+        if t is None:
+            continue
+        norm = any(s.replace(".", "-") == t for s in symbols)
+        lit = t in symbols
+        if not (norm and lit):
+            unmatched.append((t, n, norm, lit))
+    assert_same_rows([tuple(r) for r in equity.unmatched_tickers_job(spark, data_dir(scale)).collect()], unmatched)
