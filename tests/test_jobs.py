@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import duckdb
 import pytest
 
-from closingbell.plans import companies, equity, loads, refresh, trades
+from closingbell.plans import audit, companies, equity, loads, refresh, trades
 
 from rowcheck import assert_same_rows, data_dir
 
@@ -516,3 +516,132 @@ def test_universe_jobs_match_python(spark, scale):
         if not (norm and lit):
             unmatched.append((t, n, norm, lit))
     assert_same_rows([tuple(r) for r in equity.unmatched_tickers_job(spark, data_dir(scale)).collect()], unmatched)
+
+
+# ---------------------------------------------------------------- landing audits, in plain Python
+
+LAYOUT_RULES = {
+    False: ["date"] + ["num"] * 4 + ["int"] + ["num"] * 4 + ["int"] + ["num"] * 2 + ["text"],
+    True: ["date"] + ["num"] * 6 + ["int", "text"],
+}
+
+
+def py_reject_reason(line, crypto):
+    cells = line.split(",")
+    rules = LAYOUT_RULES[crypto]
+    if len(cells) != len(rules) + 1:
+        return "width"
+    for cell, rule in zip(cells[1:], rules):
+        if cell == "" or rule == "text":
+            continue
+        if rule == "date" and _py_date(cell) is None:
+            return "type"
+        if rule == "int" and not re.fullmatch(r"[+-]?\d+", cell):
+            return "type"
+        if rule == "num" and _py_number(cell) is None:
+            return "type"
+    return None
+
+
+def py_price_objects(scale):
+    for oid, name, uploaded, _, body in table(scale, "landing_objects"):
+        m = NAME.fullmatch(name)
+        if not m:
+            continue
+        lines = body.split("\n")
+        if lines[-1] == "":
+            lines = lines[:-1]
+        yield oid, name, m.group(1), m.group(1) == "BTC", lines[1:]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reject_rows_and_load_audit_match_python(spark, scale, workspace):
+    rejects, audit_rows = [], []
+    stored = {False: {(r[13], r[0]) for r in table(scale, "equity_bars")},
+              True: {(r[8], r[0]) for r in table(scale, "crypto_bars")}}
+    for oid, name, ticker, crypto, lines in py_price_objects(scale):
+        bad = 0
+        keys = set()
+        for no, line in enumerate(lines, start=1):
+            reason = py_reject_reason(line, crypto)
+            if reason:
+                rejects.append((oid, name, no, line, reason))
+                bad += 1
+            d = _py_date(line.split(",")[1] if "," in line else None)
+            if d is not None:
+                keys.add((ticker, d))
+        audit_rows.append((oid, name, len(lines), bad, len(keys - stored[crypto])))
+    got = audit.landing_reject_rows(spark, data_dir(scale), workspace=workspace).collect()
+    assert_same_rows([tuple(r) for r in got], rejects)
+    assert_same_rows([tuple(r) for r in audit.load_audit_job(spark, data_dir(scale)).collect()], audit_rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scan_landing_batch_and_crypto_scan_match_python(spark, scale):
+    batch_rows, crypto_rows = [], []
+    for oid, name, ticker, crypto, lines in py_price_objects(scale):
+        for no, line in enumerate(lines, start=1):
+            cells = line.split(",")[1:] + [None] * 14
+            if crypto:
+                vals = [_py_cell(f, cells[i], True) for i, f in enumerate(CR_FIELDS)]
+                crypto_rows.append((oid, no, *vals, cells[8] or None))
+            elif name.endswith("Updated Data as of 2023-01-24"):
+                vals = [_py_cell(f, cells[i], False) for i, f in enumerate(EQ_FIELDS)]
+                batch_rows.append((oid, date(2023, 1, 24), ticker, *vals))
+    assert_same_rows([tuple(r) for r in loads.scan_landing_batch(spark, data_dir(scale)).collect()], batch_rows)
+    assert_same_rows([tuple(r) for r in loads.scan_crypto_csv(spark, data_dir(scale)).collect()], crypto_rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_crypto_payloads_match_python(spark, scale, workspace):
+    from zoneinfo import ZoneInfo
+
+    seen, flat, landed = set(), [], []
+    for rid, ticker, _, _, requested, status, body in table(scale, "price_responses"):
+        if rid in seen or status != 200 or ticker != "btcusd" or not body.lstrip().startswith("["):
+            continue
+        seen.add(rid)
+        arr = json.loads(body)
+        recs = (arr[0].get("priceData") or []) if arr else []
+        batch = requested.astimezone(ZoneInfo("America/New_York")).date()
+        for rec in recs:
+            vals = [_py_date(rec.get("date"))] + [
+                None if rec.get(f) is None else (int(float(rec[f])) if f == "tradesDone" else float(rec[f]))
+                for f in CR_FIELDS[1:]
+            ]
+            flat.append((rid, "BTC", *vals))
+            landed.append((batch, "BTC", *vals))
+    assert_same_rows([tuple(r) for r in loads.flatten_crypto_payload(spark, data_dir(scale)).collect()], flat)
+    got = loads.land_crypto_payloads(spark, data_dir(scale), workspace=workspace).collect()
+    assert_same_rows([tuple(r) for r in got], landed)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_company_csv_load_matches_python(spark, scale, workspace):
+    import csv as pycsv
+
+    rows = set()
+    for _, name, _, _, body in table(scale, "landing_objects"):
+        if name != "Company Info":
+            continue
+        for rec in list(pycsv.reader(body.splitlines()))[1:]:
+            c = (rec[1:] + [""] * 9)[:9]
+            text = [v if v != "" else None for v in c]
+            cik = int(c[7]) if re.fullmatch(r"[+-]?\d+", c[7] or "") else None
+            rows.add(tuple(text[:6]) + (_py_date(c[6]), cik, text[8]))
+    got = companies.company_csv_load(spark, data_dir(scale), workspace=workspace).collect()
+    assert_same_rows([tuple(r) for r in got], list(rows))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sector_daily_returns_match_python(spark, scale):
+    stock = equity.equity_returns_job(spark, data_dir(scale)).collect()
+    groups = defaultdict(list)
+    for r in stock:
+        groups[(r.GICS_Sector, r.date)].append(r.oneday_percent_change)
+    expected = []
+    for (sector, d), vals in groups.items():
+        present = [v for v in vals if v is not None]
+        expected.append((sector, d, len(present), sum(present) / len(present) if present else None))
+    got = equity.sector_daily_returns_job(spark, data_dir(scale)).collect()
+    assert_same_rows([tuple(r) for r in got], expected, 1e-9)
