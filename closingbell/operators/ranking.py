@@ -15,7 +15,8 @@ def best_worst(df: DataFrame, metric: str, as_of, k: int = 5, tie_breakers=("tic
 
     The input is evaluated once: every candidate is paired with both sides
     (ascending metric for 'worst', negated for 'best') and ranked per side, so
-    each map task keeps only its top k per side before the small shuffle.
+    each map task keeps only its top k per side before the small shuffle. The
+    result is one ordered partition, so a table written from it keeps the order.
     """
     cands = df.where((F.col("date") == F.lit(as_of).cast("date")) & F.col(metric).isNotNull())
     sides = F.explode(
@@ -27,7 +28,8 @@ def best_worst(df: DataFrame, metric: str, as_of, k: int = 5, tie_breakers=("tic
     paired = cands.select(*cands.columns, sides.alias("_s"))
     order = [F.col("_s.key").asc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
     ranked = rank_within(paired, [F.col("_s.side")], order, k, rank_col="_rank")
-    return ranked.select(*cands.columns)
+    # At most 2k rows: one partition, worst half first, each half in rank order.
+    return ranked.orderBy(F.col("_s.side"), F.col("_rank")).coalesce(1).select(*cands.columns)
 
 
 def rank_within(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:

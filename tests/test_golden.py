@@ -188,3 +188,15 @@ def test_landing_object_names_round_trip(spark):
         ("BRK-B Updated Data as of 2024-01-03", "equity", "BRK-B", date(2024, 1, 3), False),
         ("BTC Three Year Daily Price History", "crypto", "BTC", None, True),
     ]
+
+
+def test_report_rows_come_worst_then_best_in_rank_order(spark, workspace):
+    from closingbell.sources.tables import Warehouse
+
+    rows = []
+    for i, (a, b) in enumerate([(100.0, 90.0), (100.0, 130.0), (100.0, 101.0), (100.0, 70.0), (100.0, 115.0)]):
+        rows += [bar(f"T{i}", date(2024, 1, 2), a), bar(f"T{i}", date(2024, 1, 3), b)]
+    stock = equity_returns(spark.createDataFrame(rows, EQ), spark.createDataFrame([], CO))
+    report = best_worst(stock, "oneday_percent_change", date(2024, 1, 3), k=2)
+    stored = Warehouse(spark, "/unused", workspace).replace(report, "report")
+    assert [r.ticker for r in stored.collect()] == ["T3", "T0", "T1", "T4"]
