@@ -200,3 +200,13 @@ def test_report_rows_come_worst_then_best_in_rank_order(spark, workspace):
     report = best_worst(stock, "oneday_percent_change", date(2024, 1, 3), k=2)
     stored = Warehouse(spark, "/unused", workspace).replace(report, "report")
     assert [r.ticker for r in stored.collect()] == ["T3", "T0", "T1", "T4"]
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    import os
+
+    from closingbell.__main__ import main
+
+    main(["freshness_check", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--as-of", "2023-01-31"])
+    out = capsys.readouterr().out
+    assert "result" in out
