@@ -28,6 +28,7 @@ JOBS = {
     "best_worst_twentyday": equity.best_worst_twentyday,
     "best_worst_history": equity.best_worst_history_job,
     "benchmark_relative_returns": equity.benchmark_relative_returns_job,
+    "sector_returns_by_horizon": equity.sector_returns_by_horizon_job,
     "crypto_returns": crypto.crypto_returns_job,
     "equity_history_backfill": loads.equity_history_backfill,
     "crypto_history_backfill": loads.crypto_history_backfill,

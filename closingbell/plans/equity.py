@@ -98,6 +98,21 @@ def sector_daily_returns(stock_data: DataFrame) -> DataFrame:
     )
 
 
+def sector_returns_by_horizon(stock_data: DataFrame) -> DataFrame:
+    """Mean 1-, 5- and 20-day return per sector, date and horizon, with the number of stocks.
+
+    The three horizons are unpivoted into rows before one grouped aggregate,
+    so the table is scanned once; rows without a company form the NULL sector.
+    """
+    longs = [F.struct(F.lit(h).alias("horizon"), F.col(f"{h}_percent_change").alias("value")) for h in schemas.HORIZONS]
+    rows = stock_data.select("GICS_Sector", "date", F.explode(F.array(*longs)).alias("h")).select(
+        "GICS_Sector", "date", "h.horizon", "h.value"
+    )
+    return rows.groupBy("GICS_Sector", "date", "horizon").agg(
+        F.count("value").alias("stocks"), F.avg("value").alias("mean_return")
+    )
+
+
 def return_quantiles(stock_data: DataFrame, accuracy: int = 10000) -> DataFrame:
     """1st, 50th and 99th percentile of the 1-day returns of each date (approximate, mergeable sketches)."""
     r = F.col("oneday_percent_change")
@@ -200,3 +215,8 @@ def unmatched_tickers_job(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_relative_returns_job(spark: SparkSession, source: str) -> DataFrame:
     """Stock returns against the benchmark's return on the same date and horizon."""
     return benchmark_relative_returns(Warehouse(spark, source).table("equity_bars"))
+
+
+def sector_returns_by_horizon_job(spark: SparkSession, source: str) -> DataFrame:
+    """Mean return per sector, date and horizon."""
+    return sector_returns_by_horizon(report_inputs(Warehouse(spark, source)))

@@ -645,3 +645,18 @@ def test_sector_daily_returns_match_python(spark, scale):
         expected.append((sector, d, len(present), sum(present) / len(present) if present else None))
     got = equity.sector_daily_returns_job(spark, data_dir(scale)).collect()
     assert_same_rows([tuple(r) for r in got], expected, 1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sector_returns_by_horizon_match_python(spark, scale):
+    stock = equity.equity_returns_job(spark, data_dir(scale)).collect()
+    groups = defaultdict(list)
+    for r in stock:
+        for h in ("oneday", "fiveday", "twentyday"):
+            groups[(r.GICS_Sector, r.date, h)].append(r[f"{h}_percent_change"])
+    expected = []
+    for (sector, d, h), vals in groups.items():
+        present = [v for v in vals if v is not None]
+        expected.append((sector, d, h, len(present), sum(present) / len(present) if present else None))
+    got = equity.sector_returns_by_horizon_job(spark, data_dir(scale)).collect()
+    assert_same_rows([tuple(r) for r in got], expected, 1e-9)
