@@ -210,3 +210,18 @@ def test_command_line_runs_a_job(spark, capsys):
     main(["freshness_check", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--as-of", "2023-01-31"])
     out = capsys.readouterr().out
     assert "result" in out
+
+
+def test_plain_append_twice_is_caught_by_the_key_check(spark, workspace):
+    import os
+
+    from closingbell.sources.tables import Warehouse
+
+    source = os.path.join(workspace, "source")
+    spark.createDataFrame(series("AAA", [1.0, 2.0]), EQ).write.parquet(os.path.join(source, "equity_bars.parquet"))
+    wh = Warehouse(spark, source, os.path.join(workspace, "out"))
+    batch = spark.createDataFrame(series("AAA", [3.0, 4.0], start=date(2024, 1, 4)), EQ)
+    wh.append(batch, "equity_bars")
+    wh.append(batch, "equity_bars")
+    dups = quality.duplicate_keys(wh.table("equity_bars"), ["date", "ticker"]).collect()
+    assert sorted((r.date, r.row_count) for r in dups) == [(date(2024, 1, 4), 2), (date(2024, 1, 5), 2)]
