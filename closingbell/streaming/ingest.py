@@ -141,10 +141,65 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+PARTIAL_COLUMNS = [
+    "pair", "date", "first_ts", "first_id", "open", "last_ts", "last_id", "close",
+    "high", "low", "volume", "volumeNotional", "tradesDone",
+]
+
+
+def _latest_compaction(spark: SparkSession, workspace: str):
+    """(batch id covered, rows) of the newest committed compaction, or (-1, None)."""
+    compacted = _read_or_none(spark, f"{workspace}/compacted_bars")
+    if compacted is None:
+        return -1, None
+    # Only folders whose files were committed have rows; an interrupted
+    # compaction contributes nothing and the previous one stays in use.
+    covered = compacted.agg(F.max("upto")).first()[0]
+    if covered is None:
+        return -1, None
+    return covered, compacted.where(F.col("upto") == covered).select(*PARTIAL_COLUMNS)
+
+
+def _union_partials(compacted: DataFrame | None, parts: DataFrame | None) -> DataFrame | None:
+    pieces = [p.select(*PARTIAL_COLUMNS) for p in (compacted, parts) if p is not None]
+    if not pieces:
+        return None
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _later_partials(spark: SparkSession, workspace: str, covered: int) -> DataFrame | None:
+    parts = _read_or_none(spark, f"{workspace}/partial_bars")
+    return None if parts is None else parts.where(F.col("batch_id") > covered)
+
+
 def read_daily_bars(spark: SparkSession, workspace: str) -> DataFrame:
-    """Current bars: all partial bars merged per (pair, date)."""
-    parts = spark.read.parquet(f"{workspace}/partial_bars").drop("batch_id")
-    return finish_bars(merge_partial_bars(parts))
+    """Current bars: the newest compaction merged with the partial bars of later batches."""
+    covered, compacted = _latest_compaction(spark, workspace)
+    current = _union_partials(compacted, _later_partials(spark, workspace, covered))
+    if current is None:
+        raise ValueError(f"no bars under {workspace}")
+    return finish_bars(merge_partial_bars(current))
+
+
+def compact_daily_bars(spark: SparkSession, workspace: str) -> int:
+    """Merges the stored partial bars into one compaction and returns the batch id it covers.
+
+    The compaction is written to a new folder ``compacted_bars/upto=N``;
+    nothing is deleted. Reads then use it plus the partials of batches after
+    N, so their cost stops growing with the number of micro-batches. It can
+    run while the stream is running: later batches have larger ids.
+    """
+    covered, compacted = _latest_compaction(spark, workspace)
+    later = _later_partials(spark, workspace, covered)
+    upto = None if later is None else later.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return covered
+    merged = merge_partial_bars(_union_partials(compacted, later.where(F.col("batch_id") <= upto)))
+    merged.write.mode("overwrite").parquet(f"{workspace}/compacted_bars/upto={upto}")
+    return upto
 
 
 # ---------------------------------------------------------------- landing

@@ -99,3 +99,22 @@ def ingest_schema():
     from closingbell.schemas import EQUITY_SCHEMA
 
     return EQUITY_SCHEMA
+
+
+def test_compaction_keeps_bars_and_later_batches(spark, workspace):
+    feed, ws, ckpt = f"{workspace}/feed", f"{workspace}/bars", f"{workspace}/ckpt"
+    drop_file(feed, 1, [trade(1, "AUSD", D1, 10.0), trade(2, "AUSD", D1 + timedelta(hours=1), 12.0)], TRADE_COLS)
+    drop_file(feed, 2, [trade(3, "AUSD", D2, 20.0)], TRADE_COLS)
+    ingest.stream_daily_bars(spark, feed, ws, ckpt, files_per_batch=1)
+    before = sorted(tuple(r) for r in ingest.read_daily_bars(spark, ws).collect())
+    assert ingest.compact_daily_bars(spark, ws) == 1
+    assert sorted(tuple(r) for r in ingest.read_daily_bars(spark, ws).collect()) == before
+    # A late print for the first day after the compaction.
+    drop_file(feed, 3, [trade(4, "AUSD", D1 + timedelta(hours=2), 9.0, delay=timedelta(days=1))], TRADE_COLS)
+    ingest.stream_daily_bars(spark, feed, ws, ckpt, files_per_batch=1)
+    bars = {(r.pair, r.date): r for r in ingest.read_daily_bars(spark, ws).collect()}
+    first_day = bars[("AUSD", date(2023, 1, 3))]
+    assert (first_day.open, first_day.close, first_day.low, first_day.tradesDone) == (10.0, 9.0, 9.0, 3)
+    assert ingest.compact_daily_bars(spark, ws) == 2
+    assert {(r.pair, r.date): r.tradesDone for r in ingest.read_daily_bars(spark, ws).collect()} == {
+        ("AUSD", date(2023, 1, 3)): 3, ("AUSD", date(2023, 1, 4)): 1}
