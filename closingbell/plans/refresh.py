@@ -70,4 +70,17 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
     failures = checks.agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("rows")).select(
         F.lit("check").alias("step"), F.lit("quality_report").alias("table_name"), "rows"
     )
-    return summary.unionByName(failures)
+    # The built tables themselves: stock data rows missing a key column, and
+    # report rows without a date (a report's date cannot be unique: it holds
+    # up to ten rows of one day).
+    stock_nulls = quality.check_not_null(stock_data, ["date", "ticker", "adjClose"]).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).select(F.lit("check").alias("step"), F.lit("stock_data not_null").alias("table_name"), "rows")
+    summary = summary.unionByName(failures).unionByName(stock_nulls)
+    for step, table, df in steps:
+        if step == "report":
+            nulls = quality.check_not_null(df, ["date"]).agg(F.count(F.lit(1)).alias("rows"))
+            summary = summary.unionByName(
+                nulls.select(F.lit("check").alias("step"), F.lit(f"{table} not_null").alias("table_name"), "rows")
+            )
+    return summary
