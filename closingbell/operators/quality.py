@@ -47,23 +47,31 @@ def check_load_range(ranges: DataFrame) -> DataFrame:
 def quality_report(equity: DataFrame, crypto: DataFrame, as_of) -> DataFrame:
     """Failures per check of both price tables, with severity: exactly eight rows.
 
-    Each table is scanned once for all of its column checks (one aggregate
-    with ``count_if``); key checks add one grouped count each.
+    Each table is scanned once: one aggregate keyed like the table's key
+    (with map-side combining) yields per-key row counts and NULL counts, and a
+    second, tiny aggregate over those groups yields every check's failures.
     """
     as_of = F.lit(as_of).cast("date")
 
     def stale(newest):
         return F.when(newest.isNull() | (newest != as_of), 1).otherwise(0).cast("long")
 
-    eq = equity.agg(
-        F.count_if(F.col("date").isNull()).alias("nn_date"),
-        F.count_if(F.col("ticker").isNull()).alias("nn_ticker"),
-        F.count_if(F.col("adjClose").isNull()).alias("nn_adjClose"),
+    eq_keys = equity.groupBy("date", "ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("adjClose").isNull()).alias("null_adj")
+    )
+    eq = eq_keys.agg(
+        F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("nn_date"),
+        F.sum(F.when(F.col("ticker").isNull(), F.col("n")).otherwise(0)).alias("nn_ticker"),
+        F.sum("null_adj").alias("nn_adjClose"),
+        F.count_if(F.col("n") > 1).alias("dup"),
+        F.max("date").alias("newest"),
+    )
+    cr_keys = crypto.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    cr = cr_keys.agg(
+        F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("nn_date"),
+        F.count_if(F.col("date").isNotNull() & (F.col("n") > 1)).alias("dup"),
         F.max("date").alias("newest"),
     )
-    eq_dup = duplicate_keys(equity, ["date", "ticker"]).agg(F.count(F.lit(1)).alias("dup"))
-    cr = crypto.agg(F.count_if(F.col("date").isNull()).alias("nn_date"), F.max("date").alias("newest"))
-    cr_dup = check_unique(crypto, "date").agg(F.count(F.lit(1)).alias("dup"))
 
     def row(table, check, column, severity, failures):
         return F.struct(
@@ -71,27 +79,27 @@ def quality_report(equity: DataFrame, crypto: DataFrame, as_of) -> DataFrame:
             F.lit(check).alias("check"),
             F.lit(column).alias("column_name"),
             F.lit(severity).alias("severity"),
-            failures.cast("long").alias("failures"),
+            F.coalesce(failures.cast("long"), F.lit(0).cast("long")).alias("failures"),
         )
 
-    def rows(agg, *structs):
-        return agg.select(F.inline(F.array(*structs)))
-
-    return (
-        rows(
-            eq,
-            row("equity_bars", "not_null", "date", "warn", F.col("nn_date")),
-            row("equity_bars", "not_null", "ticker", "warn", F.col("nn_ticker")),
-            row("equity_bars", "not_null", "adjClose", "warn", F.col("nn_adjClose")),
-            row("equity_bars", "freshness", "date", "error", stale(F.col("newest"))),
+    eq_rows = eq.select(
+        F.inline(
+            F.array(
+                row("equity_bars", "not_null", "date", "warn", F.col("nn_date")),
+                row("equity_bars", "not_null", "ticker", "warn", F.col("nn_ticker")),
+                row("equity_bars", "not_null", "adjClose", "warn", F.col("nn_adjClose")),
+                row("equity_bars", "duplicate_keys", "date,ticker", "error", F.col("dup")),
+                row("equity_bars", "freshness", "date", "error", stale(F.col("newest"))),
+            )
         )
-        .unionByName(rows(eq_dup, row("equity_bars", "duplicate_keys", "date,ticker", "error", F.col("dup"))))
-        .unionByName(
-            rows(
-                cr,
+    )
+    cr_rows = cr.select(
+        F.inline(
+            F.array(
                 row("crypto_bars", "not_null", "date", "warn", F.col("nn_date")),
+                row("crypto_bars", "unique", "date", "warn", F.col("dup")),
                 row("crypto_bars", "freshness", "date", "error", stale(F.col("newest"))),
             )
         )
-        .unionByName(rows(cr_dup, row("crypto_bars", "unique", "date", "warn", F.col("dup"))))
     )
+    return eq_rows.unionByName(cr_rows)
