@@ -82,12 +82,18 @@ def best_worst_history(stock_data: DataFrame) -> DataFrame:
         .select("date", "ticker", "Symbol", "h.horizon", "h.value")
         .where(F.col("value").isNotNull())
     )
-    ties = [F.col("ticker").asc_nulls_first(), F.col("Symbol").asc_nulls_first()]
-    worst = rank_within(cands, ["horizon", "date"], [F.col("value").asc(), *ties], 5).withColumn("side", F.lit("worst"))
-    best = rank_within(cands, ["horizon", "date"], [F.col("value").desc(), *ties], 5).withColumn("side", F.lit("best"))
-    return worst.unionByName(best).select(
-        "horizon", "date", "side", F.col("rank").cast("int"), "ticker", "Symbol", "value"
+    # Each candidate is paired with both sides (ascending value for 'worst',
+    # negated for 'best'), so one window ranks both and the input is read once.
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("worst").alias("side"), F.col("value").alias("key")),
+            F.struct(F.lit("best").alias("side"), (-F.col("value")).alias("key")),
+        )
     )
+    paired = cands.select("*", sides.alias("s")).select("*", "s.side", "s.key").drop("s")
+    ties = [F.col("ticker").asc_nulls_first(), F.col("Symbol").asc_nulls_first()]
+    ranked = rank_within(paired, ["horizon", "date", "side"], [F.col("key").asc(), *ties], 5)
+    return ranked.select("horizon", "date", "side", F.col("rank").cast("int"), "ticker", "Symbol", "value")
 
 
 def sector_daily_returns(stock_data: DataFrame) -> DataFrame:
