@@ -70,3 +70,9 @@ def test_no_python_in_plans(spark, job):
 def test_scan_reads_only_needed_columns(wh):
     text = plan(wh.table("equity_bars").groupBy("ticker").count())
     assert "ReadSchema: struct<ticker:string>" in text
+
+
+def test_report_history_reads_prices_once_with_two_windows(wh):
+    text = plan(equity.best_worst_history(equity.report_inputs(wh)))
+    assert text.count("Window (") == 2
+    assert text.count("equity_bars.parquet]") == 1
