@@ -52,33 +52,39 @@ def reject_rows(objects: DataFrame) -> DataFrame:
 
 
 def load_audit(objects: DataFrame, equity: DataFrame, crypto: DataFrame) -> DataFrame:
-    """Per price landing object: data lines, rejected lines and keys it would add."""
+    """Per price landing object: data lines, rejected lines and keys it would add.
+
+    Each object's lines are parsed once and folded into one row per
+    (object, ticker, date) with its line and rejection counts; stored keys are
+    matched on that small set (trimmed to the landed dates first), then
+    everything is summed per object. Objects with a header only get zeros.
+    """
     out = []
     for kind, prices in (("equity", equity), ("crypto", crypto)):
         width = len(landing.LAYOUTS[kind]) + 1
         objs = landing.price_objects(objects, kind)
         parsed = landing.bind_cells(landing.body_lines(objs), landing.LAYOUTS[kind])
         rejected = (F.col("n_cells") != width) | F.col("type_error")
-        lines = parsed.groupBy("object_id").agg(
-            F.count(F.lit(1)).alias("data_lines"), F.count_if(rejected).alias("rejected_lines")
+        per_key = parsed.groupBy("object_id", F.col("name_ticker").alias("ticker"), "date").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(rejected).alias("bad")
         )
-        landed = (
-            parsed.where(F.col("date").isNotNull())
-            .select("object_id", F.col("name_ticker").alias("ticker"), "date")
+        landed_dates = per_key.where(F.col("date").isNotNull()).select("date").distinct()
+        stored = (
+            prices.select("ticker", "date")
+            .join(landed_dates, "date", "left_semi")
             .distinct()
+            .withColumn("stored", F.lit(True))
         )
-        # Only stored keys on dates the objects cover can match: a semi-join on
-        # the (few) landed dates trims the stored side before the key shuffle.
-        stored = prices.select("ticker", "date").join(landed.select("date").distinct(), "date", "left_semi").distinct()
-        keys = (
-            landed.join(stored, ["ticker", "date"], "left_anti")
-            .groupBy("object_id")
-            .agg(F.count(F.lit(1)).alias("new_keys"))
+        flagged = per_key.join(stored, ["ticker", "date"], "left")
+        new_key = F.col("date").isNotNull() & F.col("stored").isNull()
+        per_object = flagged.groupBy("object_id").agg(
+            F.sum("lines").alias("data_lines"),
+            F.sum("bad").alias("rejected_lines"),
+            F.count_if(new_key).alias("new_keys"),
         )
         out.append(
             objs.select("object_id", "object_name")
-            .join(lines, "object_id", "left")
-            .join(keys, "object_id", "left")
+            .join(per_object, "object_id", "left")
             .select(
                 "object_id",
                 "object_name",
