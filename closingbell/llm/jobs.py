@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import mixing, ngram_join, phrase_index, sharding
+from closingbell.llm import mixing, ngram_join, phrase_index, quality_model, quality_rules, sharding
 from closingbell.llm.storage import stored
 
 
@@ -15,7 +15,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
-    return ngram_join.near_duplicate_groups(table(spark, folder, "documents"), size=4, percent=85)
+    groups = ngram_join.near_duplicate_groups(table(spark, folder, "documents"), size=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard out of 24, near-equal in bytes, and a slot in it for every document."""
-    docs = sharding.described(table(spark, folder, "documents"))
+    docs = stored(sharding.described(table(spark, folder, "documents")).drop("text"), "described")
     return sharding.shard_documents(docs).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside a held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.fit_quality(docs, table(spark, folder, "labels"))
+    scored = quality_model.with_quality(docs, model)
+    return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the table of quality rules, with the counts behind it."""
+    found = quality_rules.apply_rules(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")

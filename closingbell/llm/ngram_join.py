@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
-from closingbell.llm.storage import keep_listed, stored
+from closingbell.llm.storage import listed_join, stored
 from closingbell.llm.words import SPACED, SpanHasher, chunked, find_words, mix, runs_of
 
 #: Seeds of the token orders: the first finds candidates, the others filter them.
@@ -26,7 +26,7 @@ ORDERS = (0x51ED270B, 0x2545F491, 0x6A09E667)
 COMMON_SHARE = 2000
 _SKETCH_WORDS = 8
 _SKETCH = [f"bits{k}" for k in range(_SKETCH_WORDS)]
-_NO_ID = -(1 << 63)
+_NO_ID, _LAST_ID = -(1 << 63), (1 << 63) - 1
 
 
 def _shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
@@ -82,26 +82,30 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document the key and size of its shingle set, a bit sketch of it, and its first tokens in the first order.
 
-    The sketch holds for each of 512 slots whether an odd number of shingles fell
-    there; two sets differ in at least as many shingles as their sketches in bits.
+    A sketch holds for each slot whether an odd number of shingles fell there; two sets
+    differ in at least as many shingles as their sketches in bits. ``parity`` has half to
+    all as many slots as the set has shingles, ``bits0`` and so on are its fold to 512.
     """
     tokens, documents = common_shingles(docs, size)
     heat = np.ceil(np.log2(documents + 1)).astype(np.uint64)
 
     def profile(batches):
         for batch, texts in chunked(batches):
-            keys, sizes, sketches, firsts = [], [], [], []
+            keys, sizes, sketches, parities, firsts = [], [], [], [], []
             for shingles in _shingle_sets(texts, size):
                 sizes.append(len(shingles))
                 if not len(shingles):
                     keys.append(None)
                     sketches.append(np.zeros(_SKETCH_WORDS, np.int64))
+                    parities.append(None)
                     firsts.append(np.empty(0, np.int64))
                     continue
                 spread = mix(shingles)
                 keys.append(int(mix(spread.sum(keepdims=True)).view(np.int64)[0]))
-                odd = np.bincount((spread & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                slots = max(512, 1 << (len(shingles) // 2).bit_length())
+                odd = (np.bincount((spread & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).astype(np.uint8)
+                parities.append(np.packbits(odd).tobytes())
+                sketches.append(np.packbits(np.bitwise_xor.reduce(odd.reshape(-1, 512))).view(np.int64))
                 rank = mix(shingles ^ np.uint64(ORDERS[0])) >> np.uint64(6)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
@@ -113,11 +117,11 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())]
                 + [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(_SKETCH_WORDS)]
-                + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts)))],
-                ["doc_id", "text_hash", "set_key", "n_shingles", *_SKETCH, "first_tokens"],
+                + [pa.array(parities, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts)))],
+                ["doc_id", "text_hash", "set_key", "n_shingles", *_SKETCH, "parity", "first_tokens"],
             )
 
-    schema = "doc_id long, text_hash long, set_key long, n_shingles long, " + ", ".join(f"{x} long" for x in _SKETCH) + ", first_tokens array<long>"
+    schema = "doc_id long, text_hash long, set_key long, n_shingles long, " + ", ".join(f"{x} long" for x in _SKETCH) + ", parity binary, first_tokens array<long>"
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(profile, schema)
 
 
@@ -128,6 +132,25 @@ def _may_link(left: str, right: str, percent: int):
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing * (100 + percent) <= (100 - percent) * (a + b))
 
 
+def _differ_little(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the candidate pairs whose full sketches leave room for the wanted overlap."""
+
+    @F.pandas_udf("boolean")
+    def close(sizes: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
+        def test(size: int, a: bytes, b: bytes) -> bool:
+            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            slots = min(len(x), len(y))
+            differing = int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, slots)) ^ np.bitwise_xor.reduce(y.reshape(-1, slots))).sum())
+            return differing * (100 + percent) <= (100 - percent) * size
+
+        return pd.Series([test(*x) for x in zip(sizes, left, right, strict=True)], dtype=bool)
+
+    left = sets.select(F.col("set_key").alias("a"), F.col("n_shingles").alias("left_size"), F.col("parity").alias("left"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("right_size"), F.col("parity").alias("right"))
+    joined = stored(pairs, "candidates").join(right, "b").join(left, "a")
+    return stored(joined.where(close(F.col("left_size") + F.col("right_size"), "left", "right")).select("a", "b"), "candidates")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the stored candidate pairs whose sets share first tokens in every other order and overlap enough."""
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
@@ -140,7 +163,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["set_key", "shingles"])
 
     handles = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    texts = keep_listed(handles, sources, ["doc_id", "text_hash"])
+    texts = listed_join(handles, sources, ["doc_id", "text_hash"])
     shingles = stored(texts.select("text").mapInArrow(gather, "set_key long, shingles binary").dropDuplicates(["set_key"]), "shingles")
 
     @F.pandas_udf("boolean")
@@ -161,13 +184,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+    """One row per document: doc_id, text_hash, n_shingles, group_key, component_id.
 
     Documents link when their sets of ``size``-word shingles (A-Z read as a-z, words
     split at white space) have a Jaccard similarity of at least ``percent`` in a
-    hundred; component_id is the smallest doc_id that links reach. A text of fewer
-    words has one shingle of all its words. Null, empty and blank texts have none,
-    link with nothing and form their own component, as do rows without a doc_id.
+    hundred; group_key is the same for all that links reach, component_id is the smallest
+    doc_id among them. A text of fewer words has one shingle of all its words. Null, empty
+    and blank texts have none and no group_key, and link with nothing. Rows without a
+    doc_id take part but have no component_id.
     Repeated rows each get their row; other columns are not read.
 
     Equal sets are compared once. Every set is first compared with the smallest and
@@ -181,8 +205,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         profiles.where("set_key is not null").groupBy("set_key").agg(
             F.min("doc_id").alias("smallest"),
             F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text_hash")).alias("source"),
-            *(F.first(x).alias(x) for x in ("n_shingles", *_SKETCH, "first_tokens")),
-        ).select("set_key", "smallest", "source.*", "n_shingles", *_SKETCH, "first_tokens"),
+            *(F.first(x).alias(x) for x in ("n_shingles", *_SKETCH, "parity", "first_tokens")),
+        ).select("set_key", "smallest", "source.*", "n_shingles", *_SKETCH, "parity", "first_tokens"),
         "sets",
     )
     sketches = sets.select("set_key", "n_shingles", *_SKETCH)
@@ -193,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     hubs = shared.select(F.col("low").alias("a"), F.col("set_key").alias("b")).union(shared.select("high", "set_key")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = hubs.join(sketches.alias("l"), F.col("a") == F.col("l.set_key")).join(sketches.alias("r"), F.col("b") == F.col("r.set_key"))
-    tested = stored(near.where(_may_link("l", "r", percent)).select("a", "b"), "candidates")
+    tested = _differ_little(near.where(_may_link("l", "r", percent)).select("a", "b"), sets, percent)
     links = _linked(tested, docs, sets, size, percent)
     roots = stored(connected_components(links), "components")
 
@@ -209,25 +233,32 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         & ((F.col("r.root") == F.col("r.hub")) | (F.col("l.set_key") < F.col("r.set_key"))) & _may_link("l", "r", percent),
     )
     rest = across.select(F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")).distinct()
-    rest = stored(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
+    rest = _differ_little(rest.join(tested, ["a", "b"], "left_anti"), sets, percent)
     if not rest.isEmpty():
         links = links.union(_linked(rest, docs, sets, size, percent))
         roots = stored(connected_components(links), "components")
     named = rooted(sets.select("set_key", "smallest"), "set_key", "root")
     linked = named.join(roots.select("root").distinct(), "root", "left_semi")
     ids = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = named.join(ids, "root", "left").select("set_key", F.coalesce("component_id", "smallest").alias("component_id"))
-    found = profiles.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"))
+    groups = named.join(ids, "root", "left").select("set_key", F.col("root").alias("group_key"), F.coalesce("component_id", "smallest").alias("component_id"))
+    found = profiles.select("doc_id", "text_hash", "n_shingles", "set_key").join(groups, "set_key", "left").drop("set_key")
+    return found.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each component the row with the smallest doc_id stays.
+    """The documents without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows without a doc_id belong to no component and stay.  Rows that repeat a doc_id
-    keep the one of the smallest text hash. All columns are returned as they were.
+    Among rows of one doc_id that of the smaller text hash stays, rows without an id come
+    last, and of rows equal in both one stays. Texts without words all stay. Columns are
+    returned as they were, whatever their names.
     """
-    groups = near_duplicate_groups(docs, size, percent)
-    keepers = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "keepers")
-    kept = docs.join(keepers, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    named = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
+    groups = stored(near_duplicate_groups(docs, size, percent).where("group_key is not null").select("group_key", named, "text_hash"), "groups")
+    first = groups.groupBy("group_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    members = groups.groupBy("group_key", "doc_id", "text_hash").agg(F.count("*").alias("rows")).join(first, "group_key")
+    leads = F.struct("doc_id", "text_hash") == F.col("first")
+    apart = stored(members.where(~leads | (F.col("rows") > 1)).select("doc_id", "text_hash", leads.alias("leads")), "repeats")
+    packed = docs.select(named, F.xxhash64("text").alias("text_hash"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    alone = listed_join(packed, apart.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_anti")
+    repeated = listed_join(packed, apart.where("leads").select("doc_id", "text_hash"), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    return alone.union(repeated).select("document.*")

@@ -140,15 +140,29 @@ def metadata_dimensions() -> list[Column]:
     return [text_rank(F.col("source")), text_rank(F.col("lang")), F.log2("size"), F.col("doc_id")]
 
 
+def _tree_of(points: DataFrame, shards: int) -> tuple[DataFrame, Column]:
+    """The described documents with their scaled metadata, and the expression of their shard."""
+    dimensions = metadata_dimensions()
+    points = scaled(points, dimensions, F.col("row_hash"))
+    narrow = stored(points.select("size", "_tie", *(f"_d{k}" for k in range(len(dimensions)))), "points")
+    return points, place(grow_tree(narrow, len(dimensions), shards), len(dimensions))
+
+
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Adds shard and slot (gapless from 0 within a shard) to documents; shards are near-equal in bytes.
 
-    ``docs`` has doc_id, source, lang and what :func:`described` adds. Null metadata
-    sort before all else; equal documents can part, and a document is never cut, so
-    one that outweighs a shard leaves the others smaller. An empty table stays empty.
+    ``docs`` has doc_id, source, lang and what :func:`described` adds; other columns pass
+    through. Null metadata sort before all else; equal documents can part, and a document is
+    never cut, so one that outweighs a shard leaves the others smaller. An empty table stays
+    empty.
     """
-    dimensions = metadata_dimensions()
-    points = scaled(docs.select("doc_id", "source", "lang", "size", "row_hash", "text_crc32"), dimensions, F.col("row_hash"))
-    points = stored(points, "points")
-    tree = grow_tree(points, len(dimensions), shards)
-    return numbered(points.withColumn("shard", place(tree, len(dimensions))), "shard", ["row_hash", "doc_id", "size"], points.count())
+    points, shard = _tree_of(docs, shards)
+    placed = points.withColumn("shard", shard.cast("int"))
+    helpers = [x for x in points.columns if x not in docs.columns]
+    return numbered(placed.drop(*helpers), "shard", ["row_hash", "doc_id", "size"], docs.count())
+
+
+def sharded_texts(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """All columns of the documents, whatever their names, with shard and slot added."""
+    packed = docs.select("doc_id", "text", "source", "lang", F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    return shard_documents(described(packed), shards).select("document.*", "shard", "slot")

@@ -25,7 +25,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_listed(df: DataFrame, listed: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in the stored table ``listed``, without a shuffle of ``df`` while the list is short."""
+def listed_join(df: DataFrame, listed: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key is (or, with left_anti, is not) in the stored table ``listed``.
+
+    ``df`` is not shuffled while the list is short.
+    """
     short = listed.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(listed) if short else listed, on, "left_semi")
+    return df.join(F.broadcast(listed) if short else listed, on, how)
