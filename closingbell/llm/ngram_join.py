@@ -40,6 +40,12 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - (percent * size + 99) // 100 + 1
 
 
+#: A token is crowded if more sets than this have it among their first tokens.
+CROWDED = 20
+#: One in so many tokens of a set is added to its first tokens, so that as many crowded ones can be passed over.
+_SPARE = 50
+
+
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents hold, sorted, with their document counts.
 
@@ -110,7 +116,7 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
                     rank |= np.where(tokens[at] == shingles, heat[at], np.uint64(0)) << np.uint64(58)
-                length = _prefix_length(len(shingles), percent)
+                length = min(len(shingles), _prefix_length(len(shingles), percent) + len(shingles) // _SPARE)
                 firsts.append(shingles[np.argpartition(rank, length - 1)[:length]].view(np.int64))
             bits = np.array(sketches)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
@@ -197,7 +203,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     Equal sets are compared once. Every set is first compared with the smallest and
     the largest set that hold one of its tokens, which joins groups of near copies in
     linear work; then all remaining candidates in different components are compared,
-    so that no link between components is missed.
+    so that no link between components is missed. Linked sets share one first token more
+    than the spare ones, so a set with few crowded tokens is found through its others,
+    and crowded tokens only pair up the sets that have many of them.
     """
     docs = docs.select("doc_id", "text")
     profiles = stored(shingle_profiles(docs, size, percent), "profiles")
@@ -211,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     )
     sketches = sets.select("set_key", "n_shingles", *_SKETCH)
     postings = sets.select(F.explode("first_tokens").alias("token"), "set_key")
-    ends = postings.groupBy("token").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
+    ends = postings.groupBy("token").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("holders")).where("low != high")
     shared = stored(postings.join(ends, "token"), "postings")
 
     hubs = shared.select(F.col("low").alias("a"), F.col("set_key").alias("b")).union(shared.select("high", "set_key")).where("a != b")
@@ -224,7 +232,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     def rooted(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.join(roots.select(F.col("node").alias(key), F.col("root").alias(name)), key, "left").withColumn(name, F.coalesce(name, key))
 
-    members = rooted(rooted(shared.select("token", "set_key", "low"), "set_key", "root"), "low", "hub")
+    crowded = shared.where(F.col("holders") > CROWDED).groupBy("set_key").agg(F.count("*").alias("crowded"))
+    spare = F.floor(F.floor(percent * F.col("n_shingles") / 100) / _SPARE)
+    crowded = stored(crowded.join(sets.select("set_key", "n_shingles"), "set_key").where(F.col("crowded") > spare).select("set_key"), "crowded")
+    useful = shared.where(F.col("holders") <= CROWDED).union(shared.where(F.col("holders") > CROWDED).join(crowded, "set_key", "left_semi").select(*shared.columns))
+    members = rooted(rooted(useful.select("token", "set_key", "low"), "set_key", "root"), "low", "hub")
     open_tokens = members.where("root != hub").select("token").distinct()
     members = stored(members.join(open_tokens, "token", "left_semi").join(sketches, "set_key"), "members")
     across = members.where("root != hub").alias("l").join(
