@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,9 +91,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -
 def with_quality(docs: DataFrame, model: BoostedTrees, name: str = "score") -> DataFrame:
     """The documents and, as last column, their score from 0 to 1; null and empty texts get one too."""
 
-    @F.pandas_udf("double")
-    def rate(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.large_string())], ["text"])
-        return pd.Series(np.concatenate([np.empty(0), *(model.score(statistics(x)) for _, x in chunked([batch]))]))
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.empty(0), *(model.score(statistics(x)) for _, x in chunked([batch]))]))
 
     return docs.withColumn(name, rate("text"))

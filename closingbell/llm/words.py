@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -106,25 +107,24 @@ def find_words(texts: Texts, rule: WordRule) -> Words:
     return Words(starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, texts.offsets))
 
 
+@functools.cache
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2**64."""
+    steps = np.full((2, length), [[_BASE], [_BASE_INVERSE]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
 class SpanHasher:
     """64-bit hashes of any byte spans of some texts; equal bytes (by the rule's values) hash alike."""
 
-    _powers = np.ones(1, np.uint64)
-    _inverse_powers = np.ones(1, np.uint64)
-
     def __init__(self, data: np.ndarray, rule: WordRule):
-        size = len(data) + 1
-        if len(SpanHasher._powers) < size:
-            length = max(size, CHUNK_BYTES + 1)
-            for name, base in (("_powers", _BASE), ("_inverse_powers", _BASE_INVERSE)):
-                steps = np.full(length, base, np.uint64)
-                steps[0] = 1
-                setattr(SpanHasher, name, np.multiply.accumulate(steps))
-        self.sums = np.zeros(size, np.uint64)
-        np.cumsum(rule.value[data] * self._powers[: size - 1], out=self.sums[1:])
+        powers, self.inverse = _powers(CHUNK_BYTES + 1) if len(data) <= CHUNK_BYTES else _powers.__wrapped__(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(rule.value[data] * powers[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self._inverse_powers[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
 def runs_of(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
