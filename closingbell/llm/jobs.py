@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import mixing, ngram_join, phrase_index, quality_model, quality_rules, sharding
+from closingbell.llm import language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, warc
 from closingbell.llm.storage import stored
 
 
@@ -55,3 +55,25 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the table of quality rules, with the counts behind it."""
     found = quality_rules.apply_rules(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, equal payloads stored once."""
+    return warc.archive_round_trip(table(spark, folder, "pages"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, by fixed patterns and by a grammar learned from them."""
+    docs = table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_grammar(docs))
+    known = F.filter("spans", lambda x: x["kind"] != "learned")
+    counts = [F.size(F.array_remove(F.transform("spans", lambda x: x["kind"]), kind)) for kind in secrets.KINDS]
+    counts = [(F.size("spans") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(secrets.KINDS, counts, strict=True)]
+    return found.select("doc_id", *counts[:3], F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"), counts[3])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those outside a held-out quarter."""
+    docs = table(spark, folder, "documents")
+    labelled = language.with_language(docs.select("doc_id", "text"), language.fit_languages(docs))
+    return labelled.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
