@@ -42,8 +42,23 @@ def _prefix_length(size: int, percent: int) -> int:
 
 #: A token is crowded if more sets than this have it among their first tokens.
 CROWDED = 20
-#: One in so many tokens of a set is added to its first tokens, so that as many crowded ones can be passed over.
-_SPARE = 50
+#: Sets of more shingles than LONG take a tenth more first tokens than they need, others one in SPARE.
+LONG, SPARE = 400, 50
+#: Linked sets share so many first tokens that of long ones only about this many for each tenth are looked up.
+KEPT = 500
+
+
+def _first_tokens(shingles: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
+    """The tokens by which a set is looked up.
+
+    Two linked sets share more first tokens than they take spare ones. Long sets share at
+    least 0.08 of their size, of which a hash picks about 40 that both keep: the chance that
+    it picks none is below that of two shingles with equal hashes.
+    """
+    size = len(shingles)
+    length = min(size, _prefix_length(size, percent) + size // (10 if size > LONG else SPARE))
+    first = shingles[np.argpartition(rank, length - 1)[:length]]
+    return first if size <= KEPT else first[mix(first ^ np.uint64(0x3C6EF372)) < np.uint64(KEPT * (1 << 64) // size)]
 
 
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +85,7 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
                 held.append(tokens)
                 documents += len(tokens) > 0
                 waiting += len(tokens)
-            if waiting > 6_000_000:
+            if waiting > 2_000_000:
                 totals, waiting = merge(), 0
         if held:
             totals = merge()
@@ -116,8 +131,7 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
                     rank |= np.where(tokens[at] == shingles, heat[at], np.uint64(0)) << np.uint64(58)
-                length = min(len(shingles), _prefix_length(len(shingles), percent) + len(shingles) // _SPARE)
-                firsts.append(shingles[np.argpartition(rank, length - 1)[:length]].view(np.int64))
+                firsts.append(_first_tokens(shingles, rank, percent).view(np.int64))
             bits = np.array(sketches)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -233,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         return df.join(roots.select(F.col("node").alias(key), F.col("root").alias(name)), key, "left").withColumn(name, F.coalesce(name, key))
 
     crowded = shared.where(F.col("holders") > CROWDED).groupBy("set_key").agg(F.count("*").alias("crowded"))
-    spare = F.floor(F.floor(percent * F.col("n_shingles") / 100) / _SPARE)
+    spare = F.floor(percent * F.least("n_shingles", F.lit(LONG)) / 100 / SPARE)
     crowded = stored(crowded.join(sets.select("set_key", "n_shingles"), "set_key").where(F.col("crowded") > spare).select("set_key"), "crowded")
     useful = shared.where(F.col("holders") <= CROWDED).union(shared.where(F.col("holders") > CROWDED).join(crowded, "set_key", "left_semi").select(*shared.columns))
     members = rooted(rooted(useful.select("token", "set_key", "low"), "set_key", "root"), "low", "hub")
