@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, warc
+from closingbell.llm import language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, substrings, warc
 from closingbell.llm.storage import stored
 
 
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     labelled = language.with_language(docs.select("doc_id", "text"), language.fit_languages(docs))
     return labelled.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages that an earlier one holds."""
+    return substrings.without_repeats(table(spark, folder, "documents")).drop("kept")
