@@ -1,15 +1,17 @@
 """Cell text out of HTML table markup, with built-in Spark expressions only.
 
 Tables, rows, cells and tags are found with regular expressions. Character
-references are decoded in place: every numeric reference (``&#233;``,
-``&#x263A;``) and the named ones that markup generators emit (``&amp;``,
-``&lt;``, ``&gt;``, ``&quot;``, ``&apos;``, ``&nbsp;``). Other named
-references are left as written. White space, including no-break spaces, is
+references that end in a semicolon are decoded in place as HTML5 defines them:
+all named ones, and numeric ones (``&#233;``, ``&#x263A;``) with its
+replacements for invalid numbers. Unknown names are left as written. White space, including no-break spaces, is
 then collapsed and trimmed.
 """
 
 from __future__ import annotations
 
+import html
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,22 +19,30 @@ FIRST_TABLE = r"(?is)<table\b.*?</table>"
 TABLE_ROW = r"(?is)<tr\b.*?</tr>"
 DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 
-# Decoded character references: numeric (decimal or hex) and these names.
-CHARACTER_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|lt|gt|quot|apos|nbsp);"
-NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+CHARACTER_REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+NAMED_REFERENCES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+
+# Numbers that stand for another character than their own, or for none: controls and non-characters.
+_ODD_NUMBERS = [*range(0xA0), *range(0xFDD0, 0xFDF0), *(plane << 16 | low for plane in range(17) for low in (0xFFFE, 0xFFFF))]
+_ODD_REFERENCES = {str(n): text for n in _ODD_NUMBERS if (text := html.unescape(f"&#{n};")) != chr(n)}
+
+
+def _lookup(table: dict[str, str], key: Column) -> Column:
+    """The value of a key in a table that becomes one literal of the plan; NULL without one."""
+    keys, values = (F.split(F.lit("\x01".join(x)), "\x01", -1) for x in (table.keys(), table.values()))
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
 
 
 def _reference_text(ref: Column) -> Column:
-    """The character a reference body ('amp', '#233', '#x263A') stands for."""
-    named = None
-    for name, char in NAMED_REFERENCES.items():
-        named = F.when(ref == name, F.lit(char)) if named is None else named.when(ref == name, F.lit(char))
-    digits = F.when(F.lower(F.substring(ref, 2, 1)) == "x", F.conv(F.substring(ref, 3, 8), 16, 10)).otherwise(
-        F.substring(ref, 2, 8)
-    )
-    code_point = digits.try_cast("long")
-    from_code = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-    return F.coalesce(named, from_code)
+    """The text a reference body ('amp', '#233', '#x263A') stands for."""
+    is_hex = F.lower(F.substring(ref, 2, 1)) == "x"
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    number = F.when(F.length(digits) > 7, F.lit(1 << 32)).when(digits == "", F.lit(0)).when(is_hex, F.conv(digits, 16, 10).cast("long")).otherwise(digits.try_cast("long"))
+    invalid = (number > 0x10FFFF) | number.between(0xD800, 0xDFFF)
+    own = F.decode(F.unhex(F.lpad(F.hex(F.when(~invalid, number)), 8, "0")), "UTF-32")
+    from_number = F.when(invalid, "\ufffd").otherwise(F.coalesce(_lookup(_ODD_REFERENCES, number.cast("string")), own))
+    from_name = F.coalesce(_lookup(NAMED_REFERENCES, ref), F.concat(F.lit("&"), ref, F.lit(";")))
+    return F.when(ref.startswith("#"), from_number).otherwise(from_name)
 
 
 def decode_references(text: Column) -> Column:

@@ -29,7 +29,7 @@ def best_worst(df: DataFrame, metric: str, as_of, k: int = 5, tie_breakers=("tic
     order = [F.col("_s.key").asc()] + [F.col(c).asc_nulls_first() for c in tie_breakers]
     ranked = rank_within(paired, [F.col("_s.side")], order, k, rank_col="_rank")
     # At most 2k rows: one partition, worst half first, each half in rank order.
-    return ranked.orderBy(F.col("_s.side"), F.col("_rank")).coalesce(1).select(*cands.columns)
+    return ranked.coalesce(1).sortWithinPartitions(F.col("_s.side"), F.col("_rank")).select(*cands.columns)
 
 
 def rank_within(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:

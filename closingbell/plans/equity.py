@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -14,6 +14,9 @@ from closingbell.plans.companies import company_table
 from closingbell.sources.tables import Warehouse
 
 DEFAULT_REPORT_DATE = "2023-01-13"
+
+#: Dates that the longest return of a day looks at: its own and the twenty before.
+REPORT_DATES = 21
 STOCK_DATA_COLUMNS = (
     schemas.names(schemas.EQUITY_COLUMNS) + schemas.names(schemas.COMPANY_COLUMNS) + schemas.RETURN_COLUMNS
 )
@@ -62,12 +65,15 @@ def report_inputs(wh: Warehouse, as_of=None) -> DataFrame:
     """The stock data rows a report needs.
 
     Rows after ``as_of`` can never be a prior row of an ``as_of`` row, so the
-    scan is cut there (the filter reaches the Parquet reader); everything
-    before is kept because twenty trading rows can span any number of days.
+    scan is cut there (the filter reaches the Parquet reader). Before it, the
+    longest return needs a ticker's newest 21 dates, however many days they
+    span; each map task drops older ones before the shuffle.
     """
     prices = wh.table("equity_bars")
     if as_of is not None:
+        newest = Window.partitionBy("ticker").orderBy(F.col("date").desc())
         prices = prices.where(F.col("date") <= F.lit(as_of).cast("date"))
+        prices = prices.withColumn("_age", F.dense_rank().over(newest)).where(F.col("_age") <= REPORT_DATES).drop("_age")
     companies = company_table(wh.base("listing_pages"), wh.base("cik_corrections"))
     return equity_returns(prices, companies)
 

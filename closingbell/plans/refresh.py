@@ -24,8 +24,8 @@ class LoadFailed(RuntimeError):
 def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH_DATE, workspace=None) -> DataFrame:
     """Loads new prices, then rebuilds the stock data table, the reports and the checks.
 
-    1. Equity and crypto update objects are appended, then the stored vendor
-       responses for the days after them (keyed, so a rerun adds nothing).
+    1. Equity and crypto update objects are appended, together with the
+       stored vendor responses for days without one (keyed, so a rerun adds nothing).
     2. The stock data table is rebuilt once and stored; the three best/worst
        reports read the stored table instead of recomputing the window.
     3. The crypto report and the quality report follow.
@@ -39,11 +39,14 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
         objects = wh.base("landing_objects")
         responses = wh.base("price_responses")
         for kind, table in (("equity", "equity_bars"), ("crypto", "crypto_bars")):
-            landed = wh.append(incremental_rows(objects, wh.table(table), kind, as_of), table)
-            loaded.append(("load landing", table, landed))
-            # Responses not landed yet cover the days after the last landing batch.
-            fetched = wh.append(response_rows(responses, wh.table(table), kind, as_of), table)
-            loaded.append(("load responses", table, fetched))
+            # Both sources are compared with the table as it was, so that responses also fill days
+            # that landing skipped; one append makes a run add all of them or nothing.
+            before = wh.table(table)
+            landed = wh.replace(incremental_rows(objects, before, kind, as_of), f"{table}__landed")
+            missing = response_rows(responses, before, kind, as_of).join(landed.select("ticker", "date"), ["ticker", "date"], "left_anti")
+            fetched = wh.replace(missing.select(*landed.columns), f"{table}__fetched")
+            wh.append(landed.unionByName(fetched), table)
+            loaded += [("load landing", table, landed), ("load responses", table, fetched)]
     except Exception as err:  # any load error stops the refresh before the reports
         raise LoadFailed(f"price load failed; reports were not replaced: {err}") from err
 

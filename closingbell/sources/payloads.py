@@ -35,8 +35,9 @@ def successful(responses: DataFrame, crypto: bool) -> DataFrame:
     return distinct_responses(responses.where(ok))
 
 
-def _is_json_array(body):
-    return F.ltrim(body).startswith("[")
+def is_json_array(body: Column | str) -> Column:
+    """Whether a body starts an array, after any white space."""
+    return (F.col(body) if isinstance(body, str) else body).rlike(r"^\s*\[")
 
 
 def _typed(record, fields, long_rule):
@@ -72,7 +73,7 @@ def flatten_equity_payload(responses: DataFrame) -> DataFrame:
     Output: response_id, the response's ticker, requested_at, then date and
     the 12 values. Empty arrays and error bodies give no rows.
     """
-    return flatten_equity_rows(successful(responses, crypto=False).where(_is_json_array(F.col("body"))))
+    return flatten_equity_rows(successful(responses, crypto=False).where(is_json_array("body")))
 
 
 def request_batch(requested_at) -> Column:
@@ -82,7 +83,7 @@ def request_batch(requested_at) -> Column:
 
 def flatten_crypto_payload(responses: DataFrame) -> DataFrame:
     """One row per record of ``body[0].priceData`` of every successful crypto response; ticker 'BTC'."""
-    ok = successful(responses, crypto=True).where(_is_json_array(F.col("body")))
+    ok = successful(responses, crypto=True).where(is_json_array("body"))
     parsed = F.from_json("body", f"array<struct<priceData: array<{_CRYPTO_RECORD}>>>")
     recs = ok.select(
         "response_id",

@@ -261,14 +261,13 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_payload_landing(spark: SparkSession, feed: str, target: str, checkpoint: str,
-                           files_per_batch: int | None = None, available_now: bool = True,
-                           copy_delay: str = "1 hour"):
+                           files_per_batch: int | None = None, available_now: bool = True):
     """Lands equity vendor responses as headed CSV per (batch, ticker), each response once.
 
-    Copies of a response share its id and request time; a watermark on the
-    request time bounds the deduplication state, which is safe because
-    responses arrive in request order. The file sink's commit log makes each
-    micro-batch's files appear exactly once, across restarts.
+    Copies of a response share its id. All ids ever landed are kept as state (a
+    few bytes for each ticker and request), so a response that arrives days late
+    is landed once and its copies never are. The file sink's commit log makes
+    each micro-batch's files appear exactly once, across restarts.
     """
     responses_schema = (
         "response_id long, ticker string, start_date string, end_date string, "
@@ -276,9 +275,9 @@ def stream_payload_landing(spark: SparkSession, feed: str, target: str, checkpoi
     )
     values = [n for n in schemas.names(schemas.EQUITY_COLUMNS) if n != "ticker"]
     stream = _file_stream(spark, feed, responses_schema, files_per_batch)
-    unique = stream.withWatermark("requested_at", copy_delay).dropDuplicates(["response_id", "requested_at"])
+    unique = stream.dropDuplicates(["response_id"])
     ok = unique.where(
-        (F.col("http_status") == 200) & (F.col("ticker") != schemas.CRYPTO_PAIR) & F.ltrim("body").startswith("[")
+        (F.col("http_status") == 200) & (F.col("ticker") != schemas.CRYPTO_PAIR) & payloads.is_json_array("body")
     )
     recs = payloads.flatten_equity_rows(ok).withColumn("batch", payloads.request_batch("requested_at"))
     writer = (
