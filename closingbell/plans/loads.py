@@ -239,14 +239,14 @@ def latest_date_per_ticker(spark: SparkSession, source: str) -> DataFrame:
 def repair_equity_duplicates(spark: SparkSession, source: str, workspace=None) -> DataFrame:
     """Rewrites the equity table with one row per (ticker, date)."""
     wh = Warehouse(spark, source, workspace)
-    return wh.replace(repaired_prices(wh.table("equity_bars")), "equity_bars_repaired")
+    return wh.replace(repaired_prices(wh.table("equity_bars")), "equity_bars")
 
 
 def rebuild_price_table(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
     """Builds the complete equity table from all three sources and replaces it."""
     wh = Warehouse(spark, source, workspace)
     rows = rebuilt_prices(wh.table("equity_bars"), wh.base("landing_objects"), wh.base("price_responses"), as_of)
-    return wh.replace(rows, "equity_bars_rebuilt")
+    return wh.replace(rows, "equity_bars")
 
 
 def scan_landing_batch(spark: SparkSession, source: str, batch: str = DEFAULT_BATCH) -> DataFrame:

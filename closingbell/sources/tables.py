@@ -15,6 +15,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 APPEND_LOG_SUFFIX = "__appended"
+VERSIONS_SUFFIX = "__versions"
+
+#: Spark's conditions for a folder that is not there, or holds no files yet.
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,19 +40,21 @@ def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
 
 
 class Warehouse:
-    """Base tables under ``source``; derived tables and appended rows under ``workspace``.
+    """Base tables under ``source``; replaced tables and appended rows under ``workspace``.
 
-    Appends never touch the base files: they go to ``<workspace>/<table>__appended``
-    and :meth:`table` reads the base and its appended rows together, so an
-    append is visible to the next read exactly like an append to one table.
+    Neither touches the base files. A replaced table is a new version in a folder of
+    its own, recorded as current only once it is complete, so a failed write leaves the
+    one before readable. :meth:`table` reads the current version, or the base table
+    where there is none, together with every row appended to it since.
     """
 
     def __init__(self, spark: SparkSession, source: str, workspace: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
-        # A fresh workspace has no appended rows until this object appends some.
+        # A fresh workspace holds only what this object writes.
         self._reused = workspace is not None
         self._appended: set[str] = set()
+        self._versions: dict[str, tuple[int, str]] = {}
         self.workspace = (workspace or fresh_workspace(spark)).rstrip("/")
 
     def base_path(self, name: str) -> str:
@@ -60,34 +66,53 @@ class Warehouse:
     def base(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.base_path(name))
 
+    def _read_if_there(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() not in _NOTHING_THERE:
+                raise
+            return None
+
+    def _current(self, name: str) -> tuple[int, str | None]:
+        """Number and folder of the current version; (0, None) if the table was never replaced."""
+        if self._reused and name not in self._versions:
+            recorded = self._read_if_there(f"{self.path(name + VERSIONS_SUFFIX)}/recorded")
+            if recorded is not None:
+                self._versions[name] = tuple(recorded.orderBy("version", "folder", ascending=False).select("version", "folder").first())
+        return self._versions.get(name, (0, None))
+
+    def _append_log(self, name: str) -> str:
+        """Where rows appended to the current version go; a new version starts without any."""
+        version, folder = self._current(name)
+        return self.path(name + APPEND_LOG_SUFFIX) + (f"_to_{folder}" if version else "")
+
     def table(self, name: str) -> DataFrame:
-        """A base table together with every row appended to it in this workspace."""
-        df = self.base(name)
+        """The current rows of a table."""
+        df = self.derived(name) if self._current(name)[0] else self.base(name)
         if not self._reused and name not in self._appended:
             return df
-        try:
-            extra = self.spark.read.parquet(self.path(name + APPEND_LOG_SUFFIX))
-        except AnalysisException:
-            return df  # nothing appended yet
-        return df.unionByName(extra.select(*df.columns))
+        extra = self._read_if_there(self._append_log(name))
+        return df if extra is None else df.unionByName(extra.select(*df.columns))
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Appends rows to a table and returns exactly the rows this call wrote."""
-        batch = uuid.uuid4().hex[:12]
-        target = f"{self.path(name + APPEND_LOG_SUFFIX)}/load_batch={batch}"
+        target = f"{self._append_log(name)}/load_batch={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
         self._appended.add(name)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replaces a derived table with ``df`` and returns the stored rows."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        if partition_by:
-            return self.spark.read.parquet(self.path(name)).select(*df.columns)
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Makes ``df`` the current version of a table and returns the stored rows."""
+        version, folder = self._current(name)[0] + 1, uuid.uuid4().hex[:12]
+        target = f"{self.path(name + VERSIONS_SUFFIX)}/rows/{folder}"
+        df.write.mode("errorifexists").parquet(target)
+        record = self.spark.range(1).selectExpr(f"{version} AS version", f"'{folder}' AS folder")
+        record.coalesce(1).write.mode("append").parquet(f"{self.path(name + VERSIONS_SUFFIX)}/recorded")
+        self._versions[name] = version, folder
+        self._appended.discard(name)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def derived(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The current version of a table that was replaced in this workspace."""
+        return self.spark.read.parquet(f"{self.path(name + VERSIONS_SUFFIX)}/rows/{self._current(name)[1]}")

@@ -1,13 +1,15 @@
-"""Character references, bodies with leading white space, and days that one source skipped."""
+"""Character references, bodies with leading white space, days that one source skipped, and replaced tables."""
 
 import html
 import json
 from html.entities import html5
 
+import pytest
 from pyspark.sql import functions as F
 
 from closingbell.functions.html import decode_references
-from closingbell.plans.loads import EQUITY
+from closingbell.operators.quality import duplicate_keys
+from closingbell.plans.loads import EQUITY, repair_equity_duplicates
 from closingbell.plans.refresh import daily_refresh
 from closingbell.sources.payloads import flatten_equity_payload
 from closingbell.sources.tables import Warehouse
@@ -49,3 +51,24 @@ def test_refresh_fills_days_that_landing_skipped(spark, tmp_path):
         daily_refresh(spark, str(source), workspace=str(tmp_path / "work"))
         stored = Warehouse(spark, str(source), str(tmp_path / "work")).table("equity_bars").select(*EQUITY).where("ticker = 'NEW'")
         assert sorted(str(r.date) for r in stored.collect()) == ["2023-01-17", "2023-01-18", "2023-01-19", "2023-01-20"]
+
+
+def test_repaired_prices_replace_the_table(spark, tmp_path):
+    source, work = data_dir("sf0.001"), str(tmp_path / "work")
+    before = Warehouse(spark, source, work).table("equity_bars")
+    assert not duplicate_keys(before, ["ticker", "date"]).isEmpty()
+    repair_equity_duplicates(spark, source, workspace=work)
+    warehouse = Warehouse(spark, source, work)
+    repaired = warehouse.table("equity_bars")
+    rows = repaired.count()
+    assert duplicate_keys(repaired, ["ticker", "date"]).isEmpty() and rows == before.select("ticker", "date").distinct().count()
+    warehouse.append(repaired.limit(1), "equity_bars")
+    assert Warehouse(spark, source, work).table("equity_bars").count() == rows + 1
+
+
+def test_failed_write_leaves_the_old_version(spark, tmp_path):
+    warehouse = Warehouse(spark, "/unused", str(tmp_path / "work"))
+    warehouse.replace(spark.range(3), "report")
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.replace(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) AS id"), "report")
+    assert Warehouse(spark, "/unused", str(tmp_path / "work")).derived("report").count() == 3
