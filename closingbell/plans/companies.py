@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.market import normalize_symbol
 from closingbell.functions.parsing import empty_to_null, parse_digits_long, parse_leading_date
+from closingbell.operators.dedup import keep_latest
 from closingbell.sources import landing
 from closingbell.sources.pages import extract_html_table, good_pages, newest_good_pages
+from closingbell.sources.sinks import read_company_csv, write_company_csv
 from closingbell.sources.tables import Warehouse
 
 
-def page_company_rows(pages: DataFrame) -> DataFrame:
-    """Company rows of the newest good page per url, before any correction.
+def company_rows(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Company rows of the first table of each page, before any correction.
 
     Cells map in order to the company columns; text cells that are empty are
     NULL, the date is the leading yyyy-MM-dd and the CIK the digits as a long.
     """
-    rows = extract_html_table(newest_good_pages(pages), keep=["url"])
+    rows = extract_html_table(pages, keep)
     cols = []
     for i, (name, _) in enumerate(schemas.COMPANY_COLUMNS):
         cell = F.get(F.col("cells"), i)
@@ -29,7 +31,7 @@ def page_company_rows(pages: DataFrame) -> DataFrame:
             cols.append(parse_digits_long(cell).alias(name))
         else:
             cols.append(empty_to_null(cell).alias(name))
-    return rows.select("page_id", "row_no", *cols)
+    return rows.select("page_id", "row_no", *(keep or []), *cols)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def benchmark_company(spark: SparkSession) -> DataFrame:
 
 def company_table(pages: DataFrame, corrections: DataFrame) -> DataFrame:
     """The company dimension: page rows with keyed CIK corrections, plus the benchmark row."""
-    fixed = _with_correction(page_company_rows(pages), corrections)
+    fixed = _with_correction(company_rows(newest_good_pages(pages)), corrections)
     rows = fixed.withColumn("CIK", F.coalesce(F.col("fix_cik"), F.col("CIK"))).select(
         *schemas.names(schemas.COMPANY_COLUMNS)
     )
@@ -70,7 +72,7 @@ def company_table(pages: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def cik_patches(pages: DataFrame, corrections: DataFrame) -> DataFrame:
     """Page rows whose CIK a correction changes: Symbol, page_cik, cik, recorded_at."""
-    fixed = _with_correction(page_company_rows(pages), corrections)
+    fixed = _with_correction(company_rows(newest_good_pages(pages)), corrections)
     changed = F.col("fix_cik").isNotNull() & ~F.col("fix_cik").eqNullSafe(F.col("CIK"))
     return fixed.where(changed).select(
         "Symbol",
@@ -96,8 +98,6 @@ def universe_changes(pages: DataFrame) -> DataFrame:
     members are compared with those of the previous one through two
     equi-joins on (url, snapshot number, symbol), never pairwise.
     """
-    from pyspark.sql import Window
-
     good = good_pages(pages).select("page_id", "url", "fetched_at", "html")
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     snaps = good.select("page_id", "url", "fetched_at").withColumn("snap", F.row_number().over(order))
@@ -128,6 +128,36 @@ def universe_changes(pages: DataFrame) -> DataFrame:
     return added.unionByName(removed)
 
 
+def company_versions(pages: DataFrame) -> DataFrame:
+    """Each company's data over time: one row per unbroken run of snapshots that agree on it.
+
+    The snapshots of a url are its good pages by fetched_at (of equal times the largest
+    page_id). A run is valid from its first snapshot until the one after its last. Windows
+    hold one row per snapshot of a url, or per snapshot of one of its symbols.
+    """
+    good = good_pages(pages)
+    in_time = Window.partitionBy("url").orderBy("fetched_at")
+    snapshots = good.groupBy("url", "fetched_at").agg(F.max("page_id").alias("page_id")).select(
+        "url", "fetched_at", "page_id",
+        F.row_number().over(in_time).alias("snap"), F.lead("fetched_at").over(in_time).alias("next_at"),
+    )
+    members = company_rows(good, keep=["url", "fetched_at"]).where(F.col("Symbol").isNotNull())
+    members = members.join(snapshots, ["url", "fetched_at", "page_id"])
+    members = keep_latest(members, ["url", "snap", "Symbol"], ["row_no"])
+
+    columns = schemas.names(schemas.COMPANY_COLUMNS)
+    data = F.struct(*columns[1:])
+    by_snapshot = Window.partitionBy("url", "Symbol").orderBy("snap")
+    continues = (F.lag("snap").over(by_snapshot) == F.col("snap") - 1) & F.lag("data").over(by_snapshot).eqNullSafe(F.col("data"))
+    starts = members.withColumn("data", data).withColumn("starts", F.when(continues, 0).otherwise(1))
+    runs = starts.withColumn("run", F.sum("starts").over(by_snapshot)).groupBy("url", "Symbol", "run").agg(
+        F.min_by("data", "snap").alias("data"),
+        F.min("fetched_at").alias("valid_from"),
+        F.max_by("next_at", "snap").alias("valid_to"),
+    )
+    return runs.select("url", "Symbol", "data.*", "valid_from", "valid_to")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -137,6 +167,20 @@ def company_dimension_build(spark: SparkSession, source: str, workspace: str | N
     return wh.replace(company_table(wh.base("listing_pages"), wh.base("cik_corrections")), "stock_info")
 
 
+def company_history(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
+    """Builds the history of company data from all stored pages and replaces it."""
+    wh = Warehouse(spark, source, workspace)
+    return wh.replace(company_versions(wh.base("listing_pages")), "company_history")
+
+
+def land_company_csv(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
+    """Lands the company table as the CSV file 'Company Info' and reads it back."""
+    wh = Warehouse(spark, source, workspace)
+    path = wh.path(f"landing/{landing.COMPANY_OBJECT_NAME}")
+    write_company_csv(company_table(wh.base("listing_pages"), wh.base("cik_corrections")), path)
+    return read_company_csv(spark, path)
+
+
 def patch_company_cik(spark: SparkSession, source: str) -> DataFrame:
     """Which companies' CIK the keyed corrections change, and to what."""
     wh = Warehouse(spark, source)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from closingbell import schemas
 from closingbell.functions.market import next_calendar_day
@@ -81,14 +82,14 @@ def incremental_rows(objects, prices, kind, as_of=DEFAULT_LOAD_DATE):
 def response_rows(responses: DataFrame, prices: DataFrame, kind: str, as_of=DEFAULT_LOAD_DATE) -> DataFrame:
     """Vendor response records the price table lacks: dated after the ticker's
     high-water mark and not after ``as_of``; per key the latest request wins
-    (then the larger response_id)."""
+    (then the larger response_id, then the later record)."""
     cols = EQUITY if kind == "equity" else CRYPTO
     flat = payloads.flatten_equity_payload(responses) if kind == "equity" else payloads.flatten_crypto_payload(responses)
     rows = flat.where(F.col("date").isNotNull() & (F.col("date") <= _date(as_of)))
     fresh = rows.join(high_water_marks(prices), "ticker", "left").where(
         F.col("last_loaded").isNull() | (F.col("date") > F.col("last_loaded"))
     )
-    winners = keep_latest(fresh.drop("last_loaded"), ["ticker", "date"], ["requested_at", "response_id"])
+    winners = keep_latest(fresh.drop("last_loaded"), ["ticker", "date"], ["requested_at", "response_id", "record_no"])
     return winners.select(*cols)
 
 
@@ -129,16 +130,17 @@ def rebuilt_prices(prices: DataFrame, objects: DataFrame, responses: DataFrame,
     All three sources are unioned with a priority struct and each key keeps its
     first row in priority order: stored rows, then landing rows (updates before
     history, latest batch, latest upload, later line), then responses (latest
-    request, larger response_id). One shuffle on the key.
+    request, larger response_id, later record). One shuffle on the key.
     """
 
-    def prio(source, is_update, batch, stamp, seq):
+    def prio(source, is_update, batch, stamp, seq, record=F.lit(0)):
         return F.struct(
             F.lit(3 - source).alias("p0"),
             is_update.cast("int").alias("p1"),
             batch.cast("date").alias("p2"),
             stamp.cast("timestamp").alias("p3"),
             seq.cast("long").alias("p4"),
+            record.alias("p5"),
         ).alias("_prio")
 
     stored = repaired_prices(prices).select(*EQUITY, prio(1, F.lit(0), F.lit(None), F.lit(None), F.lit(None)))
@@ -146,7 +148,7 @@ def rebuilt_prices(prices: DataFrame, objects: DataFrame, responses: DataFrame,
         *EQUITY, prio(2, F.col("batch").isNotNull(), F.col("batch"), F.col("uploaded_at"), F.col("line_no"))
     )
     flat = payloads.flatten_equity_payload(responses).select(
-        *EQUITY, prio(3, F.lit(0), F.lit(None), F.col("requested_at"), F.col("response_id"))
+        *EQUITY, prio(3, F.lit(0), F.lit(None), F.col("requested_at"), F.col("response_id"), F.col("record_no"))
     )
     rows = stored.unionByName(landed).unionByName(flat)
     rows = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= _date(as_of)))
@@ -164,6 +166,42 @@ def landed_crypto_records(responses: DataFrame) -> DataFrame:
     return flat.withColumn("batch", payloads.request_batch("requested_at"))
 
 
+#: Where a landed record came from, behind its prices: what decides between records of one key.
+RECORD_ORIGIN = [("requested_us", LongType()), ("response_id", LongType()), ("record_no", LongType())]
+
+
+def land_equity_files(wh: Warehouse) -> DataFrame:
+    """Writes the equity response records as CSV per (batch, ticker); returns what the files hold."""
+    columns = [c for c in schemas.EQUITY_COLUMNS if c[0] != "ticker"] + RECORD_ORIGIN
+    records = landed_equity_records(wh.base("price_responses")).withColumn("requested_us", F.unix_micros("requested_at"))
+    write_landing_csv(records, wh.path("landing_equity"), schemas.names(columns))
+    return read_landing_csv(wh.spark, wh.path("landing_equity"), schemas.struct(columns))
+
+
+def landed_file_rows(files: DataFrame, objects: DataFrame, prices: DataFrame, as_of=DEFAULT_LOAD_DATE) -> DataFrame:
+    """Rows of landed response files and update objects that the price table lacks.
+
+    Rows count after their ticker's high-water mark through ``as_of``. Per key the
+    latest batch wins, then a response over an object, then the latest of its kind:
+    by request, response and record, or by upload and line.
+    """
+
+    def order(is_response, stamp, response, position):
+        return F.struct(
+            "batch", F.lit(is_response).alias("r"), stamp.alias("s"), response.alias("i"), position.cast("long").alias("p")
+        ).alias("_order")
+
+    responses = files.select(*EQUITY, order(1, F.col("requested_us"), F.col("response_id"), F.col("record_no")))
+    updates = landing_rows(objects, "equity").where(F.col("batch").isNotNull()).select(
+        *EQUITY, order(0, F.unix_micros("uploaded_at"), F.lit(None).cast("long"), F.col("line_no"))
+    )
+    rows = responses.unionByName(updates).where(F.col("date") <= _date(as_of))
+    fresh = rows.join(high_water_marks(prices), "ticker", "left").where(
+        F.col("last_loaded").isNull() | (F.col("date") > F.col("last_loaded"))
+    )
+    return keep_latest(fresh.drop("last_loaded"), ["ticker", "date"], ["_order"]).select(*EQUITY)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -267,23 +305,25 @@ def scan_crypto_csv(spark: SparkSession, source: str) -> DataFrame:
 def flatten_equity_payload(spark: SparkSession, source: str) -> DataFrame:
     """One row per daily record of every successful equity response."""
     flat = payloads.flatten_equity_payload(Warehouse(spark, source).base("price_responses"))
-    return flat.drop("requested_at")
+    return flat.drop("requested_at", "record_no")
 
 
 def flatten_crypto_payload(spark: SparkSession, source: str) -> DataFrame:
     """One row per daily record of every successful crypto response."""
     flat = payloads.flatten_crypto_payload(Warehouse(spark, source).base("price_responses"))
-    return flat.drop("requested_at")
+    return flat.drop("requested_at", "record_no")
 
 
 def land_equity_payloads(spark: SparkSession, source: str, workspace=None) -> DataFrame:
     """Writes equity response records as headed CSV per (batch, ticker) and reads them back."""
+    return land_equity_files(Warehouse(spark, source, workspace)).select("batch", "ticker", *EQUITY[:-1])
+
+
+def landed_prices_load(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
+    """Lands the equity responses as CSV, then appends what all landed update files add to the price table."""
     wh = Warehouse(spark, source, workspace)
-    values = [c for c in EQUITY if c != "ticker"]
-    path = wh.path("landing_equity")
-    write_landing_csv(landed_equity_records(wh.base("price_responses")), path, values)
-    schema = schemas.struct([c for c in schemas.EQUITY_COLUMNS if c[0] != "ticker"])
-    return read_landing_csv(spark, path, schema).select("batch", "ticker", *values)
+    rows = landed_file_rows(land_equity_files(wh), wh.base("landing_objects"), wh.table("equity_bars"), as_of)
+    return wh.append(rows, "equity_bars")
 
 
 def land_crypto_payloads(spark: SparkSession, source: str, workspace=None) -> DataFrame:

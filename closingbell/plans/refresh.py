@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.operators import quality
@@ -21,7 +23,7 @@ class LoadFailed(RuntimeError):
     """A price load failed; no report was replaced."""
 
 
-def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH_DATE, workspace=None) -> DataFrame:
+def refresh_tables(spark: SparkSession, source: str, as_of: str, workspace: str | None = None):
     """Loads new prices, then rebuilds the stock data table, the reports and the checks.
 
     1. Equity and crypto update objects are appended, together with the
@@ -31,10 +33,10 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
     3. The crypto report and the quality report follow.
 
     A failing load raises :class:`LoadFailed` before any report is replaced.
-    Returns one row per step: (step, table_name, rows).
+    Returns (step, table name, stored rows) per step, and the quality report.
     """
     wh = Warehouse(spark, source, workspace)
-    loaded = []
+    steps = []
     try:
         objects = wh.base("landing_objects")
         responses = wh.base("price_responses")
@@ -46,7 +48,7 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
             missing = response_rows(responses, before, kind, as_of).join(landed.select("ticker", "date"), ["ticker", "date"], "left_anti")
             fetched = wh.replace(missing.select(*landed.columns), f"{table}__fetched")
             wh.append(landed.unionByName(fetched), table)
-            loaded += [("load landing", table, landed), ("load responses", table, fetched)]
+            steps += [("load landing", table, landed), ("load responses", table, fetched)]
     except Exception as err:  # any load error stops the refresh before the reports
         raise LoadFailed(f"price load failed; reports were not replaced: {err}") from err
 
@@ -54,36 +56,51 @@ def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH
     crypto = wh.table("crypto_bars")
     companies = wh.replace(company_table(wh.base("listing_pages"), wh.base("cik_corrections")), "stock_info")
     stock_data = wh.replace(equity_returns(equity, companies), "stock_data")
-    steps = loaded + [
-        ("rebuild", "stock_info", companies),
-        ("rebuild", "stock_data", stock_data),
-    ]
+    steps += [("rebuild", "stock_info", companies), ("rebuild", "stock_data", stock_data)]
     for horizon in HORIZONS:
         name = f"stock_best_worst_{horizon}"
         steps.append(("report", name, wh.replace(best_worst(stock_data, f"{horizon}_percent_change", as_of), name)))
     steps.append(("report", "BTC", wh.replace(crypto_returns(crypto, as_of), "BTC")))
-    checks = wh.replace(quality.quality_report(equity, crypto, as_of), "quality_report")
+    return steps, wh.replace(quality.quality_report(equity, crypto, as_of), "quality_report")
 
-    summary = None
-    for step, table, df in steps:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(step).alias("step"), F.lit(table).alias("table_name"), "rows"
-        )
-        summary = part if summary is None else summary.unionByName(part)
-    failures = checks.agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("rows")).select(
-        F.lit("check").alias("step"), F.lit("quality_report").alias("table_name"), "rows"
+
+def _counted(df: DataFrame, step: str, table: str, count: Column | None = None, name: str = "rows") -> DataFrame:
+    """One row (step, table_name, count); counts all rows unless told otherwise."""
+    count = F.count(F.lit(1)) if count is None else count
+    return df.agg(F.coalesce(count, F.lit(0)).cast("long").alias(name)).select(
+        F.lit(step).alias("step"), F.lit(table).alias("table_name"), name
     )
-    # The built tables themselves: stock data rows missing a key column, and
-    # report rows without a date (a report's date cannot be unique: it holds
-    # up to ten rows of one day).
-    stock_nulls = quality.check_not_null(stock_data, ["date", "ticker", "adjClose"]).agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select(F.lit("check").alias("step"), F.lit("stock_data not_null").alias("table_name"), "rows")
-    summary = summary.unionByName(failures).unionByName(stock_nulls)
+
+
+def daily_refresh(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH_DATE, workspace=None) -> DataFrame:
+    """Runs the refresh; one row per step with the rows it wrote, or that failed a check.
+
+    The built tables are checked too: stock data rows missing a key column, and report
+    rows without a date (a report's date can't be unique: it holds up to ten rows of one day).
+    """
+    steps, checks = refresh_tables(spark, source, as_of, workspace)
+    rows = [_counted(df, step, table) for step, table, df in steps]
+    rows.append(_counted(checks, "check", "quality_report", F.sum("failures")))
     for step, table, df in steps:
-        if step == "report":
-            nulls = quality.check_not_null(df, ["date"]).agg(F.count(F.lit(1)).alias("rows"))
-            summary = summary.unionByName(
-                nulls.select(F.lit("check").alias("step"), F.lit(f"{table} not_null").alias("table_name"), "rows")
-            )
-    return summary
+        keys = ["date", "ticker", "adjClose"] if table == "stock_data" else ["date"]
+        if step == "report" or table == "stock_data":
+            rows.append(_counted(quality.check_not_null(df, keys), "check", f"{table} not_null"))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def daily_refresh_summary(spark: SparkSession, source: str, as_of: str = DEFAULT_REFRESH_DATE, workspace=None) -> DataFrame:
+    """Runs the refresh; nine rows for its operator: rows appended to each price table,
+    rows of each built table, and failed checks of each price table."""
+    steps, checks = refresh_tables(spark, source, as_of, workspace)
+    rows = []
+    for table in ("equity_bars", "crypto_bars"):
+        appended = reduce(DataFrame.unionByName, [df for _, loaded, df in steps if loaded == table])
+        rows.append(_counted(appended, "load", table, name="row_count"))
+        failed = F.count_if((F.col("table_name") == table) & (F.col("failures") > 0))
+        rows.append(_counted(checks, "check", table, failed, "row_count"))
+    rows += [
+        _counted(df, "build", table, name="row_count")
+        for step, table, df in steps
+        if step == "report" or table == "stock_data"
+    ]
+    return reduce(DataFrame.unionByName, rows)

@@ -12,7 +12,7 @@ Spark jobs does not grow with the number of tickers or objects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -192,16 +192,21 @@ def parse_company_objects(objects: DataFrame) -> DataFrame:
     picked = objects.where(F.col("object_name") == COMPANY_OBJECT_NAME)
     rec = F.from_csv(F.col("line"), _COMPANY_CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
     parsed = body_lines(picked).select("object_id", "line_no", rec.alias("r"))
+    return parsed.select("object_id", "line_no", *company_cells(lambda name: F.col("r")[name]))
+
+
+def company_cells(cell_of) -> list[Column]:
+    """The typed company columns, from a function that gives the text cell of each."""
     cols = []
-    for name, dtype in schemas.COMPANY_COLUMNS:
-        cell = F.col("r")[name]
+    for name, _ in schemas.COMPANY_COLUMNS:
+        cell = cell_of(name)
         if name == "Date_First_Added":
             cols.append(parse_leading_date(cell).alias(name))
         elif name == "CIK":
             cols.append(parse_long(cell).alias(name))
         else:
             cols.append(empty_to_null(cell).alias(name))
-    return parsed.select("object_id", "line_no", *cols)
+    return cols
 
 
 # ---------------------------------------------------------------- landing files

@@ -62,16 +62,16 @@ def flatten_equity_rows(ok: DataFrame) -> DataFrame:
         "response_id",
         "ticker",
         "requested_at",
-        F.explode(F.from_json("body", f"array<{_EQUITY_RECORD}>")).alias("rec"),
+        F.posexplode(F.from_json("body", f"array<{_EQUITY_RECORD}>")).alias("record_no", "rec"),
     )
-    return recs.select("response_id", "ticker", "requested_at", *_typed(F.col("rec"), EQUITY_FIELDS, parse_long))
+    return recs.select("response_id", "record_no", "ticker", "requested_at", *_typed(F.col("rec"), EQUITY_FIELDS, parse_long))
 
 
 def flatten_equity_payload(responses: DataFrame) -> DataFrame:
     """One row per daily record of every successful equity response.
 
-    Output: response_id, the response's ticker, requested_at, then date and
-    the 12 values. Empty arrays and error bodies give no rows.
+    Output: response_id, the record's position in it, the response's ticker,
+    requested_at, then date and the 12 values. Empty arrays and error bodies give no rows.
     """
     return flatten_equity_rows(successful(responses, crypto=False).where(is_json_array("body")))
 
@@ -88,10 +88,11 @@ def flatten_crypto_payload(responses: DataFrame) -> DataFrame:
     recs = ok.select(
         "response_id",
         "requested_at",
-        F.explode(F.get(parsed, 0)["priceData"]).alias("rec"),
+        F.posexplode(F.get(parsed, 0)["priceData"]).alias("record_no", "rec"),
     )
     return recs.select(
         "response_id",
+        "record_no",
         F.lit(schemas.CRYPTO_TICKER).alias("ticker"),
         "requested_at",
         *_typed(F.col("rec"), CRYPTO_FIELDS, parse_truncated_long),

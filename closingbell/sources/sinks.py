@@ -1,31 +1,90 @@
-"""Writers for landing files."""
+"""CSV files in the landing area.
+
+Every landing writes into a folder of its own and is recorded once it is
+complete. Readers take each batch from its newest recorded landing, so a batch
+that is landed again is replaced as a whole (tickers it no longer holds are
+gone), and a landing that fails halfway changes nothing.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from closingbell import schemas
+from closingbell.sources.landing import company_cells
 
-def write_landing_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Headed CSV per (batch, ticker) in a fixed column order, in one distributed write.
+#: Quotes are doubled inside quoted cells, and no cell is trimmed. NULL is an empty cell.
+_EXACT_TEXT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "",
+}
 
-    Dynamic partition overwrite: writing a batch again replaces only the
-    (batch, ticker) folders it contains; other batches stay.
-    """
+
+def _record(batches: DataFrame, path: str, landing: str) -> None:
+    recorded = batches.select("batch", F.lit(landing).alias("landing"), F.current_timestamp().alias("landed_at"))
+    recorded.coalesce(1).write.mode("append").parquet(f"{path}/landed")
+
+
+def _newest_landings(spark: SparkSession, path: str) -> DataFrame:
+    """The landing that counts for each batch."""
+    landed = spark.read.schema("batch date, landing string, landed_at timestamp").parquet(f"{path}/landed")
+    return landed.groupBy("batch").agg(F.max_by("landing", F.struct("landed_at", "landing")).alias("landing"))
+
+
+def write_landing_csv(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Headed CSV per (batch, ticker) in a fixed column order, in one distributed write."""
+    landing = uuid.uuid4().hex
+    files = f"{path}/files/landing={landing}"
     (
         df.select("batch", "ticker", *columns)
         .repartition("batch", "ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .option("header", True)
         .partitionBy("batch", "ticker")
-        .csv(path)
+        .csv(files)
     )
+    first_cell = StructType([StructField(columns[0], StringType())])
+    _record(read_csv_folders(df.sparkSession, files, first_cell).select("batch").distinct(), path, landing)
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads files written by :func:`write_landing_csv`; batch and ticker come from folder names."""
-    full = StructType(
-        list(schema.fields) + [StructField("batch", DateType(), True), StructField("ticker", StringType(), True)]
-    )
-    return spark.read.schema(full).option("header", True).option("escape", '"').csv(path)
+    """The rows of :func:`write_landing_csv`, each batch as it was landed last."""
+    files = read_csv_folders(spark, f"{path}/files", schema, ["landing"])
+    newest = _newest_landings(spark, path)
+    current = files["batch"].eqNullSafe(newest["batch"]) & (files["landing"] == newest["landing"])
+    return files.join(newest, current, "left_semi").drop("landing")
+
+
+def read_csv_folders(spark: SparkSession, path: str, schema: StructType, above: list[str] | None = None) -> DataFrame:
+    """Headed CSV files in ``batch=/ticker=`` folders; ``above`` names text-valued folders over them."""
+    folders = [StructField(name, StringType()) for name in above or []]
+    folders += [StructField("batch", DateType()), StructField("ticker", StringType())]
+    return spark.read.schema(StructType(schema.fields + folders)).option("header", True).option("escape", '"').csv(path)
+
+
+def write_company_csv(companies: DataFrame, path: str) -> None:
+    """The company table as one headed CSV file with a leading row index.
+
+    The table holds a row for each index member, so one task writes the file.
+    """
+    landing = uuid.uuid4().hex
+    rows = companies.select(*schemas.names(schemas.COMPANY_COLUMNS)).repartition(1)
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "*")
+    numbered.write.mode("errorifexists").options(**_EXACT_TEXT, emptyValue="").csv(f"{path}/files/landing={landing}")
+    _record(companies.sparkSession.range(1).select(F.lit(None).cast("date").alias("batch")), path, landing)
+
+
+def read_company_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The company file that :func:`write_company_csv` landed last, one row per line."""
+    text = [StructField(n, StringType()) for n in ["row", *schemas.names(schemas.COMPANY_COLUMNS), "landing"]]
+    files = spark.read.schema(StructType(text)).options(**_EXACT_TEXT, multiLine=True).csv(f"{path}/files")
+    newest = files.join(_newest_landings(spark, path), "landing", "left_semi")
+    return newest.select(*company_cells(F.col))
