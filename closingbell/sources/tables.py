@@ -10,6 +10,7 @@ directory), so that every run writes to storage all executors can reach.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,17 @@ def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_root(spark)}/closingbell/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None, base: str | None = None) -> DataFrame | None:
+    """A Parquet folder, or None where it is missing or holds no files yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return (reader if base is None else reader.option("basePath", base)).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in _NOTHING_THERE:
+            raise
+        return None
+
+
 class Warehouse:
     """Base tables under ``source``; replaced tables and appended rows under ``workspace``.
 
@@ -66,18 +78,10 @@ class Warehouse:
     def base(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.base_path(name))
 
-    def _read_if_there(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() not in _NOTHING_THERE:
-                raise
-            return None
-
     def _current(self, name: str) -> tuple[int, str | None]:
         """Number and folder of the current version; (0, None) if the table was never replaced."""
         if self._reused and name not in self._versions:
-            recorded = self._read_if_there(f"{self.path(name + VERSIONS_SUFFIX)}/recorded")
+            recorded = read_if_there(self.spark, f"{self.path(name + VERSIONS_SUFFIX)}/recorded")
             if recorded is not None:
                 self._versions[name] = tuple(recorded.orderBy("version", "folder", ascending=False).select("version", "folder").first())
         return self._versions.get(name, (0, None))
@@ -92,9 +96,13 @@ class Warehouse:
         df = self.derived(name) if self._current(name)[0] else self.base(name)
         if not self._reused and name not in self._appended:
             return df
-        extra = self._read_if_there(self._append_log(name))
+        extra = read_if_there(self.spark, self._append_log(name))
         return df if extra is None else df.unionByName(extra.select(*df.columns))
 
+    def appended(self, name: str) -> DataFrame:
+        """The rows appended to the current version of a table, without the version itself."""
+        return self.spark.read.parquet(self._append_log(name)).drop("load_batch")
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Appends rows to a table and returns exactly the rows this call wrote."""
         target = f"{self._append_log(name)}/load_batch={uuid.uuid4().hex[:12]}"
@@ -113,6 +121,10 @@ class Warehouse:
         self._appended.discard(name)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def kept(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A table of this workspace that is made on first use and stays as it was then."""
+        return self.derived(name) if self._current(name)[0] else self.replace(make(), name)
+
     def derived(self, name: str) -> DataFrame:
         """The current version of a table that was replaced in this workspace."""
         return self.spark.read.parquet(f"{self.path(name + VERSIONS_SUFFIX)}/rows/{self._current(name)[1]}")

@@ -10,17 +10,17 @@ with the feed: the target tables are the memory of what was written.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from closingbell import schemas
-from closingbell.functions.market import utc_date
 from closingbell.operators.bars import distinct_trades, finish_bars, first_prints, merge_partial_bars, partial_bars
 from closingbell.operators.dedup import keep_latest
 from closingbell.plans.loads import high_water_marks, landing_rows
 from closingbell.sources import payloads
+from closingbell.sources.tables import Warehouse, read_if_there
 
 TRADE_SCHEMA = (
     "trade_id long, pair string, venue string, ts timestamp, price double, size double, "
@@ -29,14 +29,6 @@ TRADE_SCHEMA = (
 TRADE_COLUMNS = ["trade_id", "pair", "venue", "ts", "price", "size", "side", "received_at"]
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _file_stream(spark: SparkSession, feed: str, schema, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -56,40 +48,27 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # ---------------------------------------------------------------- trades
 
 
-def stored_partitions(spark: SparkSession, root: str, column: str, values) -> DataFrame | None:
-    """The partitions ``column=value`` of a partitioned Parquet folder, or None if none exist.
-
-    Only the named partition folders are listed (a brace pattern), so the
-    cost does not grow with the number of files the folder has collected.
-    """
-    values = sorted({str(v) for v in values})
-    if not values:
-        return None
-    pattern = f"{root}/{column}={{{','.join(values)}}}"
-    try:
-        return spark.read.option("basePath", root).parquet(pattern)
-    except AnalysisException:
-        return None
+def with_hour(trades: DataFrame) -> DataFrame:
+    """Adds ``hour``, the hours from 1970 to the trade in any time zone: the folder of the store it belongs to."""
+    hour = F.floor(F.unix_seconds("ts") / 3600).cast("long")
+    return trades.withColumn("hour", F.coalesce(hour, F.lit(-1)))
 
 
 def new_trades(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
     """First deliveries in a micro-batch whose trade_id is not yet in the store.
 
-    The store is partitioned by trade date and a redelivery shares its trade's
-    ts, so only the store partitions of the batch's trade dates (a handful of
-    values) are read.
+    A redelivery shares its trade's ts, so only the store's folders of the
+    batch's hours are listed and read: the cost follows the batch, not the
+    trades that a day or the store has collected.
     """
-    first = distinct_trades(batch.select(*TRADE_COLUMNS)).withColumn("trade_date", utc_date("ts"))
-    dates = [r.trade_date for r in first.select("trade_date").distinct().collect()]
-    stored = stored_partitions(spark, store, "trade_date", dates)
-    if stored is None:
-        return first.select(*TRADE_COLUMNS, "trade_date")
-    seen = stored.select("trade_date", "trade_id")
-    return first.join(seen, ["trade_date", "trade_id"], "left_anti").select(*TRADE_COLUMNS, "trade_date")
+    first = with_hour(distinct_trades(batch.select(*TRADE_COLUMNS)))
+    hours = [str(r.hour) for r in first.select("hour").distinct().collect()]
+    stored = read_if_there(spark, f"{store}/hour={{{','.join(hours)}}}", "trade_id long, hour long", store) if hours else None
+    return first if stored is None else first.join(stored, ["hour", "trade_id"], "left_anti").select(*first.columns)
 
 
-def _append_trades(spark: SparkSession, rows: DataFrame, store_path: str) -> None:
-    rows.write.mode("append").partitionBy("trade_date").parquet(store_path)
+def _append_trades(rows: DataFrame, store: str) -> None:
+    rows.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(store)
 
 
 def stream_trade_dedup(spark: SparkSession, feed: str, store: str, checkpoint: str,
@@ -99,7 +78,7 @@ def stream_trade_dedup(spark: SparkSession, feed: str, store: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _append_trades(spark, new_trades(spark, batch, store), store)
+            _append_trades(new_trades(spark, batch, store), store)
         finally:
             batch.unpersist()
 
@@ -118,9 +97,10 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
     Each micro-batch turns its new trades into mergeable partial bars, stored
     under the batch id, then records the trades as seen. Bars of past days are
     updated by late prints because :func:`read_daily_bars` merges all
-    partials. A replayed batch keeps its stored partials (they were computed
-    from exactly its new trades) and only re-records trades, which the keyed
-    anti-join makes a no-op.
+    partials. A batch's partial bars are one file, so they are there completely
+    or not at all, and they are written before its trades are recorded. A
+    replayed batch therefore either finds them, and only records the trades
+    that are still missing, or starts over.
     """
     store = f"{workspace}/trades"
     partials = f"{workspace}/partial_bars"
@@ -130,9 +110,9 @@ def stream_daily_bars(spark: SparkSession, feed: str, workspace: str, checkpoint
         fresh = new_trades(spark, batch, store).persist()
         try:
             target = f"{partials}/batch_id={batch_id}"
-            if _read_or_none(spark, target) is None:
-                partial_bars(first_prints(fresh)).write.mode("overwrite").parquet(target)
-            _append_trades(spark, fresh, store)
+            if read_if_there(spark, target) is None:
+                partial_bars(first_prints(fresh)).repartition(1).write.mode("append").parquet(target)
+            _append_trades(fresh, store)
         finally:
             fresh.unpersist()
             batch.unpersist()
@@ -147,17 +127,13 @@ PARTIAL_COLUMNS = [
 ]
 
 
-def _latest_compaction(spark: SparkSession, workspace: str):
-    """(batch id covered, rows) of the newest committed compaction, or (-1, None)."""
-    compacted = _read_or_none(spark, f"{workspace}/compacted_bars")
-    if compacted is None:
-        return -1, None
-    # Only folders whose files were committed have rows; an interrupted
-    # compaction contributes nothing and the previous one stays in use.
-    covered = compacted.agg(F.max("upto")).first()[0]
-    if covered is None:
+def _latest_compaction(spark: SparkSession, workspace: str) -> tuple[int, DataFrame | None]:
+    """(batch id covered, rows) of the newest compaction recorded as complete, or (-1, None)."""
+    recorded = read_if_there(spark, f"{workspace}/compactions", "upto long, folder string")
+    newest = None if recorded is None else recorded.orderBy("upto", "folder", ascending=False).first()
+    if newest is None:
         return -1, None
-    return covered, compacted.where(F.col("upto") == covered).select(*PARTIAL_COLUMNS)
+    return newest.upto, spark.read.parquet(f"{workspace}/compacted_bars/{newest.folder}")
 
 
 def _union_partials(compacted: DataFrame | None, parts: DataFrame | None) -> DataFrame | None:
@@ -171,7 +147,7 @@ def _union_partials(compacted: DataFrame | None, parts: DataFrame | None) -> Dat
 
 
 def _later_partials(spark: SparkSession, workspace: str, covered: int) -> DataFrame | None:
-    parts = _read_or_none(spark, f"{workspace}/partial_bars")
+    parts = read_if_there(spark, f"{workspace}/partial_bars")
     return None if parts is None else parts.where(F.col("batch_id") > covered)
 
 
@@ -187,10 +163,9 @@ def read_daily_bars(spark: SparkSession, workspace: str) -> DataFrame:
 def compact_daily_bars(spark: SparkSession, workspace: str) -> int:
     """Merges the stored partial bars into one compaction and returns the batch id it covers.
 
-    The compaction is written to a new folder ``compacted_bars/upto=N``;
-    nothing is deleted. Reads then use it plus the partials of batches after
-    N, so their cost stops growing with the number of micro-batches. It can
-    run while the stream is running: later batches have larger ids.
+    It is written to a new folder, which is recorded once it is complete;
+    nothing is deleted. Reads then use it plus the partials of later batches.
+    It can run while the stream is running: later batches have larger ids.
     """
     covered, compacted = _latest_compaction(spark, workspace)
     later = _later_partials(spark, workspace, covered)
@@ -198,30 +173,31 @@ def compact_daily_bars(spark: SparkSession, workspace: str) -> int:
     if upto is None:
         return covered
     merged = merge_partial_bars(_union_partials(compacted, later.where(F.col("batch_id") <= upto)))
-    merged.write.mode("overwrite").parquet(f"{workspace}/compacted_bars/upto={upto}")
+    folder = uuid.uuid4().hex
+    merged.write.mode("errorifexists").parquet(f"{workspace}/compacted_bars/{folder}")
+    record = spark.range(1).select(F.lit(upto).cast("long").alias("upto"), F.lit(folder).alias("folder"))
+    record.coalesce(1).write.mode("append").parquet(f"{workspace}/compactions")
     return upto
 
 
 # ---------------------------------------------------------------- landing
 
 
-def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, target: str, checkpoint: str,
+def stream_landing_ingest(spark: SparkSession, feed: str, warehouse: Warehouse, checkpoint: str,
                           as_of: str = "2023-01-31", files_per_batch: int | None = None,
                           available_now: bool = True):
-    """Appends each equity update object's new rows once to ``target``.
+    """Appends each equity update object's new rows once to the equity price table.
 
-    A row is appended when it is dated after its ticker's newest date in
-    ``prices`` and not after ``as_of``, and its key is neither stored nor
-    appended earlier. Across objects the earlier upload wins; within one object
+    A row is appended when it is dated after its ticker's newest date at the
+    time the stream first ran and not after ``as_of``, and the table doesn't
+    hold its key yet. Across objects the earlier upload wins; within one object
     the later line wins.
 
-    The high-water marks are computed once per run (one small row per ticker).
-    The target is partitioned by date, so the check against earlier appends
-    lists and reads only the partitions of the dates in the micro-batch.
+    The first run's high-water marks (one small row per ticker) are kept in the
+    workspace, so that late objects still count after newer ones were appended.
     """
     objects_schema = "object_id long, object_name string, uploaded_at timestamp, size_bytes long, body string"
-    cols = schemas.names(schemas.EQUITY_COLUMNS)
-    marks = high_water_marks(prices).persist()
+    marks = warehouse.kept("equity_bars__stream_marks", lambda: high_water_marks(warehouse.table("equity_bars")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = landing_rows(batch, "equity").where(F.col("batch").isNotNull())
@@ -233,28 +209,17 @@ def stream_landing_ingest(spark: SparkSession, feed: str, prices: DataFrame, tar
             (-F.unix_micros("uploaded_at")).alias("u"), (-F.col("object_id")).alias("o"), F.col("line_no").alias("l")
         )
         winners = keep_latest(rows.drop("last_loaded").withColumn("_p", first_upload), ["ticker", "date"], ["_p"])
-        out = winners.select(*cols).persist()
+        out = winners.select(*schemas.names(schemas.EQUITY_COLUMNS)).persist()
         try:
+            # The dates of a micro-batch are few; the filter on them reaches the scan of the table.
             dates = [r.date for r in out.select("date").distinct().collect()]
-            done = stored_partitions(spark, target, "date", dates)
-            if done is not None:
-                out_new = out.join(done.select("ticker", "date"), ["ticker", "date"], "left_anti")
-            else:
-                out_new = out
-            out_new.write.mode("append").partitionBy("date").parquet(target)
+            stored = warehouse.table("equity_bars").where(F.col("date").isin(dates)).select("ticker", "date")
+            warehouse.append(out.join(stored, ["ticker", "date"], "left_anti").select(*out.columns), "equity_bars")
         finally:
             out.unpersist()
 
     stream = _file_stream(spark, feed, objects_schema, files_per_batch)
-    handle = _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
-    if available_now:
-        marks.unpersist()
-    return handle
-
-
-def read_appended(spark: SparkSession, target: str) -> DataFrame:
-    """Rows appended by :func:`stream_landing_ingest`, in the equity column order."""
-    return spark.read.parquet(target).select(*schemas.names(schemas.EQUITY_COLUMNS))
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- payloads

@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 
+from closingbell.operators.bars import first_prints, partial_bars
+from closingbell.sources.tables import Warehouse
 from closingbell.streaming import ingest
 
 UTC = timezone.utc
@@ -49,7 +51,7 @@ def test_replayed_batch_adds_nothing(spark, workspace):
     rows = [trade(1, "AUSD", D1, 10.0), trade(2, "AUSD", D1, 11.0)]
     batch = spark.createDataFrame(rows, ingest.TRADE_SCHEMA)
     store = f"{workspace}/store"
-    ingest._append_trades(spark, ingest.new_trades(spark, batch, store), store)
+    ingest._append_trades(ingest.new_trades(spark, batch, store), store)
     assert ingest.new_trades(spark, batch, store).collect() == []
 
 
@@ -80,19 +82,32 @@ def line(i, d, adj):
 
 
 def test_landing_ingest_appends_each_key_once(spark, workspace):
-    feed, target, ckpt = f"{workspace}/feed", f"{workspace}/appended", f"{workspace}/ckpt"
+    feed, ckpt = f"{workspace}/feed", f"{workspace}/ckpt"
     prices = spark.createDataFrame(
         [(date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, 1.0, 1.0, 1.0, 1.0, 1, 0.0, 1.0, "AAA")], ingest_schema()
     )
+    prices.write.parquet(f"{workspace}/source/equity_bars.parquet")
+
+    def run():
+        table = Warehouse(spark, f"{workspace}/source", f"{workspace}/tables")
+        ingest.stream_landing_ingest(spark, feed, table, ckpt, as_of="2024-01-31", files_per_batch=1)
+
     t = datetime(2024, 1, 4, 23, 0, tzinfo=UTC)
     first = EQ_HEADER + line(0, "2024-01-02", 5.0) + line(1, "2024-01-03", 6.0) + line(2, "2024-01-03", 7.0)
     drop_file(feed, 1, [(1, "AAA Updated Data as of 2024-01-03", t, len(first), first)], OBJ_COLS)
-    ingest.stream_landing_ingest(spark, feed, prices, target, ckpt, as_of="2024-01-31", files_per_batch=1)
-    second = EQ_HEADER + line(0, "2024-01-03", 8.0) + line(1, "2024-01-04", 9.0)
+    run()
+    second = EQ_HEADER + line(0, "2024-01-03", 8.0) + line(1, "2024-01-05", 9.0)
     drop_file(feed, 2, [(2, "AAA Updated Data as of 2024-01-04", t + timedelta(days=1), len(second), second)], OBJ_COLS)
-    ingest.stream_landing_ingest(spark, feed, prices, target, ckpt, as_of="2024-01-31", files_per_batch=1)
-    rows = sorted((r.date, r.adjClose) for r in ingest.read_appended(spark, target).collect())
-    assert rows == [(date(2024, 1, 3), 7.0), (date(2024, 1, 4), 9.0)]
+    run()
+    # A late object fills the day before the newest one appended.
+    late = EQ_HEADER + line(0, "2024-01-04", 10.0)
+    drop_file(feed, 3, [(3, "AAA Updated Data as of 2024-01-04", t + timedelta(days=2), len(late), late)], OBJ_COLS)
+    run()
+    table = Warehouse(spark, f"{workspace}/source", f"{workspace}/tables")
+    expected = [(date(2024, 1, 3), 7.0), (date(2024, 1, 4), 10.0), (date(2024, 1, 5), 9.0)]
+    assert sorted((r.date, r.adjClose) for r in table.appended("equity_bars").collect()) == expected
+    # Later jobs read the streamed rows as part of the price table.
+    assert sorted((r.date, r.adjClose) for r in table.table("equity_bars").collect()) == [(date(2024, 1, 2), 1.0), *expected]
 
 
 def ingest_schema():
@@ -118,3 +133,19 @@ def test_compaction_keeps_bars_and_later_batches(spark, workspace):
     assert ingest.compact_daily_bars(spark, ws) == 2
     assert {(r.pair, r.date): r.tradesDone for r in ingest.read_daily_bars(spark, ws).collect()} == {
         ("AUSD", date(2023, 1, 3)): 3, ("AUSD", date(2023, 1, 4)): 1}
+
+
+def test_bars_survive_a_stop_after_their_partial(spark, workspace):
+    feed, ws, ckpt = f"{workspace}/feed", f"{workspace}/bars", f"{workspace}/ckpt"
+    rows = [trade(1, "AUSD", D1, 10.0), trade(2, "AUSD", D1 + timedelta(hours=2), 12.0)]
+    # The first attempt stored the batch's bars and one of its trades; it also left the folder of a failed write.
+    batch = spark.createDataFrame(rows, ingest.TRADE_SCHEMA)
+    partial_bars(first_prints(batch)).repartition(1).write.parquet(f"{ws}/partial_bars/batch_id=0")
+    ingest._append_trades(ingest.with_hour(batch.where("trade_id = 1")), f"{ws}/trades")
+    os.makedirs(f"{ws}/partial_bars/batch_id=1/_temporary")
+    drop_file(feed, 1, rows, TRADE_COLS)
+    drop_file(feed, 2, rows + [trade(3, "AUSD", D1 + timedelta(hours=3), 9.0)], TRADE_COLS)
+    ingest.stream_daily_bars(spark, feed, ws, ckpt, files_per_batch=1)
+    [bar] = ingest.read_daily_bars(spark, ws).collect()
+    assert (bar.open, bar.close, bar.volume, bar.tradesDone) == (10.0, 9.0, 3.0, 3)
+    assert ingest.read_trade_store(spark, f"{ws}/trades").count() == 3
