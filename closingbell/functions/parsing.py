@@ -35,6 +35,11 @@ def parse_long(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
 
 
+def parse_whole_long(c: Column | str) -> Column:
+    """A whole number as a long, also when written with a fraction of zero ('12.0' is 12)."""
+    return parse_long(F.regexp_replace(_col(c), r"\.0+$", ""))
+
+
 def parse_truncated_long(c: Column | str) -> Column:
     """A plain number truncated toward zero to a long ('12.9' is 12)."""
     return parse_double(c).try_cast("long")

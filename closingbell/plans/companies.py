@@ -94,38 +94,26 @@ def ticker_universe(pages: DataFrame) -> DataFrame:
 def universe_changes(pages: DataFrame) -> DataFrame:
     """Symbols added and removed between consecutive good snapshots of each url.
 
-    Snapshots are ordered per url by (fetched_at, page_id); each snapshot's
-    members are compared with those of the previous one through two
-    equi-joins on (url, snapshot number, symbol), never pairwise.
+    Snapshots are ordered per url by (fetched_at, page_id). A symbol was added where the
+    snapshot before lacks it, and removed where the next one does; each page is parsed once.
     """
-    good = good_pages(pages).select("page_id", "url", "fetched_at", "html")
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    snaps = good.select("page_id", "url", "fetched_at").withColumn("snap", F.row_number().over(order))
-    members = (
-        extract_html_table(good)
-        .select("page_id", F.get(F.col("cells"), 0).alias("symbol"))
-        .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
-        .distinct()
-        .join(snaps, "page_id")
-        .select("url", "snap", "fetched_at", "symbol")
-    )
-    cur = members.alias("cur")
-    prev = members.withColumn("snap", F.col("snap") + 1).alias("prev")
-    last_snap = snaps.groupBy("url").agg(F.max("snap").alias("last"))
-    added = (
-        cur.where(F.col("snap") > 1)
-        .join(prev.select("url", "snap", "symbol"), ["url", "snap", "symbol"], "left_anti")
-        .select("url", "fetched_at", "symbol", F.lit("added").alias("change"))
+    good = good_pages(pages)
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    snapshots = good.select(
+        "page_id", "url", "fetched_at",
+        F.row_number().over(in_time).alias("snap"), F.lead("fetched_at").over(in_time).alias("next_at"),
     )
-    removed = (
-        prev.join(last_snap, "url")
-        .where(F.col("snap") <= F.col("last"))
-        .select("url", "snap", "symbol")
-        .join(members.select("url", "snap", "symbol"), ["url", "snap", "symbol"], "left_anti")
-        .join(snaps.select("url", "snap", "fetched_at"), ["url", "snap"])
-        .select("url", "fetched_at", "symbol", F.lit("removed").alias("change"))
+    members = extract_html_table(good).select("page_id", F.get("cells", 0).alias("symbol"))
+    members = members.where(F.col("symbol") != "").distinct().join(snapshots, "page_id")
+    by_snapshot = Window.partitionBy("url", "symbol").orderBy("snap")
+    before, after = F.lag("snap").over(by_snapshot), F.lead("snap").over(by_snapshot)
+    added = (F.col("snap") > 1) & ~before.eqNullSafe(F.col("snap") - 1)
+    removed = F.col("next_at").isNotNull() & ~after.eqNullSafe(F.col("snap") + 1)
+    changes = F.array(
+        F.when(added, F.struct("fetched_at", "symbol", F.lit("added").alias("change"))),
+        F.when(removed, F.struct(F.col("next_at").alias("fetched_at"), "symbol", F.lit("removed").alias("change"))),
     )
-    return added.unionByName(removed)
+    return members.select("url", F.array_compact(changes).alias("changes")).select("url", F.inline("changes"))
 
 
 def company_versions(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.market import market_date
-from closingbell.functions.parsing import parse_double, parse_leading_date, parse_long, parse_truncated_long
+from closingbell.functions.parsing import parse_double, parse_leading_date, parse_truncated_long, parse_whole_long
 
 EQUITY_FIELDS = [n for n in schemas.names(schemas.EQUITY_COLUMNS) if n != "ticker"]
 CRYPTO_FIELDS = [n for n in schemas.names(schemas.CRYPTO_COLUMNS) if n != "ticker"]
@@ -64,7 +64,7 @@ def flatten_equity_rows(ok: DataFrame) -> DataFrame:
         "requested_at",
         F.posexplode(F.from_json("body", f"array<{_EQUITY_RECORD}>")).alias("record_no", "rec"),
     )
-    return recs.select("response_id", "record_no", "ticker", "requested_at", *_typed(F.col("rec"), EQUITY_FIELDS, parse_long))
+    return recs.select("response_id", "record_no", "ticker", "requested_at", *_typed(F.col("rec"), EQUITY_FIELDS, parse_whole_long))
 
 
 def flatten_equity_payload(responses: DataFrame) -> DataFrame:

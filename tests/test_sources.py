@@ -77,7 +77,7 @@ def test_company_csv_keeps_quoted_cells(spark):
 
 def test_equity_payload_fields_by_name(spark):
     recs = [{"splitFactor": 1.0, "date": "2024-01-02T00:00:00.000Z", "close": 10.5, "volume": 3000000000,
-             "adjClose": None}, {"date": "2024-01-03T00:00:00.000Z", "close": 11}]
+             "adjClose": None}, {"date": "2024-01-03T00:00:00.000Z", "close": 11, "volume": 123.0, "adjVolume": 12.5}]
     resp = spark.createDataFrame([
         (1, "AAA", "2024-01-02", "2024-01-03", T0, 200, json.dumps(recs)),
         (1, "AAA", "2024-01-02", "2024-01-03", T0, 200, json.dumps(recs)),
@@ -89,6 +89,7 @@ def test_equity_payload_fields_by_name(spark):
     assert len(rows) == 2
     assert (rows[0].close, rows[0].volume, rows[0].adjClose, rows[0].splitFactor) == (10.5, 3000000000, None, 1.0)
     assert rows[1].close == 11.0 and rows[1].date == date(2024, 1, 3)
+    assert rows[1].volume == 123 and rows[1].adjVolume is None
 
 
 def test_crypto_payload_takes_first_element(spark):
