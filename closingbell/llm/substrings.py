@@ -1,14 +1,17 @@
 """Removal of repeated passages: every byte in a window that also occurs in an earlier document.
 
 Windows with equal bytes choose the same anchor, their run of ANCHOR bytes with the
-smallest hash. Only anchors that two documents share can belong to a repeated window, so
-only the passages around those travel, each to the task of its anchor. There suffix
-orders of parts of the passages are merged to find equal windows.
+smallest hash. Only anchors that two documents share can belong to a repeated window. Most
+of those always stand in the same passage, whose first document then holds all its
+windows. Where passages around an anchor vary, they travel to the task of their common
+middle, and suffix orders of parts of them are merged there to find equal windows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,58 +23,67 @@ from closingbell.llm.storage import stored
 from closingbell.llm.words import SpanHasher, Texts, WordRule, chunked, mix
 
 ANCHOR = 24
-#: Slots of the filter for shared anchors; always 32 MB, however large the corpus. Wrongly passed anchors only cost time.
+#: Slots of the filters for anchors; always 32 MB each, however large the corpus. Wrongly passed anchors only cost time.
 FILTER_BITS = 28
+#: Varying passages are split by where the anchor stands in a window, into so many with a longer common middle.
+SPLIT = 2
 #: Bytes of passages whose suffixes are merged at once.
-MERGED_BYTES = 3_000_000
+MERGED_BYTES = 1_000_000
+#: Bytes of text searched for anchors at once.
+SEARCHED_BYTES = 250_000
 
 _LAST_ID = (1 << 63) - 1
 _PLACE_BITS = np.uint64(31)
+_LOW = np.uint64((1 << 32) - 1)
 _BYTES = WordRule(np.ones(256, bool), mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1))
 
 
+def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch.column(x).to_pylist() for x in columns), strict=True)
+
+
 def passages(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, SpanHasher]:
-    """Runs of windows with one anchor: text, first window, end of the last window, hash of the anchor."""
+    """Runs of windows with one anchor: text, first window, end of the last window, place of the anchor."""
     hasher = SpanHasher(texts.data, _BYTES)
     size = len(texts.data)
     none = np.empty(0, np.int64)
-    if size < width:
-        return none, none, none, np.empty(0, np.uint64), hasher
+    counts = np.maximum(np.diff(texts.offsets) - width + 1, 0)
+    if not counts.any():
+        return none, none, none, none, hasher
     places = np.arange(size - ANCHOR + 1)
-    hashes = hasher(places, places + ANCHOR)
-    lowest = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
+    lowest = (hasher(places, places + ANCHOR) >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
     span, covered = width - ANCHOR + 1, 1
     while covered < span:
         step = min(covered, span - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
     anchor = (lowest & np.uint64((1 << 31) - 1)).astype(np.int64)
-    counts = np.maximum(np.diff(texts.offsets) - width + 1, 0)
     text = np.repeat(np.arange(len(texts)), counts)
     window = np.arange(len(text)) + np.repeat(texts.offsets[:-1] - (np.cumsum(counts) - counts), counts)
-    if not len(window):
-        return none, none, none, np.empty(0, np.uint64), hasher
     anchor = anchor[window]
     first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))))
     last = np.concatenate((first[1:], [len(window)])) - 1
-    return text[first], window[first], window[last] + width, hashes[anchor[first]], hasher
+    return text[first], window[first], window[last] + width, anchor[first], hasher
 
 
 def shared_anchors(docs: DataFrame, width: int) -> np.ndarray:
-    """A bitmap with the slots of all anchors that occur in at least two documents.
+    """Two bitmaps: slots of anchors that occur in at least two documents, and in at least two different passages.
 
-    Anchors travel as 40-bit hashes, packed by their first byte.
+    Anchors travel as 40-bit hashes, packed by their first byte, each with 32 bits of its passage's hash.
     """
 
     def pack(batches):
-        for _, texts in chunked(batches):
-            text, _, _, hashes, _ = passages(texts, width)
-            short = hashes >> np.uint64(24)
-            order = np.lexsort((text, short))
-            new = np.concatenate(([True], (np.diff(short[order]) != 0) | (np.diff(text[order]) != 0)))[: len(order)]
-            short = short[order][new]
-            cuts = np.searchsorted(short, np.arange(257, dtype=np.uint64) << np.uint64(32))
-            rows = [(short[a:b] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        for _, texts in chunked(batches, most=SEARCHED_BYTES):
+            text, start, end, place, hasher = passages(texts, width)
+            anchors = hasher(place, place + ANCHOR) >> np.uint64(24)
+            part, found = anchors >> np.uint64(32), (anchors << np.uint64(32)) | (hasher(start, end) & _LOW)
+            order = np.lexsort((text, found, part))
+            part, found, text = part[order], found[order], text[order]
+            new = np.concatenate(([True], (np.diff(found) != 0) | (np.diff(text) != 0)))[: len(order)]
+            part, found = part[new], found[new]
+            cuts = np.searchsorted(part, np.arange(257, dtype=np.uint64))
+            rows = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(rows, pa.binary())], ["part", "anchors"])
 
     def find(batches):
@@ -79,68 +91,113 @@ def shared_anchors(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for part, anchors in zip(batch.column("part").to_pylist(), batch.column("anchors").to_pylist(), strict=True):
                 held.setdefault(part, []).append(anchors)
-        for part, packed in held.items():
-            every = np.sort(np.frombuffer(b"".join(packed), np.uint32))
-            slots = np.zeros(1 << (FILTER_BITS - 8), bool)
-            slots[every[1:][every[1:] == every[:-1]] >> np.uint32(40 - FILTER_BITS)] = True
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(slots).tobytes()], pa.binary())], ["part", "slots"])
-
-    rows = docs.select("text").mapInArrow(pack, "part int, anchors binary").repartition("part").mapInArrow(find, "part int, slots binary")
-    bitmap = np.zeros((256, (1 << FILTER_BITS) // 2048), np.uint8)
+        while held:
+            part, packed = held.popitem()
+            every = np.sort(np.frombuffer(b"".join(packed), np.uint64))
+            anchors = every >> np.uint64(32)
+            again = anchors[1:] == anchors[:-1]
+            bits = []
+            for wanted in (again, again & (every[1:] != every[:-1])):
+                slots = np.zeros(1 << (FILTER_BITS - 8), bool)
+                slots[anchors[1:][wanted] >> np.uint64(40 - FILTER_BITS)] = True
+                bits.append(np.packbits(slots).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([x], pa.binary()) for x in bits)], ["part", "shared", "varied"])
+
+    rows = docs.select("text").mapInArrow(pack, "part int, anchors binary").repartition("part").mapInArrow(find, "part int, shared binary, varied binary")
+    bitmaps = np.zeros((2, 256, (1 << FILTER_BITS) // 2048), np.uint8)
     for row in rows.toLocalIterator():
-        bitmap[row.part] = np.frombuffer(row.slots, np.uint8)
-    return bitmap.ravel()
+        bitmaps[:, row.part] = np.frombuffer(row.shared, np.uint8), np.frombuffer(row.varied, np.uint8)
+    return bitmaps.reshape(2, -1)
 
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """Byte spans (doc_id, text_hash, first, end) of windows that also occur in a document with a smaller id."""
-    spark = docs.sparkSession
-    bitmap = spark.sparkContext.broadcast(shared_anchors(docs, width))
-
-    def shared(texts: Texts):
-        text, start, end, hashes, hasher = passages(texts, width)
-        slot = hashes >> np.uint64(64 - FILTER_BITS)
-        known = (bitmap.value[(slot >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
-        text, start, end = text[known], start[known], end[known]
-        return text, start, end, hashes[known].view(np.int64), hasher(start, end).view(np.int64)
+    bitmaps = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, width))
+
+    def search(texts: Texts):
+        """Passages with shared anchors that never vary, and the split ones that do, with the hashes of their middles."""
+        text, start, end, place, hasher = passages(texts, width)
+        slot = hasher(place, place + ANCHOR) >> np.uint64(64 - FILTER_BITS)
+        shared, varied = ((bits[(slot >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1 for bits in bitmaps.value)
+        fixed = shared & ~varied
+        split = []
+        text_, start_, end_, place = text[varied], start[varied], end[varied], place[varied]
+        cuts = [(width - ANCHOR + 1) * k // SPLIT for k in range(SPLIT + 1)]
+        for k, (near, far) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            # Windows that begin from near to far - 1 bytes before the anchor all hold its next bytes and far - 1 - near fewer.
+            low, high = np.maximum(start_, place - far + 1), np.minimum(end_, place - near + width)
+            some = high - low >= width
+            at = place[some]
+            middle = mix(hasher(at - near, at - far + 1 + width) + np.uint64(k))
+            split.append((text_[some], low[some], high[some], middle))
+        text_, start_, end_, middle = (np.concatenate(x) for x in zip(*split, strict=True))
+        keys = mix(hasher(start_, end_) ^ middle)
+        return (text[fixed], start[fixed], end[fixed], hasher(start[fixed], end[fixed])), (text_, start_, end_, keys), middle
+
+    def earliest(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Rows with the smallest id of each key."""
+        order = np.lexsort((ids, keys))
+        return order[np.concatenate(([True], np.diff(keys[order]) != 0))[: len(order)]]
+
+    def fixed_holders(batches):
+        for batch, texts in chunked(batches, most=SEARCHED_BYTES):
+            (text, _, _, keys), _, _ = search(texts)
+            ids = batch.column("doc_id").to_numpy()[text]
+            one = earliest(keys, ids)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[one].view(np.int64)), pa.array(ids[one])], ["passage", "doc_id"])
 
     def cut(batches):
-        for batch, texts in chunked(batches):
-            text, start, end, anchors, keys = shared(texts)
-            raw = texts.data.tobytes()
+        for batch, texts in chunked(batches, most=SEARCHED_BYTES):
+            _, (text, start, end, keys), middle = search(texts)
             ids = batch.column("doc_id").to_numpy()[text]
-            rows = [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(keys), pa.array(ids), pa.array(rows, pa.binary())], ["anchor", "passage", "doc_id", "bytes"])
+            one = earliest(keys, ids)
+            raw = texts.data.tobytes()
+            rows = [raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)]
+            columns = [pa.array(middle[one].view(np.int64)), pa.array(keys[one].view(np.int64)), pa.array(ids[one]), pa.array(rows, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["middle", "passage", "doc_id", "bytes"])
 
     def occur(batches):
-        for batch, texts in chunked(batches):
-            text, start, end, _, keys = shared(texts)
+        for batch, texts in chunked(batches, most=SEARCHED_BYTES):
+            fixed, varied, _ = search(texts)
+            text, start, end, keys = (np.concatenate(x) for x in zip(fixed, varied, strict=True))
             base = texts.offsets[text]
-            columns = [keys, batch.column("doc_id").to_numpy()[text], batch.column("text_hash").to_numpy()[text], start - base, end - base]
+            columns = [keys.view(np.int64), batch.column("doc_id").to_numpy()[text], batch.column("text_hash").to_numpy()[text], start - base, end - base]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["passage", "doc_id", "text_hash", "first", "end"])
 
     def merge(batches):
-        def settled(anchors, keys, holders, strings):
-            earliest = earliest_holders(strings, np.array(holders), width)
-            gone = [np.flatnonzero(np.diff(np.concatenate(([0], x < own, [0])).astype(np.int8))) for x, own in zip(earliest, holders, strict=True)]
+        def settled(keys, holders, strings):
+            found = earliest_holders(strings, np.array(holders), width)
+            gone = [np.flatnonzero(np.diff(np.concatenate(([0], x < own, [0])).astype(np.int8))) for x, own in zip(found, holders, strict=True)]
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum([len(x) for x in gone]))).astype(np.int32)), pa.array(np.concatenate(gone)))
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(holders), lists], ["passage", "holder", "gone"])
 
-        held: tuple[list, ...] = ([], [], [], [])
-        size = 0
-        for batch in batches:
-            for row in zip(*(batch.column(x).to_pylist() for x in ("anchor", "passage", "doc_id", "bytes")), strict=True):
-                if size > MERGED_BYTES and row[0] != held[0][-1]:
-                    yield settled(*held)
-                    held, size = ([], [], [], []), 0
-                for values, value in zip(held, row, strict=True):
-                    values.append(value)
-                size += len(row[3])
-        if size:
-            yield settled(*held)
-
-    distinct = docs.select("doc_id", "text").mapInArrow(cut, "anchor long, passage long, doc_id long, bytes binary").groupBy("anchor", "passage").agg(F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
-    found = stored(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(merge, "passage long, holder long, gone array<long>"), "passages")
+        def alone(rows):
+            keys, holders = ([row[k] for row in rows] for k in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(holders, pa.int64()), pa.array([[]] * len(rows), pa.list_(pa.int64()))], ["passage", "holder", "gone"])
+
+        waiting, single, size = [], [], 0
+        for _, group in itertools.groupby(_rows(batches, "middle", "passage", "doc_id", "bytes"), key=lambda row: row[0]):
+            rows = [row[1:] for row in group]
+            if len(rows) == 1:
+                single += rows
+            else:
+                waiting += rows
+                size += sum(len(row[2]) for row in rows)
+            if size > MERGED_BYTES:
+                yield settled(*map(list, zip(*waiting, strict=True)))
+                waiting, size = [], 0
+            if len(single) > 10_000:
+                yield alone(single)
+                single = []
+        if waiting:
+            yield settled(*map(list, zip(*waiting, strict=True)))
+        yield alone(single)
+
+    named = docs.select("doc_id", "text")
+    varied = named.mapInArrow(cut, "middle long, passage long, doc_id long, bytes binary").groupBy("middle", "passage").agg(F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
+    varied = varied.repartition("middle").sortWithinPartitions("middle").mapInArrow(merge, "passage long, holder long, gone array<long>")
+    fixed = named.mapInArrow(fixed_holders, "passage long, doc_id long").groupBy("passage").agg(F.min("doc_id").alias("holder"))
+    found = stored(fixed.withColumn("gone", F.array().cast("array<long>")).union(varied), "passages")
     spots = docs.select("doc_id", "text_hash", "text").mapInArrow(occur, "passage long, doc_id long, text_hash long, first long, end long").join(found, "passage")
     whole = spots.where(F.col("doc_id") > F.col("holder")).select("doc_id", "text_hash", "first", "end")
     # The passage's first holder loses only the windows that other passages show to be older.
