@@ -19,18 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.llm.bwt import earliest_holders
-from closingbell.llm.storage import stored
+from closingbell.llm.storage import listed_join, stored
 from closingbell.llm.words import SpanHasher, Texts, WordRule, chunked, mix
 
 ANCHOR = 24
-#: Slots of the filters for anchors; always 32 MB each, however large the corpus. Wrongly passed anchors only cost time.
-FILTER_BITS = 28
+#: Slots of the filters for anchors; always 16 MB each, however large the corpus. Wrongly passed anchors only cost time.
+FILTER_BITS = 27
 #: Varying passages are split by where the anchor stands in a window, into so many with a longer common middle.
 SPLIT = 2
 #: Bytes of passages whose suffixes are merged at once.
 MERGED_BYTES = 1_000_000
 #: Bytes of text searched for anchors at once.
 SEARCHED_BYTES = 250_000
+#: Bytes of passages that a task holds to send equal ones once.
+HELD_BYTES = 16_000_000
 
 _LAST_ID = (1 << 63) - 1
 _PLACE_BITS = np.uint64(31)
@@ -111,7 +113,10 @@ def shared_anchors(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
-    """Byte spans (doc_id, text_hash, first, end) of windows that also occur in a document with a smaller id."""
+    """Byte spans (doc_id, text_hash, span) of windows that also occur in a document with a smaller id.
+
+    A span is its first byte times 2**32 plus its end.
+    """
     bitmaps = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, width))
 
     def search(texts: Texts):
@@ -147,14 +152,27 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys[one].view(np.int64)), pa.array(ids[one])], ["passage", "doc_id"])
 
     def cut(batches):
+        held, size = [], 0
+
+        def once():
+            middle, keys, ids = (np.concatenate([x[k] for x in held]) for k in range(3))
+            rows = [row for x in held for row in x[3]]
+            one = earliest(keys, ids)
+            columns = [pa.array(middle[one].view(np.int64)), pa.array(keys[one].view(np.int64)), pa.array(ids[one]), pa.array([rows[k] for k in one], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["middle", "passage", "doc_id", "bytes"])
+
         for batch, texts in chunked(batches, most=SEARCHED_BYTES):
             _, (text, start, end, keys), middle = search(texts)
             ids = batch.column("doc_id").to_numpy()[text]
             one = earliest(keys, ids)
             raw = texts.data.tobytes()
-            rows = [raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)]
-            columns = [pa.array(middle[one].view(np.int64)), pa.array(keys[one].view(np.int64)), pa.array(ids[one]), pa.array(rows, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["middle", "passage", "doc_id", "bytes"])
+            held.append((middle[one], keys[one], ids[one], [raw[a:b] for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)]))
+            size += int((end[one] - start[one]).sum())
+            if size > HELD_BYTES:
+                yield once()
+                held, size = [], 0
+        if held:
+            yield once()
 
     def occur(batches):
         for batch, texts in chunked(batches, most=SEARCHED_BYTES):
@@ -168,7 +186,8 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         def settled(keys, holders, strings):
             found = earliest_holders(strings, np.array(holders), width)
             gone = [np.flatnonzero(np.diff(np.concatenate(([0], x < own, [0])).astype(np.int8))) for x, own in zip(found, holders, strict=True)]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum([len(x) for x in gone]))).astype(np.int32)), pa.array(np.concatenate(gone)))
+            spans = [(x[::2] << 32) + x[1::2] + width - 1 for x in gone]
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum([len(x) for x in spans]))).astype(np.int32)), pa.array(np.concatenate(spans)))
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(holders), lists], ["passage", "holder", "gone"])
 
         def alone(rows):
@@ -177,7 +196,10 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 
         waiting, single, size = [], [], 0
         for _, group in itertools.groupby(_rows(batches, "middle", "passage", "doc_id", "bytes"), key=lambda row: row[0]):
-            rows = [row[1:] for row in group]
+            found = {}
+            for _, passage, holder, string in group:
+                found[passage] = min(holder, found.get(passage, (holder,))[0]), string
+            rows = [(passage, *x) for passage, x in found.items()]
             if len(rows) == 1:
                 single += rows
             else:
@@ -194,16 +216,14 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         yield alone(single)
 
     named = docs.select("doc_id", "text")
-    varied = named.mapInArrow(cut, "middle long, passage long, doc_id long, bytes binary").groupBy("middle", "passage").agg(F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
-    varied = varied.repartition("middle").sortWithinPartitions("middle").mapInArrow(merge, "passage long, holder long, gone array<long>")
+    varied = named.mapInArrow(cut, "middle long, passage long, doc_id long, bytes binary").repartition("middle").sortWithinPartitions("middle")
+    varied = varied.mapInArrow(merge, "passage long, holder long, gone array<long>")
     fixed = named.mapInArrow(fixed_holders, "passage long, doc_id long").groupBy("passage").agg(F.min("doc_id").alias("holder"))
     found = stored(fixed.withColumn("gone", F.array().cast("array<long>")).union(varied), "passages")
     spots = docs.select("doc_id", "text_hash", "text").mapInArrow(occur, "passage long, doc_id long, text_hash long, first long, end long").join(found, "passage")
-    whole = spots.where(F.col("doc_id") > F.col("holder")).select("doc_id", "text_hash", "first", "end")
     # The passage's first holder loses only the windows that other passages show to be older.
-    runs = F.transform(F.sequence(F.lit(0), F.size("gone") - 2, F.lit(2)), lambda k: F.struct(F.get("gone", k).alias("low"), F.get("gone", k + 1).alias("high")))
-    partly = spots.where((F.col("doc_id") == F.col("holder")) & (F.size("gone") > 0)).select("doc_id", "text_hash", "first", F.explode(runs).alias("run"))
-    return whole.union(partly.select("doc_id", "text_hash", F.col("first") + F.col("run.low"), F.col("first") + F.col("run.high") + width - 1))
+    gone = F.when(F.col("doc_id") > F.col("holder"), F.array(F.col("end") - F.col("first"))).otherwise(F.col("gone"))
+    return spots.select("doc_id", "text_hash", "first", F.explode(gone).alias("within")).select("doc_id", "text_hash", (F.col("first") * ((1 << 32) + 1) + F.col("within")).alias("span"))
 
 
 def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -215,19 +235,24 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     and empty texts lose nothing. Other columns are not read.
     """
     named = docs.select("doc_id", "text").withColumns({"_order": F.coalesce("doc_id", F.lit(_LAST_ID)), "text_hash": F.xxhash64("text")})
-    spans = repeated_spans(named.select(F.col("_order").alias("doc_id"), "text_hash", "text"), width)
-    spans = spans.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
-    joined = named.join(spans.withColumnRenamed("doc_id", "_order"), ["_order", "text_hash"], "left")
+    copied = named.groupBy("text_hash").agg(F.min("_order").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    marked = listed_join(named, stored(copied, "copies"), ["text_hash"], "left").withColumn("copy", F.coalesce(F.col("_order") > F.col("_first"), F.lit(False)))
+    spans = repeated_spans(marked.where("not copy").select(F.col("_order").alias("doc_id"), "text_hash", "text"), width)
+    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
+    joined = marked.join(spans.withColumnRenamed("doc_id", "_order"), ["_order", "text_hash"], "left")
 
     def remove(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, first, end in zip(*(batch.column(x) for x in ("doc_id", "text", "first", "end")), strict=True):
+            for doc_id, text, copy, spans in zip(*(batch.column(x) for x in ("doc_id", "text", "copy", "spans")), strict=True):
                 raw = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.empty(0, np.uint8)
                 marks = np.zeros(len(raw) + 1, np.int64)
-                if first.is_valid:
-                    np.add.at(marks, first.values.to_numpy(), 1)
-                    np.add.at(marks, end.values.to_numpy(), -1)
+                if spans.is_valid:
+                    found = spans.values.to_numpy()
+                    np.add.at(marks, found >> 32, 1)
+                    np.add.at(marks, found & int(_LOW), -1)
+                if copy.as_py() and len(raw) >= width:
+                    marks[0] = 1
                 gone = np.cumsum(marks)[:-1] > 0
                 kept = raw[~gone].tobytes()
                 rows.append((doc_id.as_py(), len(raw), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept, hashlib.sha256(kept).hexdigest()))
@@ -235,4 +260,4 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return joined.select("doc_id", "text", "first", "end").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return joined.select("doc_id", "text", "copy", "spans").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
