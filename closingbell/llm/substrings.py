@@ -22,8 +22,7 @@ from closingbell.llm.bwt import earliest_holders
 from closingbell.llm.storage import listed_join, stored
 from closingbell.llm.words import SpanHasher, Texts, WordRule, chunked, mix
 
-#: Shorter anchors are fewer, but more of them are shared by chance.
-ANCHOR = 28
+ANCHOR = 24
 #: Slots of the filters for anchors; always 16 MB each, however large the corpus. Wrongly passed anchors only cost time.
 FILTER_BITS = 27
 #: Varying passages are split by where the anchor stands in a window, into so many with a longer common middle.
