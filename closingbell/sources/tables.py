@@ -23,7 +23,11 @@ _NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for materialized data."""
+    """The cluster's shared folder for materialized data.
+
+    Without a checkpoint folder this is the warehouse folder, which must not be a local disk
+    where executors run on other machines: each would write to its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -32,6 +36,8 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"Set spark.checkpoint.dir to a folder that all executors share; {root} may be a local disk")
     return root.rstrip("/")
 
 

@@ -2,12 +2,15 @@
 
 import json
 from datetime import date, datetime
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from closingbell.plans.companies import company_table, ticker_universe, universe_changes
 from closingbell.sources import landing, payloads
 from closingbell.sources.pages import extract_html_table
+from closingbell.sources.tables import shared_root
 
 OBJ = "object_id long, object_name string, uploaded_at timestamp, size_bytes long, body string"
 EQ_HEADER = ",date,close,high,low,open,volume,adjClose,adjHigh,adjLow,adjOpen,adjVolume,divCash,splitFactor,ticker\n"
@@ -186,3 +189,18 @@ def test_character_references(spark):
     assert got[:5] == ["a & b 'x' ☺ é z", "<b>bold</b>", "plain text", "R&D Inc.", ""]
     assert got[0] == " ".join(pyhtml.unescape(samples[0]).split())
     assert got[5] == "&unknown; &amp"
+
+
+def session_with(**settings):
+    """Stands in for a session, with only its settings."""
+    named = {f"spark.{k.replace('_', '.')}": v for k, v in settings.items()}
+    return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: named.get(key, default)), sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+
+
+def test_clusters_need_a_shared_folder():
+    local_disk = {"sql_warehouse_dir": "file:/data/warehouse"}
+    assert shared_root(session_with(master="local[4]", **local_disk)) == "file:/data/warehouse"
+    assert shared_root(session_with(master="yarn", checkpoint_dir="file:/mounted/", **local_disk)) == "file:/mounted"
+    assert shared_root(session_with(master="yarn", sql_warehouse_dir="hdfs://store/warehouse")) == "hdfs://store/warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session_with(master="yarn", **local_disk))
