@@ -64,7 +64,8 @@ class Grammar:
 def learn_grammar(docs: DataFrame, most: int = TRAINING_STRINGS) -> Grammar:
     """Learns each kind from the credentials that the fixed patterns label, and ordinary strings from the words around them.
 
-    All documents are searched; of each kind the ``most`` strings with the smallest hashes are used.
+    All documents are searched. The strings of a kind are dealt into ``most`` slots by hash, and the one with
+    the smallest hash of each is used, so that the examples are as varied as all strings, however many there are.
     """
 
     def label(batches):
@@ -78,8 +79,8 @@ def learn_grammar(docs: DataFrame, most: int = TRAINING_STRINGS) -> Grammar:
             columns = list(zip(*sorted(rows), strict=True)) or [(), ()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in columns], ["kind", "value"])
 
-    strings = docs.select("text").mapInArrow(label, "kind string, value string")
-    lowest = strings.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(most)).alias("slot")).agg(F.min("value").alias("value"))
+    strings = docs.select("text").mapInArrow(label, "kind string, value string").withColumn("order", F.xxhash64("value"))
+    lowest = strings.groupBy("kind", F.pmod("order", F.lit(most)).alias("slot")).agg(F.min_by("value", "order").alias("value"))
     found: dict[str, list[str]] = {}
     for row in lowest.toLocalIterator():
         found.setdefault(row.kind, []).append(row.value)

@@ -214,6 +214,16 @@ def test_fixed_secrets_and_a_learned_one(spark):
     assert found[102] == found[103] == []
 
 
+def test_grammar_examples_are_as_varied_as_all_strings(spark, monkeypatch):
+    """The credentials are made up."""
+    rows = [(f"{'0' if k % 10 == 0 else 'x'}-ordinary-{k} token={'A' if k % 10 == 0 else 'z'}{k:020d}",) for k in range(6000)]
+    learned = []
+    monkeypatch.setattr(secrets, "learn", lambda examples: learned.append(list(examples)) or grammar.learn(examples))
+    secrets.learn_grammar(spark.createDataFrame(rows, "text string"), most=100)
+    assert [len(x) for x in learned] == [100, 100]
+    assert all(sum(x[0] in "0A" for x in examples) < 30 for examples in learned)
+
+
 def test_automaton_prefers_its_own_format():
     learned = grammar.learn([f"ab-{k:04d}" for k in range(0, 10000, 37)])
     assert learned.cost_per_character("ab-1234") < 0.5 * learned.cost_per_character("1234-ab")
