@@ -27,45 +27,63 @@ def _codes(text: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Automaton:
-    """``target`` and ``cost`` per state and symbol; the last cost of a state is that of ending there."""
+    """``target`` and ``cost`` per state and symbol; a cost is that of one character of the symbol's class."""
 
     target: np.ndarray
     cost: np.ndarray
 
     def cost_per_character(self, text: str) -> float:
-        """Minus the log-likelihood of a string over its length; characters outside the alphabet aren't allowed."""
+        """Minus the log-likelihood of a string's characters over their number; others than the alphabet's aren't allowed.
+
+        That it ends there doesn't count, as this would weigh more in short strings than in long ones.
+        """
         state, total = 0, 0.0
         for code in _codes(text):
-            total += self.cost[state, code] + _WITHIN[code]
+            total += self.cost[state, code]
             state = self.target[state, code]
-        return (total + self.cost[state, _END]) / (len(text) + 1)
+        return total / max(1, len(text))
 
 
 def learn(examples: Iterable[str], doubt: float = 0.05, smoothing: float = 0.2) -> Automaton:
     """The automaton of the examples (ALERGIA): prefix-tree states merge unless their next symbols differ significantly.
 
-    ``doubt`` is the chance of telling apart two states that are alike. Symbols never seen
-    in a state keep a small likelihood and lead to the start. Without examples every string
-    is equally likely.
+    ``doubt`` is the chance of telling apart two states that are alike, at most a quarter.
+    Symbols never seen in a state keep a small likelihood and lead to the start. Without
+    examples every string is equally likely.
     """
     follow: list[dict[int, int]] = [{}]
     seen: list[dict[int, int]] = [defaultdict(int)]
-    for text in sorted(examples):
-        state = 0
-        for code in _codes(text):
+    #: States that a single example reaches, with its codes and the place in them: long strings need no states of their own.
+    rest: dict[int, tuple[bytes, int]] = {}
+
+    def add(state: int, codes: bytes, at: int) -> None:
+        """Adds the codes from a place on to the subtree at a state."""
+        while True:
+            if state in rest:
+                add(state, *rest.pop(state))
+            code = codes[at] if at < len(codes) else _END
             seen[state][code] += 1
+            if code == _END:
+                return
+            at += 1
             if code not in follow[state]:
                 follow[state][code] = len(follow)
+                rest[len(follow)] = codes, at
                 follow.append({})
                 seen.append(defaultdict(int))
+                return
             state = follow[state][code]
-        seen[state][_END] += 1
+
+    for text in sorted(examples):
+        add(0, bytes(_codes(text)), 0)
     spread = np.sqrt(0.5 * np.log(2 / doubt))
 
     def alike(a: int, b: int) -> bool:
         pairs = [(a, b)]
         while pairs:
             a, b = pairs.pop()
+            if a in rest or b in rest:  # a single example never differs significantly
+                continue
             total_a, total_b = sum(seen[a].values()), sum(seen[b].values())
             if not total_a or not total_b:
                 continue
@@ -81,6 +99,11 @@ def learn(examples: Iterable[str], doubt: float = 0.05, smoothing: float = 0.2)
         pairs = [(a, b)]
         while pairs:
             a, b = pairs.pop()
+            if b in rest:
+                add(a, *rest.pop(b))
+                continue
+            if a in rest:
+                add(a, *rest.pop(a))
             for code, count in seen[b].items():
                 seen[a][code] += count
             for code, child in follow[b].items():
@@ -111,4 +134,4 @@ def learn(examples: Iterable[str], doubt: float = 0.05, smoothing: float = 0.2)
             counts[k, code] += count
         for code, child in follow[state].items():
             target[k, code] = number[child]
-    return Automaton(target, -np.log(counts / counts.sum(axis=1, keepdims=True)))
+    return Automaton(target, _WITHIN - np.log(counts / counts.sum(axis=1, keepdims=True))[:, :_END])

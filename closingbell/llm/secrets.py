@@ -20,9 +20,10 @@ TRAINING_STRINGS = 500
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: What a credential without a telling name could be: long, with digits and letters.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,200}(?![A-Za-z0-9+/_=-])")
-_DIGIT = re.compile("[0-9]")
+_STRING = re.compile(r"[A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*")
+#: Where a string starts that may be long enough for a credential; dots count only inside of one.
+_LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?<![A-Za-z0-9+/_=-]\.)(?=[A-Za-z0-9+/_=.-]{16})" + _STRING.pattern)
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 
 def known_spans(text: str) -> Iterator[tuple[int, int, int, str]]:
@@ -38,9 +39,24 @@ def known_spans(text: str) -> Iterator[tuple[int, int, int, str]]:
         yield match.start(), 2, match.end(), match[0]
 
 
-def candidates(text: str) -> Iterator[re.Match[str]]:
-    if _DIGIT.search(text):
-        yield from _CANDIDATE.finditer(text)
+def _telling(text: str) -> bool:
+    """Whether a string could be a credential without a telling name: long, with digits and letters."""
+    return len(text) >= 16 and bool(_DIGIT.search(text) and _LETTER.search(text))
+
+
+def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, str]]:
+    """Start and characters of all strings that could be credentials.
+
+    Of a string that overlaps taken spans (start, end), what these leave is looked at.
+    """
+    if not _DIGIT.search(text):
+        return
+    at = 0
+    for start, end in [*sorted(taken), (len(text), len(text))]:
+        for match in _LONG_STRING.finditer(text[at:start]) if at < start else ():
+            if _telling(match[0]):
+                yield at + match.start(), match[0]
+        at = max(at, end)
 
 
 @dataclass(frozen=True)
@@ -60,6 +76,16 @@ class Grammar:
         costs = ((automaton.cost_per_character(text), most) for automaton, most in self.kinds.values())
         return any(cost <= most and cost + self.margin <= usual for cost, most in costs)
 
+    def accepted(self, start: int, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of a string that is a credential, or else of those between its dots that are."""
+        if self.accepts(text):
+            yield start, start + len(text)
+        elif "." in text:
+            for part in text.split("."):
+                if _telling(part) and self.accepts(part):
+                    yield start, start + len(part)
+                start += len(part) + 1
+
 
 def learn_grammar(docs: DataFrame, most: int = TRAINING_STRINGS) -> Grammar:
     """Learns each kind from the credentials that the fixed patterns label, and ordinary strings from the words around them.
@@ -73,9 +99,9 @@ def learn_grammar(docs: DataFrame, most: int = TRAINING_STRINGS) -> Grammar:
             rows = set()
             for text in batch.column("text").to_pylist():
                 found = list(known_spans(text or ""))
-                rows.update((KINDS[kind], value[:200]) for _, kind, _, value in found)
+                rows.update((KINDS[kind], value) for _, kind, _, value in found)
                 if found:
-                    rows.update(("ordinary", x) for x in re.findall(r"[A-Za-z0-9+/_=-]{8,200}", text[: found[0][0]]))
+                    rows.update(("ordinary", x) for x in _STRING.findall(text[: found[0][0]]) if len(x) >= 8)
             columns = list(zip(*sorted(rows), strict=True)) or [(), ()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in columns], ["kind", "value"])
 
@@ -105,10 +131,8 @@ def find_secrets(docs: DataFrame, grammar: Grammar) -> DataFrame:
             found = []
             for text in batch.column("text").to_pylist():
                 spans = [(start, kind, end) for start, kind, end, _ in known_spans(text or "")]
-                taken = list(spans)
-                for match in candidates(text or ""):
-                    if all(match.end() <= start or end <= match.start() for start, _, end in taken) and grammar.accepts(match[0]):
-                        spans.append((match.start(), 3, match.end()))
+                taken = [(start, end) for start, _, end in spans]
+                spans += [(start, 3, end) for candidate in candidates(text or "", taken) for start, end in grammar.accepted(*candidate)]
                 found.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(spans)])
             shape = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, shape)], ["doc_id", "spans"])

@@ -214,6 +214,24 @@ def test_fixed_secrets_and_a_learned_one(spark):
     assert found[102] == found[103] == []
 
 
+def test_long_and_dotted_secrets_are_found_whole(spark):
+    """All credentials are made up."""
+    pick = random.Random(8)
+    def key(n):
+        return "".join(pick.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+
+    def spans(example):
+        rows = [(k, f"the building-block-number-{k} has token = '{example()}' then") for k in range(200)]
+        rows += [(900, f"see {key(3000)} there"), (901, f"see {key(40)}.{key(120)}.{key(43)}. Then"), (902, f"see ...{key(40)}"), (903, f"{key(40)}.{'0a' * 16}.{key(50)}")]
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        found = secrets.find_secrets(frame, secrets.learn_grammar(frame)).where("doc_id >= 900").orderBy("doc_id").collect()
+        return [[tuple(x) for x in r.spans] for r in found]
+
+    others = [[("learned", 7, 47)], [("learned", 0, 40), ("hex", 41, 73), ("learned", 74, 124)]]
+    assert spans(lambda: key(40)) == [[("learned", 4, 3004)], [("learned", 4, 44), ("learned", 45, 165), ("learned", 166, 209)], *others]
+    assert spans(lambda: ".".join(key(pick.randint(20, 150)) for _ in range(3)))[1] == [("learned", 4, 209)]
+
+
 def test_grammar_examples_are_as_varied_as_all_strings(spark, monkeypatch):
     """The credentials are made up."""
     rows = [(f"{'0' if k % 10 == 0 else 'x'}-ordinary-{k} token={'A' if k % 10 == 0 else 'z'}{k:020d}",) for k in range(6000)]
