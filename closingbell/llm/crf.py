@@ -42,17 +42,37 @@ def marginals(emissions: np.ndarray, used: np.ndarray, transitions: np.ndarray)
     return chance, pairs
 
 
+def emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Summed weights of each word's features; the last axis of ``features`` holds a word's hash slots, and -1 for none."""
+    present = features >= 0
+    return _summed(weights, features[present], present.sum(axis=-1))
+
+
+def _summed(weights: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The same from the slots of all words in a row and how many each word has."""
+    out = np.zeros((*counts.shape, weights.shape[1]))
+    some = counts > 0
+    if some.any():
+        out[some] = np.add.reduceat(weights[slots], np.cumsum(counts[some]) - counts[some], axis=0)
+    return out
+
+
 def fit(features: np.ndarray, labels: np.ndarray, classes: int, slots: int, steps: int = 40, rate: float = 0.5, decay: float = 1e-4) -> Field:
-    """Fits the field to full chains: features is chains x words x hash slots of a word, labels is chains x words."""
+    """Fits the field to chains: features is chains x words x hash slots of a word, labels is chains x words.
+
+    Words can have fewer slots than there is room for, and chains fewer words; -1 fills the rest.
+    """
     weights, transitions = np.zeros((slots, classes)), np.zeros((classes, classes))
     seen = np.zeros_like(weights), np.zeros_like(transitions)
+    present = features >= 0
+    flat, counts = features[present], present.sum(axis=2)
+    used = counts > 0
     wanted = np.eye(classes)[labels]
     moves = np.zeros_like(transitions)
-    np.add.at(moves, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), 1)
-    flat, per_word = features.reshape(-1), features.shape[2]
+    np.add.at(moves, (labels[:, :-1][used[:, 1:]], labels[:, 1:][used[:, 1:]]), 1)
     for _ in range(steps):
-        chance, pairs = marginals(weights[features].sum(axis=2), np.ones(labels.shape, bool), transitions)
-        error = np.repeat((wanted - chance).reshape(-1, classes), per_word, axis=0)
+        chance, pairs = marginals(_summed(weights, flat, counts), used, transitions)
+        error = np.repeat((wanted - chance).reshape(-1, classes), counts.ravel(), axis=0)
         slopes = np.stack([np.bincount(flat, error[:, k], slots) for k in range(classes)], axis=1), moves - pairs
         for value, slope, total in zip((weights, transitions), slopes, seen, strict=True):
             slope -= decay * len(labels) * value

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.crf import CHAIN_WORDS, Field, fit, marginals
-from closingbell.llm.words import ALPHANUMERIC, SpanHasher, Texts, WordRule, chunked, find_words
+from closingbell.llm.crf import CHAIN_WORDS, Field, emissions, fit, marginals
+from closingbell.llm.words import ALPHANUMERIC, SpanHasher, Texts, WordRule, Words, chunked, find_words
 
 #: Documents of each language that the labels of words are learned from at most, by hash over all.
 TRAINING_DOCUMENTS = 300
@@ -18,17 +18,35 @@ TRAINING_DOCUMENTS = 300
 UNDETERMINED = "und"
 
 _SLOTS = 1 << 16
-_PIECE = 8  # words of one language in a row, in the chains that are learned from
+_PIECE = 8  # words of one language in a row at most, in the chains that are learned from
+_RUNS = 24  # three-byte runs of a word at most; a whole number of characters in scripts of three bytes each
 _LETTERS = WordRule(ALPHANUMERIC.member & ~np.isin(np.arange(256), list(b"0123456789")), ALPHANUMERIC.value)
 
 
+def split_words(texts: Texts) -> Words:
+    """All words; a long one, such as a sentence without spaces, is several that share each three-byte run out once."""
+    words = find_words(texts, _LETTERS)
+    parts = np.maximum(1, -((2 + words.starts - words.ends) // _RUNS))
+    offsets = np.concatenate(([0], np.cumsum(parts)))
+    starts = np.repeat(words.starts, parts) + _RUNS * (np.arange(offsets[-1]) - np.repeat(offsets[:-1], parts))
+    return Words(starts, np.minimum(starts + _RUNS + 2, np.repeat(words.ends, parts)), offsets[words.of_text])
+
+
 def word_features(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash slots of each word's features: the word itself, its affixes, and its first three-byte runs."""
+    """Hash slots of each word's features: the word itself, its affixes, and all its three-byte runs; -1 fills the rest."""
     spans = [(starts, ends)]
     spans += [(starts, np.minimum(starts + k, ends)) for k in (1, 2, 3)] + [(np.maximum(ends - k, starts), ends) for k in (1, 2, 3)]
-    spans += [(np.minimum(starts + k, ends), np.minimum(starts + k + 3, ends)) for k in range(1, 6)]
-    kinds = [0, 1, 2, 3, 4, 5, 6, *[7] * 5]
-    return np.stack([((hasher(*span) + np.uint64(kind * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(48)).astype(np.int64) for span, kind in zip(spans, kinds, strict=True)], axis=1)
+    out = np.full((len(starts), len(spans) + _RUNS), -1, np.int32)
+    for kind, span in enumerate(spans):
+        out[:, kind] = _slots(hasher, *span, kind)
+    for k in range(_RUNS):
+        here = np.flatnonzero(starts + k + 3 <= ends)
+        out[here, len(spans) + k] = _slots(hasher, starts[here] + k, starts[here] + k + 3, len(spans))
+    return out
+
+
+def _slots(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:
+    return (hasher(starts, ends) + np.uint64(kind * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(48)
 
 
 @dataclass(frozen=True)
@@ -38,27 +56,30 @@ class LanguageModel:
 
     def shares(self, texts: Texts) -> np.ndarray:
         """Per text the mean chance of each language over its words; zeros without words."""
-        words = find_words(texts, _LETTERS)
+        words = split_words(texts)
         counts = words.counts
         out = np.zeros((len(texts), len(self.languages)))
         if not len(words.starts) or not self.languages:
             return out
         hasher = SpanHasher(texts.data, _LETTERS)
         _, first, which = np.unique(hasher(words.starts, words.ends), return_index=True, return_inverse=True)
-        emissions = self.field.weights[word_features(hasher, words.starts[first], words.ends[first])].sum(axis=1)
+        scores = emissions(self.field.weights, word_features(hasher, words.starts[first], words.ends[first]))
         chains = -(-counts // CHAIN_WORDS)
         text = np.repeat(np.arange(len(texts)), chains)
         start = words.of_text[text] + CHAIN_WORDS * (np.arange(len(text)) - np.repeat(np.cumsum(chains) - chains, chains))
         for k in range(0, len(text), 4096):
             at = start[k : k + 4096, None] + np.arange(CHAIN_WORDS)
             used = at < words.of_text[text[k : k + 4096] + 1, None]
-            chance, _ = marginals(np.where(used[:, :, None], emissions[which[np.where(used, at, 0)]], 0), used, self.field.transitions)
+            chance, _ = marginals(np.where(used[:, :, None], scores[which[np.where(used, at, 0)]], 0), used, self.field.transitions)
             np.add.at(out, text[k : k + 4096], (chance * used[:, :, None]).sum(axis=1))
         return out / np.maximum(counts, 1)[:, None]
 
 
 def spliced(pieces: dict[int, np.ndarray], chains: int, stay: float = 0.8, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Chains whose pieces come from texts of one or several languages: features and labels."""
+    """Chains whose pieces come from texts of one or several languages: features and labels.
+
+    Short pieces leave room at the end of a chain.
+    """
     random = np.random.default_rng(seed)
     labels = sorted(pieces)
     turns = CHAIN_WORDS // _PIECE
@@ -67,11 +88,13 @@ def spliced(pieces: dict[int, np.ndarray], chains: int, stay: float = 0.8, seed:
         new = random.choice(labels, chains)
         language[:, k] = new if not k else np.where(random.random(chains) < stay, language[:, k - 1], new)
     width = next(iter(pieces.values())).shape[2]
-    features = np.empty((chains, turns, _PIECE, width), np.int64)
+    features = np.empty((chains, turns, _PIECE, width), np.int32)
     for label, own in pieces.items():
         here = language == label
         features[here] = own[random.integers(0, len(own), here.sum())]
-    return features.reshape(chains, CHAIN_WORDS, width), np.repeat(language, _PIECE, axis=1)
+    features, language = features.reshape(chains, CHAIN_WORDS, width), np.repeat(language, _PIECE, axis=1)
+    order = np.argsort(features[:, :, 0] < 0, axis=1, kind="stable")
+    return np.take_along_axis(features, order[:, :, None], axis=1), np.take_along_axis(language, order, axis=1)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -87,19 +110,22 @@ def fit_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS, chains: int =
 
     def cut(batches):
         for batch, texts in chunked(batches):
-            words, hasher = find_words(texts, _LETTERS), SpanHasher(texts.data, _LETTERS)
+            words, hasher = split_words(texts), SpanHasher(texts.data, _LETTERS)
             for k, lang in enumerate(batch.column("lang").to_pylist()):
-                first, count = words.of_text[k], words.counts[k]
+                first, end = words.of_text[k : k + 2]
                 # Evenly spread over the text, so that a long text has no more weight than others.
-                starts = np.unique(np.linspace(0, max(0, count - _PIECE), 12).astype(int)) + first if count >= _PIECE else []
-                rows = [word_features(hasher, words.starts[x : x + _PIECE], words.ends[x : x + _PIECE]).tobytes() for x in starts]
+                starts = np.unique(np.linspace(first, max(first, end - _PIECE), 12).astype(int)) if first < end else []
+                at = np.add.outer(starts, np.arange(_PIECE)).astype(int)
+                found = word_features(hasher, words.starts[np.minimum(at, end - 1)].ravel(), words.ends[np.minimum(at, end - 1)].ravel())
+                found[at.ravel() >= end] = -1
+                rows = [piece.tobytes() for piece in found.reshape(len(starts), _PIECE, found.shape[1])]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array(rows, pa.binary())], ["lang", "piece"])
 
     rows = texts.mapInArrow(cut, "lang string, piece binary").toPandas().sort_values(["lang", "piece"])
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], Field(np.zeros((_SLOTS, 0)), np.zeros((0, 0))))
-    pieces = {k: np.stack([np.frombuffer(x, np.int64).reshape(_PIECE, -1) for x in rows["piece"][rows["lang"] == lang]]) for k, lang in enumerate(languages)}
+    pieces = {k: np.stack([np.frombuffer(x, np.int32).reshape(_PIECE, -1) for x in rows["piece"][rows["lang"] == lang]]) for k, lang in enumerate(languages)}
     features, labels = spliced(pieces, chains)
     return LanguageModel(languages, fit(features, labels, len(languages), _SLOTS))
 

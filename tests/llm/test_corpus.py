@@ -267,6 +267,26 @@ def test_language_of_words_in_context(spark):
     assert all(r.lang_pred == ("und" if r.doc_id > 899 else r.lang) and 0 <= r.score <= 1 for r in found)
 
 
+def test_language_of_long_words_unspaced_runs_and_short_texts(spark):
+    """All texts are made up."""
+    pick = random.Random(7)
+    def some(letters, n):
+        return "".join(pick.choice(letters) for _ in range(n))
+
+    def long_words(letters):
+        return " ".join(f"{some('klmnop', 8)}{some(letters, 9)}{some('klmnop', 3)}" for _ in range(20))
+
+    def unspaced(letters):
+        return "。".join("今天" + some("山水火木", 4) + some(letters, 30) + "天今" for _ in range(3))
+
+    kinds = {"aa": lambda: long_words("abcd"), "bb": lambda: long_words("efgh"), "cc": lambda: unspaced("東西南北"), "dd": lambda: unspaced("春夏秋冬"), "ee": lambda: f"{some('uvw', 5)} {some('uvw', 4)}"}
+    rows = [(k, kinds[lang](), lang) for k, lang in enumerate(sorted(kinds) * 60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.with_language(frame, language.fit_languages(frame)).where(language.held_out(F.col("doc_id"))).collect()
+    assert {r.lang for r in found} == set(kinds)
+    assert [r for r in found if r.lang_pred != r.lang] == []
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels, items = spark.createDataFrame([], "doc_id long, quality int"), spark.createDataFrame([], "item_id long, text string")
     results = [
