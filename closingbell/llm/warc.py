@@ -93,13 +93,15 @@ def write_archives(pages: DataFrame, folder: str, most: int = CHUNK_BYTES) -> No
             for row in range(batch.num_rows):
                 revisit = batch.column("record_type")[row].as_py() == "revisit"
                 view = memoryview(b"" if revisit else payload[row].as_buffer() or b"")
-                start = 0
+                start, digest = 0, hashlib.sha256()
                 for number, end in enumerate(chunk_ends(view, most)):
+                    digest.update(view[start:end])
+                    so_far = None if revisit else digest.hexdigest()
                     head = [batch.column(x).slice(row, 1) for x in ("record_id", *headers)]
-                    yield pa.RecordBatch.from_arrays([*head, pa.array([number]), pa.array([end == len(view)]), pa.array([str(view[start:end], "utf-8")]), pa.array([end - start])], ["record_id", *headers, "chunk", "last", "data", "n_bytes"])
+                    yield pa.RecordBatch.from_arrays([*head, pa.array([number]), pa.array([end == len(view)]), pa.array([str(view[start:end], "utf-8")]), pa.array([end - start]), pa.array([so_far], pa.string())], ["record_id", *headers, "chunk", "last", "data", "n_bytes", "digest_so_far"])
                     start = end
 
-    fields = "record_id string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, chunk long, last boolean, data string, n_bytes long"
+    fields = "record_id string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, chunk long, last boolean, data string, n_bytes long, digest_so_far string"
     rows = planned.select("record_id", *headers, "html").mapInArrow(_joined(cut), fields)
     segmented = (F.col("chunk") > 0) | ~F.col("last")
     first = F.col("chunk") == 0
@@ -109,6 +111,7 @@ def write_archives(pages: DataFrame, folder: str, most: int = CHUNK_BYTES) -> No
         _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.when(first, F.col("payload_digest")))),
+        _header("X-Digest-So-Far", F.concat(F.lit("sha256:"), "digest_so_far")),
         _header("WARC-Segment-Number", F.when(segmented, F.col("chunk") + 1)),
         _header("WARC-Segment-Origin-ID", F.when(~first, F.concat(F.lit("<urn:uuid:"), "record_id", F.lit(">")))),
         _header("WARC-Segment-Total-Length", F.when(~first & F.col("last"), F.col("payload_bytes"))),
@@ -144,6 +147,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
     Length and digest of responses are taken anew from the bytes read. Chunks of one
     payload meet in order in one task, which passes each on to the digest and lets it go.
+    A chunk up to which the digest is not the one stated raises an error.
     """
     chunks = read_chunks(spark, folder)
 
@@ -154,30 +158,35 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(get("WARC-Segment-Origin-ID"), get("WARC-Record-ID")).alias("record_id"), F.coalesce(get("WARC-Segment-Number").cast("long"), F.lit(0)).alias("segment"),
         get("WARC-Type").alias("type"), get("X-Page-ID").cast("long").alias("page_id"), get("X-Payload-Length").cast("long").alias("stated_bytes"),
         F.substring_index(get("WARC-Payload-Digest"), ":", -1).alias("stated_digest"), get("X-Refers-To-Page").cast("long").alias("refers_to"), "block",
+        F.substring_index(get("X-Digest-So-Far"), ":", -1).alias("digest_so_far"),
     )
     whole = chunks.where("segment = 0")
+    digest = F.sha2(F.col("block").cast("binary"), 256)
+    wrong = F.raise_error(F.concat(F.lit("A payload's digest is not the one stated: "), "record_id"))
     whole = whole.select(
         "page_id", F.when(F.col("type") == "revisit", F.col("stated_bytes")).otherwise(F.octet_length("block")).cast("long").alias("payload_bytes"),
-        F.when(F.col("type") == "revisit", F.col("stated_digest")).otherwise(F.sha2(F.col("block").cast("binary"), 256)).alias("payload_digest"), F.col("type").alias("record_type"), "refers_to",
+        F.when(F.col("type") == "revisit", F.col("stated_digest")).when(digest == F.coalesce("digest_so_far", digest), digest).otherwise(wrong).alias("payload_digest"), F.col("type").alias("record_type"), "refers_to",
     )
 
     def join(batches):
         current, digest, total, page = None, hashlib.sha256(), 0, None
         done: list[tuple] = []
         for batch in batches:
-            for record, segment, owner, block in zip(*(batch.column(x) for x in ("record_id", "segment", "page_id", "block")), strict=True):
+            for record, stated, owner, block in zip(*(batch.column(x) for x in ("record_id", "digest_so_far", "page_id", "block")), strict=True):
                 if record.as_py() != current:
                     if current is not None:
                         done.append((page, total, digest.hexdigest()))
                     current, digest, total, page = record.as_py(), hashlib.sha256(), 0, owner.as_py()
                 digest.update(block.as_buffer())
+                if stated.is_valid and stated.as_py() != digest.hexdigest():
+                    raise ValueError(f"A payload's digest is not the one stated: {current}")
                 total += len(block.as_buffer())
         if current is not None:
             done.append((page, total, digest.hexdigest()))
         columns = list(zip(*done, strict=True)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)], ["page_id", "payload_bytes", "payload_digest"])
 
-    parts = chunks.where("segment > 0").select("record_id", "segment", "page_id", "block").repartition("record_id").sortWithinPartitions("record_id", "segment")
+    parts = chunks.where("segment > 0").select("record_id", "segment", "page_id", "block", "digest_so_far").repartition("record_id").sortWithinPartitions("record_id", "segment")
     long = parts.mapInArrow(join, "page_id long, payload_bytes long, payload_digest string")
     return whole.union(long.select("*", F.lit("response"), F.lit(None).cast("long")))
 

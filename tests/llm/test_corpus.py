@@ -154,6 +154,20 @@ def test_archives_give_back_every_payload(spark):
     assert warc.archive_round_trip(frame.limit(0)).count() == 0
 
 
+def test_chunks_carry_the_digest_so_far(spark, tmp_path):
+    """One byte of each archive is changed on purpose."""
+    for name, text in (("short", "abc" * 20 + "!"), ("long", "abc" * 100 + "!")):
+        folder, changed = tmp_path / name, tmp_path / f"{name}-changed"
+        warc.write_archives(spark.createDataFrame([(1, "u", text)], "page_id long, url string, html string"), str(folder), 64)
+        chunks = sorted((int(r.headers.get("WARC-Segment-Number", 1)), r.block, r.headers["X-Digest-So-Far"]) for r in warc.read_chunks(spark, str(folder)).collect())
+        assert [x[2] for x in chunks] == ["sha256:" + hashlib.sha256("".join(x[1] for x in chunks[: k + 1]).encode()).hexdigest() for k in range(len(chunks))]
+        changed.mkdir()
+        for part in folder.glob("part-*"):
+            (changed / part.name).write_bytes(part.read_bytes().replace(b"!", b"?"))
+        with pytest.raises(Exception, match="digest is not the one stated"):
+            warc.read_payloads(spark, str(changed)).collect()
+
+
 def test_mix_meets_the_targets_of_all_sources(docs):
     mixed = mixing.mix_sources(mixing.sized_documents(docs.drop("size"))).cache()
     total = mixed.agg(F.sum("size")).first()[0]
