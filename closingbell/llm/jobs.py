@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, substrings, warc
+from closingbell.llm import byte_pairs, language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, substrings, token_alignment, warc
 from closingbell.llm.storage import stored
 
 
@@ -82,3 +84,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte passages that an earlier one holds."""
     return substrings.without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded with a byte-level vocabulary and decoded again."""
+    spec = byte_pairs.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    decoded = byte_pairs.with_decoded(byte_pairs.with_tokens(table(spark, folder, "documents"), spec), spec)
+    n_tokens = F.floor(F.octet_length("tokens") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.token_alignment(table(spark, folder, "documents"), byte_pairs.read_vocabulary(os.path.join(tokenizers, "byte_bpe_50k.json")), model.read())
