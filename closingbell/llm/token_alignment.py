@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import uuid
@@ -29,6 +30,8 @@ from closingbell.llm.words import chunked
 
 #: Bytes of distinct texts whose token pairs are listed together.
 BLOCK_BYTES = 16_000_000
+#: Links that are held before equal ones are added up.
+LINKS = 4_000_000
 #: A text that more than one in so many documents has is common; there are fewer than this many of them.
 COMMON_SHARE = 1000
 
@@ -91,12 +94,14 @@ def align(pair: TokenizerPair, tokens: list[tuple[list[int], list[int]]]) -> tup
     Returns the four measures by text, the digests of their groups, all links as
     ``a * size of the second vocabulary + b``, and the number of links before each text's end.
     """
-    ids = [np.fromiter((x for text in tokens for x in text[side]), np.int64) for side in (0, 1)]
+    ids = [np.fromiter(itertools.chain.from_iterable(text[side] for text in tokens), np.int64) for side in (0, 1)]
     counts = [np.array([len(text[side]) for text in tokens]) for side in (0, 1)]
     ends = [np.cumsum(lengths[x]) for lengths, x in zip(pair.lengths, ids, strict=True)]
     text_ends = ends[0][np.cumsum(counts[0]) - 1]
 
-    shared = np.intersect1d(*ends, assume_unique=True)
+    cuts = np.sort(np.concatenate(ends), kind="stable")
+    repeated = cuts[1:] == cuts[:-1]
+    shared, cuts = cuts[1:][repeated], cuts[np.concatenate((~repeated, [True]))]
     group = [np.searchsorted(shared, x) for x in ends]
     last = [shared[g] == x for g, x in zip(group, ends, strict=True)]
     until = [np.searchsorted(x, shared, "right") for x in ends]
@@ -108,7 +113,6 @@ def align(pair: TokenizerPair, tokens: list[tuple[list[int], list[int]]]) -> tup
         digests.append(hashlib.sha256(b"".join(map(pair.written.__getitem__, written[at : at + size]))[:-1]).hexdigest())
         at += size
 
-    cuts = np.union1d(*ends)
     links = ids[0][np.searchsorted(ends[0], cuts)] * len(pair.second_bytes) + ids[1][np.searchsorted(ends[1], cuts)]
     link_ends, group_ends = np.searchsorted(cuts, text_ends, "right"), np.searchsorted(shared, text_ends, "right")
     measures = np.stack([*counts, np.diff(group_ends, prepend=0), np.diff(link_ends, prepend=0)])
@@ -138,6 +142,10 @@ def aligned_texts(texts: DataFrame, first_spec: str, second_model: bytes) -> Dat
             found, at = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
             return found, np.bincount(at, np.concatenate([x for _, x in held])).astype(np.int64)
 
+        def listed() -> pa.RecordBatch:
+            found, weights = merged()
+            return rows(block=[block], pairs=[found], weights=[weights])
+
         for batch, data in chunked(batches):
             tokens = list(pair.tokens([x or "" for x in batch.column("text").to_pylist()]))
             known = [k for k, x in enumerate(tokens) if x]
@@ -145,8 +153,9 @@ def aligned_texts(texts: DataFrame, first_spec: str, second_model: bytes) -> Dat
             if known:
                 copies = batch.column("copies").to_numpy()[known]
                 measures[:, known], found, linked, ends = align(pair, [tokens[k] for k in known])
-                held.append((linked, np.repeat(copies, measures[3, known]).astype(np.float64)))
-                held = [merged()]
+                held.append((linked, np.repeat(copies, measures[3, known])))
+                if sum(len(x) for x, _ in held) > LINKS:
+                    held = [merged()]
                 for k, digest, start, end in zip(known, found, [0, *ends], ends):
                     digests[k], links[k] = digest, linked[start:end].astype(pair.link_type).tobytes()
             yield rows(
@@ -155,10 +164,10 @@ def aligned_texts(texts: DataFrame, first_spec: str, second_model: bytes) -> Dat
             )
             size += len(data.data)
             if size >= BLOCK_BYTES and held:
-                yield rows(block=[block], pairs=[held[0][0]], weights=[held[0][1]])
+                yield listed()
                 block, size, held = uuid.uuid4().hex, 0, []
         if held:
-            yield rows(block=[block], pairs=[held[0][0]], weights=[held[0][1]])
+            yield listed()
 
     columns = "block string, text_key binary, copies long, " + ", ".join(f"{x} long" for x in _MEASURES)
     return texts.select("text", "text_key", "copies").mapInArrow(run, f"{columns}, groups_sha256 string, links binary, pairs array<long>, weights array<long>")
