@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,30 @@ def equity_returns(prices: DataFrame, companies: DataFrame, normalize: bool = Tr
     return join_companies(with_ret, companies, normalize).select(*STOCK_DATA_COLUMNS)
 
 
+def prices_until(wh: Warehouse, as_of, days: int = 45) -> DataFrame:
+    """Prices up to ``as_of``, with the newest REPORT_DATES dates of every ticker traded that day.
+
+    Of a table stored by month only the folders of the last ``days`` days are read. Tickers
+    with gaps or few prices there get earlier folders too, twice as many days at a time,
+    until each has its dates or no older ones are stored.
+    """
+    if not wh.by_month("equity_bars"):
+        return wh.table("equity_bars", until=as_of)
+    last = date.fromisoformat(str(as_of))
+    since = (last - timedelta(days=days)).replace(day=1)
+    rows, marks = wh.table("equity_bars", since, last), wh.date_marks("equity_bars")
+    while True:
+        held = rows.groupBy("ticker").agg(F.max("date").alias("newest"), F.count_distinct("date").alias("dates"))
+        few = held.where((F.col("newest") == F.lit(last)) & (F.col("dates") < REPORT_DATES))
+        few = few.join(marks.where(F.col("first_date") < F.lit(since)), "ticker").select("ticker")
+        if few.isEmpty():
+            return rows
+        days *= 2
+        earlier = (since - timedelta(days=days)).replace(day=1)
+        rows = rows.union(wh.table("equity_bars", earlier, since - timedelta(days=1)).join(few, "ticker", "left_semi").select(*rows.columns))
+        since = earlier
+
+
 def report_inputs(wh: Warehouse, as_of=None) -> DataFrame:
     """The stock data rows a report needs.
 
@@ -69,10 +95,9 @@ def report_inputs(wh: Warehouse, as_of=None) -> DataFrame:
     longest return needs a ticker's newest 21 dates, however many days they
     span; each map task drops older ones before the shuffle.
     """
-    prices = wh.table("equity_bars")
+    prices = wh.table("equity_bars") if as_of is None else prices_until(wh, as_of)
     if as_of is not None:
         newest = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-        prices = prices.where(F.col("date") <= F.lit(as_of).cast("date"))
         prices = prices.withColumn("_age", F.dense_rank().over(newest)).where(F.col("_age") <= REPORT_DATES).drop("_age")
     companies = company_table(wh.base("listing_pages"), wh.base("cik_corrections"))
     return equity_returns(prices, companies)

@@ -44,7 +44,9 @@ def landing_rows(objects: DataFrame, kind: str) -> DataFrame:
 
 
 def high_water_marks(prices: DataFrame) -> DataFrame:
-    """Newest non-NULL date per ticker (a partial aggregate over two columns)."""
+    """Newest non-NULL date per ticker, from prices or from a warehouse's marks, which already hold it."""
+    if "last_loaded" in prices.columns:
+        return prices.select("ticker", "last_loaded")
     return prices.groupBy("ticker").agg(F.max("date").alias("last_loaded"))
 
 
@@ -225,53 +227,62 @@ def crypto_history_backfill(spark: SparkSession, source: str, workspace=None,
 def equity_incremental_load(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
     """Appends the equity update rows the price table lacks; a rerun appends nothing."""
     wh = Warehouse(spark, source, workspace)
-    rows = incremental_rows(wh.base("landing_objects"), wh.table("equity_bars"), "equity", as_of)
+    rows = incremental_rows(wh.base("landing_objects"), wh.date_marks("equity_bars"), "equity", as_of)
     return wh.append(rows, "equity_bars")
 
 
 def crypto_incremental_load(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
     """Appends the crypto update rows the crypto table lacks; a rerun appends nothing."""
     wh = Warehouse(spark, source, workspace)
-    rows = incremental_rows(wh.base("landing_objects"), wh.table("crypto_bars"), "crypto", as_of)
+    rows = incremental_rows(wh.base("landing_objects"), wh.date_marks("crypto_bars"), "crypto", as_of)
     return wh.append(rows, "crypto_bars")
 
 
 def catch_up_range_job(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE,
-                       history_start: str = HISTORY_START) -> DataFrame:
+                       history_start: str = HISTORY_START, workspace=None) -> DataFrame:
     """The range of dates still to load for every universe ticker."""
-    wh = Warehouse(spark, source)
-    return catch_up_range(ticker_universe(wh.base("listing_pages")), wh.table("equity_bars"), as_of, history_start)
+    wh = Warehouse(spark, source, workspace)
+    return catch_up_range(ticker_universe(wh.base("listing_pages")), wh.date_marks("equity_bars"), as_of, history_start)
 
 
 def check_load_range(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE,
-                     history_start: str = HISTORY_START) -> DataFrame:
+                     history_start: str = HISTORY_START, workspace=None) -> DataFrame:
     """Tickers whose catch-up range starts after it ends, so the load skips them."""
-    return _check_load_range(catch_up_range_job(spark, source, as_of, history_start))
+    return _check_load_range(catch_up_range_job(spark, source, as_of, history_start, workspace))
 
 
-def stale_tickers_job(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE) -> DataFrame:
+def stale_tickers_job(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
     """Universe tickers whose stored prices stop before the as-of date."""
-    wh = Warehouse(spark, source)
-    return stale_tickers(ticker_universe(wh.base("listing_pages")), wh.table("equity_bars"), as_of)
+    wh = Warehouse(spark, source, workspace)
+    return stale_tickers(ticker_universe(wh.base("listing_pages")), wh.date_marks("equity_bars"), as_of)
 
 
-def latest_loaded_date(spark: SparkSession, source: str) -> DataFrame:
+def latest_loaded_date(spark: SparkSession, source: str, workspace=None) -> DataFrame:
     """The newest stored date of each price table."""
-    wh = Warehouse(spark, source)
+    wh = Warehouse(spark, source, workspace)
 
     def mark(name):
-        return wh.table(name).agg(F.max("date").alias("latest_date")).select(
+        return wh.date_marks(name).agg(F.max("last_loaded").alias("latest_date")).select(
             F.lit(name).alias("table_name"), "latest_date"
         )
 
     return mark("equity_bars").unionByName(mark("crypto_bars"))
 
 
-def latest_date_per_ticker(spark: SparkSession, source: str) -> DataFrame:
+def latest_date_per_ticker(spark: SparkSession, source: str, workspace=None) -> DataFrame:
     """High-water mark and row count of every ticker in the equity table."""
-    return Warehouse(spark, source).table("equity_bars").groupBy("ticker").agg(
-        F.max("date").alias("latest_date"), F.count(F.lit(1)).alias("row_count")
-    )
+    marks = Warehouse(spark, source, workspace).date_marks("equity_bars")
+    return marks.select("ticker", F.col("last_loaded").alias("latest_date"), "row_count")
+
+
+def prices_by_month(spark: SparkSession, source: str, workspace=None) -> DataFrame:
+    """Stores the equity table in a folder for each month, so that reports read only the newest ones.
+
+    Returns the months with their rows. Later rewrites of the table keep the folders.
+    """
+    wh = Warehouse(spark, source, workspace)
+    stored = wh.replace(wh.table("equity_bars"), "equity_bars", by_month=True)
+    return stored.groupBy(F.trunc("date", "month").alias("month")).agg(F.count("*").alias("row_count"))
 
 
 def repair_equity_duplicates(spark: SparkSession, source: str, workspace=None) -> DataFrame:
@@ -322,7 +333,7 @@ def land_equity_payloads(spark: SparkSession, source: str, workspace=None) -> Da
 def landed_prices_load(spark: SparkSession, source: str, as_of: str = DEFAULT_LOAD_DATE, workspace=None) -> DataFrame:
     """Lands the equity responses as CSV, then appends what all landed update files add to the price table."""
     wh = Warehouse(spark, source, workspace)
-    rows = landed_file_rows(land_equity_files(wh), wh.base("landing_objects"), wh.table("equity_bars"), as_of)
+    rows = landed_file_rows(land_equity_files(wh), wh.base("landing_objects"), wh.date_marks("equity_bars"), as_of)
     return wh.append(rows, "equity_bars")
 
 
@@ -349,6 +360,10 @@ TICKER_HIGH_WATER_MARKS_SQL = """
 SELECT ticker, max(date) AS latest_date, count(*) AS row_count FROM equity_bars GROUP BY ticker
 """
 
+ROWS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', date) AS date) AS month, count(*) AS row_count FROM equity_bars GROUP BY ALL
+"""
+
 ONE_ROW_PER_PRICE_KEY_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (

@@ -43,7 +43,7 @@ def refresh_tables(spark: SparkSession, source: str, as_of: str, workspace: str
         for kind, table in (("equity", "equity_bars"), ("crypto", "crypto_bars")):
             # Both sources are compared with the table as it was, so that responses also fill days
             # that landing skipped; one append makes a run add all of them or nothing.
-            before = wh.table(table)
+            before = wh.date_marks(table)
             landed = wh.replace(incremental_rows(objects, before, kind, as_of), f"{table}__landed")
             missing = response_rows(responses, before, kind, as_of).join(landed.select("ticker", "date"), ["ticker", "date"], "left_anti")
             fetched = wh.replace(missing.select(*landed.columns), f"{table}__fetched")
