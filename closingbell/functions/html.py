@@ -1,7 +1,7 @@
 """Cell text out of HTML table markup, with built-in Spark expressions only.
 
-Tables, rows, cells and tags are found with regular expressions. Character
-references that end in a semicolon are decoded in place as HTML5 defines them:
+Rows, cells and tags are found with regular expressions, the first table by
+following which tables open and close inside it. Character references that end in a semicolon are decoded in place as HTML5 defines them:
 all named ones, and numeric ones (``&#233;``, ``&#x263A;``) with its
 replacements for invalid numbers. Unknown names are left as written. White space, including no-break spaces, is
 then collapsed and trimmed.
@@ -15,9 +15,12 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_TABLE = r"(?is)<table\b.*?</table>"
-TABLE_ROW = r"(?is)<tr\b.*?</tr>"
-DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
+#: Comments, scripts and styles: tags in them don't count.
+UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+TABLE_START = r"(?i)<table[\s/>]"
+_ROW_END = r"</?(?:tr|thead|tbody|tfoot|table)\b|\z"
+TABLE_ROW = rf"(?is)<tr\b.*?(?={_ROW_END})"
+DATA_CELL = rf"(?is)<td\b[^>]*>(.*?)(?=</?t[dh]\b|{_ROW_END})"
 
 CHARACTER_REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 NAMED_REFERENCES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
@@ -60,15 +63,41 @@ def strip_markup(c: Column) -> Column:
     return F.regexp_replace(no_sup, r"(?s)<[^>]*>", "")
 
 
+def plain_text(c: Column) -> Column:
+    """Text without markup as a reader sees it: references decoded, white space collapsed and trimmed."""
+    decoded = F.when(c.contains("&"), decode_references(c)).otherwise(c)
+    return F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
+
+
 def cell_text(c: Column) -> Column:
-    """Visible text of a cell: markup stripped, references decoded, white space collapsed and trimmed."""
-    return F.trim(F.regexp_replace(decode_references(strip_markup(c)), r"(?U)\s+", " "))
+    """Visible text of a cell's markup."""
+    return plain_text(strip_markup(c))
+
+
+def has_table(html: Column | str) -> Column:
+    """Whether a page has a table outside comments, scripts and styles."""
+    html = F.col(html) if isinstance(html, str) else html
+    return html.rlike(TABLE_START) & F.regexp_replace(html, UNSEEN, "").rlike(TABLE_START)
 
 
 def first_table(html: Column | str) -> Column:
-    """Markup of the first <table> of a page; '' when there is none."""
+    """Markup of the first <table> of a page, without tables inside it; '' when there is none.
+
+    The page is cut before each start and end of a table. One pass over the parts counts
+    how many tables are open and keeps what lies directly in the first.
+    """
     html = F.col(html) if isinstance(html, str) else html
-    return F.regexp_extract(html, FIRST_TABLE, 0)
+    parts = F.split(F.regexp_replace(html, UNSEEN, ""), r"(?i)(?=</?table[\s/>])")
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+
+    def step(state, part):
+        change = F.when(part.rlike(r"(?i)\A<table[\s/>]"), 1).when(part.rlike(r"(?i)\A</table[\s/>]"), -1).otherwise(0)
+        ended = (state["depth"] < 0) | ((state["depth"] == 1) & (change == -1))
+        depth = F.when(ended, -1).otherwise(F.greatest(state["depth"] + change, F.lit(0)))
+        inner = F.regexp_replace(part, r"(?i)\A</?table[^>]*>", "")
+        return F.struct(depth.alias("depth"), F.when(depth == 1, F.array_append(state["kept"], inner)).otherwise(state["kept"]).alias("kept"))
+
+    return F.aggregate(parts, start, step, lambda state: F.array_join(state["kept"], ""))
 
 
 def data_rows(table: Column) -> Column:

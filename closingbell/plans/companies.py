@@ -10,7 +10,7 @@ from closingbell.functions.market import normalize_symbol
 from closingbell.functions.parsing import empty_to_null, parse_digits_long, parse_leading_date
 from closingbell.operators.dedup import keep_latest
 from closingbell.sources import landing
-from closingbell.sources.pages import extract_html_table, good_pages, newest_good_pages
+from closingbell.sources.pages import extract_html_table, good_pages, newest_good_pages, page_tables
 from closingbell.sources.sinks import read_company_csv, write_company_csv
 from closingbell.sources.tables import Warehouse
 
@@ -146,6 +146,33 @@ def company_versions(pages: DataFrame) -> DataFrame:
     return runs.select("url", "Symbol", "data.*", "valid_from", "valid_to")
 
 
+def membership_history(pages: DataFrame) -> DataFrame:
+    """Each unbroken stay of a symbol in the index, traced back from the newest good page per url.
+
+    The first table lists today's members, the second the changes: date, symbol added,
+    symbol removed. After its last change a symbol is in if it is a member today; before a
+    change it was in if the change removed it. member_from and member_to are the dates of
+    the changes that began and ended the stay, NULL if none is listed.
+    """
+    newest = newest_good_pages(pages)
+    urls = newest.select("page_id", "url")
+    today = extract_html_table(newest, ["url"]).select("url", F.get("cells", 0).alias("symbol")).where("symbol != ''").distinct()
+    listed = page_tables(newest).where("table_no = 2").select("page_id", parse_leading_date(F.get("cells", 0)).alias("date"), "cells").join(urls, "page_id")
+    sides = F.array(*(F.struct(F.get("cells", k).alias("symbol"), F.lit(k == 2).alias("was_in")) for k in (1, 2)))
+    changes = listed.where("date is not null").select("url", "date", F.inline(sides)).where("symbol != ''")
+    # A symbol that one day both added and removed was in before that day.
+    changes = changes.groupBy("url", "symbol", "date").agg(F.max("was_in").alias("was_in"))
+    ends = today.withColumns({"date": F.lit(None).cast("date"), "was_in": F.lit(True)})
+    gone = changes.select("url", "symbol").distinct().join(today, ["url", "symbol"], "left_anti")
+    ends = ends.unionByName(gone.withColumns({"date": F.lit(None).cast("date"), "was_in": F.lit(False)}))
+    in_time = Window.partitionBy("url", "symbol").orderBy(F.col("date").asc_nulls_last())
+    periods = changes.unionByName(ends).withColumn("since", F.lag("date").over(in_time)).where("was_in")
+    starts = F.when(F.lag("date").over(in_time).eqNullSafe(F.col("since")) & F.col("since").isNotNull(), 0).otherwise(1)
+    stays = periods.withColumn("starts", starts).withColumn("stay", F.sum("starts").over(in_time))
+    first, last = F.min_by("since", F.coalesce("since", F.lit("0001-01-01").cast("date"))), F.max_by("date", F.coalesce("date", F.lit("9999-12-31").cast("date")))
+    return stays.groupBy("url", "symbol", "stay").agg(first.alias("member_from"), last.alias("member_to")).drop("stay")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -190,6 +217,16 @@ def extract_html_table_job(spark: SparkSession, source: str) -> DataFrame:
     return extract_html_table(Warehouse(spark, source).base("listing_pages"))
 
 
+def index_membership_history(spark: SparkSession, source: str) -> DataFrame:
+    """When each company was in the index, from the newest page's members and changes."""
+    return membership_history(Warehouse(spark, source).base("listing_pages"))
+
+
+def page_tables_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every table of every stored page as a reader sees it."""
+    return page_tables(Warehouse(spark, source).base("listing_pages"))
+
+
 def company_csv_load(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
     """Loads the 'Company Info' landing objects into the typed company table, replacing it."""
     wh = Warehouse(spark, source, workspace)
