@@ -171,8 +171,11 @@ def _differ_little(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return stored(joined.where(close(F.col("left_size") + F.col("right_size"), "left", "right")).select("a", "b"), "candidates")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the stored candidate pairs whose sets share first tokens in every other order and overlap enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, repeated: bool) -> DataFrame:
+    """Those of the stored candidate pairs whose sets share first tokens in every other order and overlap enough.
+
+    Each set is built from one document; only where rows are ``repeated`` can it come twice.
+    """
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     sources = stored(sets.join(wanted, "set_key").select("doc_id", "text_hash"), "sources")
 
@@ -184,7 +187,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
 
     handles = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     texts = listed_join(handles, sources, ["doc_id", "text_hash"])
-    shingles = stored(texts.select("text").mapInArrow(gather, "set_key long, shingles binary").dropDuplicates(["set_key"]), "shingles")
+    gathered = texts.select("text").mapInArrow(gather, "set_key long, shingles binary")
+    shingles = stored(gathered.dropDuplicates(["set_key"]) if repeated else gathered, "shingles")
 
     @F.pandas_udf("boolean")
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -240,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = hubs.join(sketches.alias("l"), F.col("a") == F.col("l.set_key")).join(sketches.alias("r"), F.col("b") == F.col("r.set_key"))
     tested = _differ_little(near.where(_may_link("l", "r", percent)).select("a", "b"), sets, percent)
-    links = _linked(tested, docs, sets, size, percent)
+    repeated = not profiles.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
+    links = _linked(tested, docs, sets, size, percent, repeated)
     roots = stored(connected_components(links), "components")
 
     def rooted(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -261,7 +266,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     rest = across.select(F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")).distinct()
     rest = _differ_little(rest.join(tested, ["a", "b"], "left_anti"), sets, percent)
     if not rest.isEmpty():
-        links = links.union(_linked(rest, docs, sets, size, percent))
+        links = links.union(_linked(rest, docs, sets, size, percent, repeated))
         roots = stored(connected_components(links), "components")
     named = rooted(sets.select("set_key", "smallest"), "set_key", "root")
     linked = named.join(roots.select("root").distinct(), "root", "left_semi")

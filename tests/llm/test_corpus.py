@@ -61,8 +61,8 @@ def as_text(rows):
     return sorted(tuple(map(str, r)) for r in rows)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicates_are_the_components_of_all_pairs(docs, plain, size, percent):
+def groups_of_all_pairs(plain, size, percent):
+    """Compares every set with every other."""
     sets = []
     for _, text in plain:
         own = words(lower(text))
@@ -73,8 +73,31 @@ def test_near_duplicates_are_the_components_of_all_pairs(docs, plain, size, perc
             if x and 100 * len(x & y) >= percent * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     ids = [min((plain[k][0] for k, g in enumerate(group) if g == own and plain[k][0] is not None), default=None) for own in group]
-    expected = [(i, len(s), None if i is None else low) for (i, _), s, low in zip(plain, sets, ids, strict=True)]
+    return [(i, len(s), None if i is None else low) for (i, _), s, low in zip(plain, sets, ids, strict=True)]
+
+
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_near_duplicates_are_the_components_of_all_pairs(docs, plain, size, percent):
     found = ngram_join.near_duplicate_groups(docs, size, percent)
+    assert as_text(found.select("doc_id", "n_shingles", "component_id").collect()) == as_text(groups_of_all_pairs(plain, size, percent))
+
+
+def test_large_groups_of_near_copies_lose_no_link(spark):
+    """Made-up copies around the threshold, more of them than make a token crowded, and no row twice."""
+    pick = random.Random(21)
+    vocabulary = [f"w{k}" for k in range(900)]
+    texts = []
+    for changes, copies in ((1, 60), (4, 70), (7, 50)):
+        base = [pick.choice(vocabulary) for _ in range(150)]
+        for _ in range(copies):
+            copy = list(base)
+            for at in pick.sample(range(150), pick.randint(0, changes)):
+                copy[at] = pick.choice(vocabulary)
+            texts.append(" ".join(copy))
+    plain = list(enumerate(dict.fromkeys(texts)))
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(plain, "doc_id long, text string"), 4, 85)
+    expected = groups_of_all_pairs(plain, 4, 85)
+    assert len({x[2] for x in expected}) < len(plain) / 2
     assert as_text(found.select("doc_id", "n_shingles", "component_id").collect()) == as_text(expected)
 
 
