@@ -36,8 +36,11 @@ def parse_long(c: Column | str) -> Column:
 
 
 def parse_whole_long(c: Column | str) -> Column:
-    """A whole number as a long, also when written with a fraction of zero ('12.0' is 12)."""
-    return parse_long(F.regexp_replace(_col(c), r"\.0+$", ""))
+    """A whole number as a long, however it is written ('12.0' and '1.2E1' are 12); NULL with a fraction."""
+    c = _col(c)
+    exact = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,18)"))
+    whole = (exact == F.floor(exact)) & (exact.cast("double") == c.try_cast("double"))
+    return F.coalesce(parse_long(c), F.when(whole, exact.try_cast("long")))
 
 
 def parse_truncated_long(c: Column | str) -> Column:

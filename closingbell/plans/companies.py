@@ -116,12 +116,11 @@ def universe_changes(pages: DataFrame) -> DataFrame:
     return members.select("url", F.array_compact(changes).alias("changes")).select("url", F.inline("changes"))
 
 
-def company_versions(pages: DataFrame) -> DataFrame:
-    """Each company's data over time: one row per unbroken run of snapshots that agree on it.
+def snapshot_companies(pages: DataFrame) -> DataFrame:
+    """The companies of every snapshot: url, its number ``snap``, fetched_at, next_at and the company columns.
 
     The snapshots of a url are its good pages by fetched_at (of equal times the largest
-    page_id). A run is valid from its first snapshot until the one after its last. Windows
-    hold one row per snapshot of a url, or per snapshot of one of its symbols.
+    page_id); ``next_at`` is the time of the one after, NULL for the newest.
     """
     good = good_pages(pages)
     in_time = Window.partitionBy("url").orderBy("fetched_at")
@@ -131,13 +130,20 @@ def company_versions(pages: DataFrame) -> DataFrame:
     )
     members = company_rows(good, keep=["url", "fetched_at"]).where(F.col("Symbol").isNotNull())
     members = members.join(snapshots, ["url", "fetched_at", "page_id"])
-    members = keep_latest(members, ["url", "snap", "Symbol"], ["row_no"])
+    return keep_latest(members, ["url", "snap", "Symbol"], ["row_no"])
+
+
+def company_versions(pages: DataFrame) -> DataFrame:
+    """Each company's data over time: one row per unbroken run of snapshots that agree on it.
 
+    A run is valid from its first snapshot until the one after its last. Windows
+    hold one row per snapshot of a url, or per snapshot of one of its symbols.
+    """
     columns = schemas.names(schemas.COMPANY_COLUMNS)
     data = F.struct(*columns[1:])
     by_snapshot = Window.partitionBy("url", "Symbol").orderBy("snap")
     continues = (F.lag("snap").over(by_snapshot) == F.col("snap") - 1) & F.lag("data").over(by_snapshot).eqNullSafe(F.col("data"))
-    starts = members.withColumn("data", data).withColumn("starts", F.when(continues, 0).otherwise(1))
+    starts = snapshot_companies(pages).withColumn("data", data).withColumn("starts", F.when(continues, 0).otherwise(1))
     runs = starts.withColumn("run", F.sum("starts").over(by_snapshot)).groupBy("url", "Symbol", "run").agg(
         F.min_by("data", "snap").alias("data"),
         F.min("fetched_at").alias("valid_from"),
@@ -146,6 +152,26 @@ def company_versions(pages: DataFrame) -> DataFrame:
     return runs.select("url", "Symbol", "data.*", "valid_from", "valid_to")
 
 
+def symbol_changes(pages: DataFrame) -> DataFrame:
+    """Companies that changed their symbol between consecutive snapshots of a url: old, new, changed_at.
+
+    The old symbol left and the new one joined with the same CIK, and no other symbol of
+    that CIK did either. ``changed_at`` is the time of the later snapshot.
+    """
+    members = snapshot_companies(pages)
+    around = Window.partitionBy("url", "Symbol").orderBy("snap")
+    moves = F.array_compact(F.array(
+        F.when((F.col("snap") > 1) & ~F.lag("snap").over(around).eqNullSafe(F.col("snap") - 1), F.struct(F.col("fetched_at").alias("changed_at"), F.lit(True).alias("joined"))),
+        F.when(F.col("next_at").isNotNull() & ~F.lead("snap").over(around).eqNullSafe(F.col("snap") + 1), F.struct(F.col("next_at").alias("changed_at"), F.lit(False).alias("joined"))),
+    ))
+    found = members.select("url", "Symbol", "CIK", moves.alias("moves")).select("url", "Symbol", "CIK", F.inline("moves"))
+    pairs = found.where("CIK is not null").groupBy("url", "changed_at", "CIK").agg(
+        F.count_if("joined").alias("new_ones"), F.count_if(~F.col("joined")).alias("old_ones"),
+        F.max(F.when(~F.col("joined"), F.col("Symbol"))).alias("old"), F.max(F.when(F.col("joined"), F.col("Symbol"))).alias("new"),
+    )
+    return pairs.where("new_ones = 1 and old_ones = 1").select("old", "new", "changed_at").distinct()
+
+
 def membership_history(pages: DataFrame) -> DataFrame:
     """Each unbroken stay of a symbol in the index, traced back from the newest good page per url.
 

@@ -41,7 +41,7 @@ def readjusted_prices(prices: DataFrame) -> DataFrame:
         "_volumes": F.coalesce(F.product("_split").over(later_days), F.lit(1.0)),
     })
     adjusted = {f"adj{c.capitalize()}": F.col(c) * F.col("_prices") for c in ("close", "high", "low", "open")}
-    adjusted["adjVolume"] = F.round(F.col("volume") * F.col("_volumes")).cast("long")
+    adjusted["adjVolume"] = F.round(F.col("volume") * F.col("_volumes")).try_cast("long")
     return days.withColumns(adjusted).select(*prices.columns)
 
 

@@ -94,10 +94,21 @@ def price_objects(objects: DataFrame, kind: str) -> DataFrame:
     return classify_objects(objects).where(F.col("kind") == kind)
 
 
-def body_lines(objects: DataFrame) -> DataFrame:
+#: Stands before line breaks outside quotes while a body is cut; no CSV writer puts it there.
+_CUT = "\x1e\n"
+
+
+def quoted_lines(body: str) -> Column:
+    """The records of a CSV text: line breaks inside quotes belong to their cell."""
+    # Every other part between quotes is inside them; a doubled quote leaves an empty part, which keeps the count.
+    parts = F.transform(F.split(F.col(body), '"', -1), lambda x, k: F.when(k % 2 == 0, F.replace(x, F.lit("\n"), F.lit(_CUT))).otherwise(x))
+    return F.split(F.array_join(parts, '"'), _CUT, -1)
+
+
+def body_lines(objects: DataFrame, lines: Column | None = None) -> DataFrame:
     """One row per data line after the header: ``line_no`` counts from 1 and
     ``line`` is its raw text. The empty remainder after a final newline is not a line."""
-    lines = F.split(F.col("body"), "\n")
+    lines = F.split(F.col("body"), "\n") if lines is None else lines
     exploded = objects.select(
         *[c for c in objects.columns if c != "body"],
         F.size(lines).alias("_n"),
@@ -191,7 +202,7 @@ def parse_company_objects(objects: DataFrame) -> DataFrame:
     """Typed company rows from every object named 'Company Info' (row index dropped)."""
     picked = objects.where(F.col("object_name") == COMPANY_OBJECT_NAME)
     rec = F.from_csv(F.col("line"), _COMPANY_CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    parsed = body_lines(picked).select("object_id", "line_no", rec.alias("r"))
+    parsed = body_lines(picked, quoted_lines("body")).select("object_id", "line_no", rec.alias("r"))
     return parsed.select("object_id", "line_no", *company_cells(lambda name: F.col("r")[name]))
 
 

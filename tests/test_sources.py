@@ -204,3 +204,18 @@ def test_clusters_need_a_shared_folder():
     assert shared_root(session_with(master="yarn", sql_warehouse_dir="hdfs://store/warehouse")) == "hdfs://store/warehouse"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(session_with(master="yarn", **local_disk))
+
+
+def test_line_breaks_in_quoted_company_cells(spark):
+    header = ",Symbol,Security,SEC filings,GICS Sector,GICS Sub-Industry,Headquarters Location,Date first added,CIK,Founded\n"
+    body = header + '0,AAA,"First ""and""\nonly, Co",reports,Tech,Chips,"Here\n",2001-02-03,0000012,1999\n1,BBB,Second,reports,Tech,Chips,There,,7,\n'
+    rows = landing.parse_company_objects(objects(spark, ("Company Info", body))).orderBy("line_no").collect()
+    assert [(r.Symbol, r.Security, r.CIK) for r in rows] == [("AAA", 'First "and"\nonly, Co', 12), ("BBB", "Second", 7)]
+
+
+def test_whole_volumes_however_written(spark):
+    from closingbell.functions.parsing import parse_whole_long
+
+    texts = ["12", "12.0", "1.25E7", "1e2", "125e-1", "1250e-1", "9223372036854775807", "9.3e18", "1e-30", "-3.0", "abc", "NaN", "", None]
+    got = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "k int, x string").select("k", parse_whole_long("x").alias("v")).orderBy("k").collect()
+    assert [r.v for r in got] == [12, 12, 12_500_000, 100, None, 125, 9223372036854775807, None, None, -3, None, None, None, None]
