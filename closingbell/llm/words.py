@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -71,6 +72,14 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(every[ends[0] : ends[-1]], ends - ends[0])
 
 
+def return_memory() -> None:
+    """Hands freed memory back to the system; Python workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def chunked(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Slices of the batches with at most that many bytes of text, or one row."""
     for batch in batches:
@@ -81,6 +90,8 @@ def chunked(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             offsets = texts.offsets[at : end + 1]
             yield batch.slice(at, end - at), Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0])
             at = end
+    batch = texts = offsets = None
+    return_memory()
 
 
 @dataclass(frozen=True)
