@@ -108,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, most: int = CHUNK_BYTES) -> No
     record = F.concat(
         F.lit(_VERSION + "WARC-Type: "), F.when(first, F.col("record_type")).otherwise("continuation"),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.when(first, F.col("record_id")).otherwise(F.uuid()), F.lit(">"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.when(first, F.col("payload_digest")))),
         _header("X-Digest-So-Far", F.concat(F.lit("sha256:"), "digest_so_far")),
