@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.storage import stored
+from closingbell.llm.storage import listed_join, stored
 
 #: Bins of one histogram, and the part of a leaf by which a cut may miss its median.
 BINS, TOLERANCE = 1024, 0.001
@@ -31,9 +31,21 @@ class Cut:
     right: Cut | int
 
 
-def text_rank(value: Column) -> Column:
-    """A number that sorts like the first seven bytes of a string; null sorts first."""
-    return F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
+def with_text_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds the place of a string among all different ones of its column, from 0; null has -1.
+
+    The strings are sorted over many tasks, and each task's places start after those before it.
+    """
+    texts = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
+    # The id holds the number of the sorted part above 33 bits, and the place in it below.
+    texts = stored(texts.withColumn("_id", F.monotonically_increasing_id()), "ranks")
+    part = F.shiftright("_id", 33).alias("_part")
+    sizes = texts.groupBy(part).agg(F.count("*").alias("_texts"))
+    before = F.sum("_texts").over(Window.orderBy("_part")) - F.col("_texts")
+    texts = texts.select(column, part, "_id").join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    ranked = listed_join(df, stored(texts.select(column, place.alias(name)), "ranks"), [column], "left")
+    return ranked.select(*df.columns, F.coalesce(name, F.lit(-1)).alias(name))
 
 
 def _keys(dimensions: int) -> list[Column]:
@@ -137,12 +149,13 @@ def described(docs: DataFrame) -> DataFrame:
 
 def metadata_dimensions() -> list[Column]:
     """What documents of a shard have in common: source, language, length and age (doc_id)."""
-    return [text_rank(F.col("source")), text_rank(F.col("lang")), F.log2("size"), F.col("doc_id")]
+    return [F.col("_source_rank"), F.col("_lang_rank"), F.log2("size"), F.col("doc_id")]
 
 
 def _tree_of(points: DataFrame, shards: int) -> tuple[DataFrame, Column]:
     """The described documents with their scaled metadata, and the expression of their shard."""
     dimensions = metadata_dimensions()
+    points = with_text_rank(with_text_rank(points, "source", "_source_rank"), "lang", "_lang_rank")
     points = scaled(points, dimensions, F.col("row_hash"))
     narrow = stored(points.select("size", "_tie", *(f"_d{k}" for k in range(len(dimensions)))), "points")
     return points, place(grow_tree(narrow, len(dimensions), shards), len(dimensions))
@@ -163,6 +176,6 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
 
 
 def sharded_texts(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """All columns of the documents, whatever their names, with shard and slot added."""
-    packed = docs.select("doc_id", "text", "source", "lang", F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    """All columns of the documents, whatever their names, with shard and slot added; columns of these two names are replaced."""
+    packed = docs.select("doc_id", "text", "source", "lang", F.struct(*(docs[c] for c in docs.columns if c not in ("shard", "slot"))).alias("document"))
     return shard_documents(described(packed), shards).select("document.*", "shard", "slot")
