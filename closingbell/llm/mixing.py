@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words of a block; a source's words are within two blocks of its target, one for rounding and one for what passes its limit.
+from closingbell.llm.storage import listed_join, stored
+
+#: Words of a block; a source's words miss its target by one block for rounding, and one for each shard that passes its limit.
 BLOCK_WORDS = 32
-#: Words of a shard at most, on average; one task orders the documents of one shard.
-SHARD_WORDS = 5_000_000
+#: A source of n times so many words is dealt over the square root of n shards. One task orders the
+#: documents of a shard, and one apportions blocks to the shards of a source; both so stay small.
+SHARD_WORDS = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -77,9 +80,9 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
     sources = source_targets(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights, share, most)
     sources = sources.withColumn("_seats", F.floor(F.sum("target").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS)).withColumn("_all", F.lit(0))
     sources = apportion(sources, "_all", "source_key", "target", "_seats").withColumnRenamed("quota", "_blocks")
-    sources = sources.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS))).drop("_all", "_seats")
+    sources = sources.withColumn("_shards", F.greatest(F.lit(1), F.floor(F.sqrt(F.col("source_size") / SHARD_WORDS)))).drop("_all", "_seats")
 
-    dealt = sized.join(sources, "source_key").withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "order_hash"), "_shards"))
+    dealt = listed_join(sized, stored(sources, "sources"), ["source_key"], "inner").withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "order_hash"), "_shards"))
     cells = dealt.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"), F.first("_blocks").alias("_blocks"))
     cells = apportion(cells, "source_key", "shard", "shard_size", "_blocks")
     words = F.least(F.col("quota") * BLOCK_WORDS, F.floor(most * F.col("shard_size")))
