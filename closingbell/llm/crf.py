@@ -8,6 +8,8 @@ import numpy as np
 
 #: Words of a chain; a text is a sequence of chains.
 CHAIN_WORDS = 32
+#: Numbers that fitting holds at once for the features of a block of chains, one for each feature and label.
+BLOCK_NUMBERS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -61,19 +63,28 @@ def fit(features: np.ndarray, labels: np.ndarray, classes: int, slots: int, step
     """Fits the field to chains: features is chains x words x hash slots of a word, labels is chains x words.
 
     Words can have fewer slots than there is room for, and chains fewer words; -1 fills the rest.
+    Slopes are summed over blocks of chains, so memory beyond the weights does not grow with the labels.
     """
     weights, transitions = np.zeros((slots, classes)), np.zeros((classes, classes))
     seen = np.zeros_like(weights), np.zeros_like(transitions)
     present = features >= 0
     flat, counts = features[present], present.sum(axis=2)
     used = counts > 0
-    wanted = np.eye(classes)[labels]
+    ends = np.concatenate(([0], np.cumsum(counts.sum(axis=1))))
+    size = max(1, int(BLOCK_NUMBERS * len(labels) // max(1, len(flat) * classes)))
+    blocks = [slice(k, min(k + size, len(labels))) for k in range(0, len(labels), size)]
     moves = np.zeros_like(transitions)
     np.add.at(moves, (labels[:, :-1][used[:, 1:]], labels[:, 1:][used[:, 1:]]), 1)
     for _ in range(steps):
-        chance, pairs = marginals(_summed(weights, flat, counts), used, transitions)
-        error = np.repeat((wanted - chance).reshape(-1, classes), counts.ravel(), axis=0)
-        slopes = np.stack([np.bincount(flat, error[:, k], slots) for k in range(classes)], axis=1), moves - pairs
+        slopes = np.zeros_like(weights), moves.copy()
+        for block in blocks:
+            own = flat[ends[block.start] : ends[block.stop]]
+            error, pairs = marginals(_summed(weights, own, counts[block]), used[block], transitions)
+            error = -error.reshape(-1, classes)
+            error[np.arange(len(error)), labels[block].ravel()] += 1
+            for k in range(classes):
+                slopes[0][:, k] += np.bincount(own, np.repeat(error[:, k], counts[block].ravel()), slots)
+            slopes[1][:] -= pairs
         for value, slope, total in zip((weights, transitions), slopes, seen, strict=True):
             slope -= decay * len(labels) * value
             total += slope**2

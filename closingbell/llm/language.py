@@ -14,6 +14,8 @@ from closingbell.llm.words import ALPHANUMERIC, SpanHasher, Texts, WordRule, Wor
 
 #: Documents of each language that the labels of words are learned from at most, by hash over all.
 TRAINING_DOCUMENTS = 300
+#: Runs of words of each of these documents that are learned from at most, evenly spread over the text.
+TRAINING_PIECES = 12
 #: What is predicted for texts without a letter.
 UNDETERMINED = "und"
 
@@ -102,8 +104,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
-def fit_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS, chains: int = 5000) -> LanguageModel:
-    """Learns from the texts and languages of at most ``most`` documents per language outside the held-out part."""
+def fit_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS, chains: int = 5000, pieces_each: int = TRAINING_PIECES) -> LanguageModel:
+    """Learns from the texts and languages of at most ``most`` documents per language outside the held-out part.
+
+    Of each document at most ``pieces_each`` runs of words count, so that a long text has no more weight than others.
+    """
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
     chosen = known.groupBy("lang", F.pmod("order", F.lit(most)).alias("slot")).agg(F.min_by("doc_id", "order").alias("doc_id")).select("doc_id", "lang")
     texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
@@ -113,8 +118,7 @@ def fit_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS, chains: int =
             words, hasher = split_words(texts), SpanHasher(texts.data, _LETTERS)
             for k, lang in enumerate(batch.column("lang").to_pylist()):
                 first, end = words.of_text[k : k + 2]
-                # Evenly spread over the text, so that a long text has no more weight than others.
-                starts = np.unique(np.linspace(first, max(first, end - _PIECE), 12).astype(int)) if first < end else []
+                starts = np.unique(np.linspace(first, max(first, end - _PIECE), pieces_each).astype(int)) if first < end else []
                 at = np.add.outer(starts, np.arange(_PIECE)).astype(int)
                 found = word_features(hasher, words.starts[np.minimum(at, end - 1)].ravel(), words.ends[np.minimum(at, end - 1)].ravel())
                 found[at.ravel() >= end] = -1
@@ -134,7 +138,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds lang_pred and score, the mean chance of that language over the words of the text.
 
     Null texts and texts without a letter are UNDETERMINED with score 0. Ties go to the
-    language that sorts first. Repeated rows each get theirs.
+    language that sorts first. Repeated rows each get theirs. Columns of ``docs`` that have
+    these two names are replaced.
     """
 
     def label(texts: pa.Array) -> pa.Array:
@@ -148,4 +153,5 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores.append(min(1.0, float(shares[k, best[k]])) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    docs = docs.drop("lang_pred", "score")
     return docs.withColumn("_language", F.arrow_udf(label, "lang_pred string, score double")("text")).select("*", "_language.*").drop("_language")

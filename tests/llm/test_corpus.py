@@ -2,13 +2,15 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closingbell.llm import grammar, language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, substrings, warc
+from closingbell.llm import crf, grammar, language, mixing, ngram_join, phrase_index, quality_model, quality_rules, secrets, sharding, substrings, warc
 from closingbell.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, set_key string, score string"
@@ -219,6 +221,23 @@ def test_shards_are_near_equal_and_slots_gapless(spark):
     assert len(shards) == 7 and all(abs(r.bytes - mean) < 0.05 * mean and r.rows == r.slots == r.last + 1 for r in shards)
 
 
+def test_names_rank_by_all_their_characters(spark):
+    names = [f"https://example.org/{k % 40:03d}" for k in range(200)] + [None, "", "é"]
+    frame = spark.createDataFrame([(x, 1) for x in names], "source string, other int").repartition(7)
+    places = {x: k for k, x in enumerate(sorted({x for x in names if x is not None}))} | {None: -1}
+    assert {(r.source, r.rank) for r in sharding.with_text_rank(frame, "source", "rank").collect()} == set(places.items())
+
+
+def test_large_inputs_are_dealt_over_several_parts(docs, monkeypatch):
+    monkeypatch.setattr(sharding, "NUMBERED_ROWS", 10)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    shards = sharding.sharded_texts(docs, 3).groupBy("shard").agg(F.count("*").alias("rows"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+    assert all(r.rows == r.slots == r.last + 1 for r in shards) and sum(r.rows for r in shards) == docs.count()
+    mixed = mixing.mix_sources(mixing.sized_documents(docs.drop("size")))
+    rows = mixed.groupBy("source").agg(F.first("source_size").alias("size"), F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert all(abs(r.taken - r.target) <= (2 + (r.size / 500) ** 0.5) * mixing.BLOCK_WORDS for r in rows)
+
+
 def test_rule_counts(docs, plain):
     expected = []
     for doc_id, text in plain:
@@ -269,6 +288,21 @@ def test_long_and_dotted_secrets_are_found_whole(spark):
     assert spans(lambda: ".".join(key(pick.randint(20, 150)) for _ in range(3)))[1] == [("learned", 4, 209)]
 
 
+def test_secrets_of_letters_alone_and_short_ones_are_found(spark):
+    """All credentials are made up."""
+    pick = random.Random(12)
+    def some(letters, n):
+        return "".join(pick.choice(letters) for _ in range(n))
+
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz"
+    rows = [(k, f"{some('aeioulnrst', 9)} {some('aeioulnrst', 12)} token = '{some(mixed, 40)}' follows") for k in range(200)]
+    letters, short = some(mixed, 40), "QzWxKvGhTyPm"
+    rows += [(900, f"see {letters} there"), (901, f"see {short} there"), (902, f"see {some('aeioulnrst', 14)} there")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.find_secrets(frame, secrets.learn_grammar(frame)).where("doc_id >= 900").orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r.spans] for r in found] == [[("learned", 4, 44)], [("learned", 4, 16)], []]
+
+
 def test_grammar_examples_are_as_varied_as_all_strings(spark, monkeypatch):
     """The credentials are made up."""
     rows = [(f"{'0' if k % 10 == 0 else 'x'}-ordinary-{k} token={'A' if k % 10 == 0 else 'z'}{k:020d}",) for k in range(6000)]
@@ -293,6 +327,34 @@ def test_quality_is_learned_on_held_out_documents(spark):
     assert scored.where((F.col("score") >= 0.5).cast("int") != F.col("quality")).isEmpty() and not scored.isEmpty()
 
 
+def test_chances_of_labels_are_those_of_all_paths():
+    random_numbers = np.random.default_rng(5)
+    scores, moves = random_numbers.normal(size=(2, 5, 3)), random_numbers.normal(size=(3, 3))
+    used = np.arange(5) < np.array([[5], [3]])
+    scores[~used] = 0
+    chance, pairs = crf.marginals(scores, used, moves)
+    expected, expected_pairs = np.zeros_like(chance), np.zeros_like(moves)
+    for chain, length in enumerate(used.sum(axis=1)):
+        paths = list(itertools.product(range(3), repeat=int(length)))
+        weights = np.exp([sum(scores[chain, k, x] for k, x in enumerate(p)) + sum(moves[a, b] for a, b in itertools.pairwise(p)) for p in paths])
+        for path, weight in zip(paths, weights / weights.sum(), strict=True):
+            for k, label in enumerate(path):
+                expected[chain, k, label] += weight
+            for a, b in itertools.pairwise(path):
+                expected_pairs[a, b] += weight
+    assert np.allclose(chance[used], expected[used]) and np.allclose(pairs, expected_pairs)
+
+
+def test_fitting_in_blocks_changes_nothing(monkeypatch):
+    random_numbers = np.random.default_rng(6)
+    features, labels = random_numbers.integers(-1, 50, (40, crf.CHAIN_WORDS, 4)), random_numbers.integers(0, 3, (40, crf.CHAIN_WORDS))
+    features[:, :, 0] = np.abs(features[:, :, 0])
+    whole = crf.fit(features, labels, 3, 50)
+    monkeypatch.setattr(crf, "BLOCK_NUMBERS", 1000)
+    parts = crf.fit(features, labels, 3, 50)
+    assert np.allclose(whole.weights, parts.weights) and np.allclose(whole.transitions, parts.transitions)
+
+
 def test_language_of_words_in_context(spark):
     pick = random.Random(6)
     def make(letters):
