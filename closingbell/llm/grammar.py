@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -13,16 +14,14 @@ _CLASSES = {**dict.fromkeys("0123456789", "9"), **dict.fromkeys("abcdef", "a"),
 _CLASS_SIZE = {"9": 10, "a": 6, "z": 20, "A": 26}
 _SYMBOLS = sorted({*_CLASSES.values(), *"+/_.=-"})
 _END = len(_SYMBOLS)
-_CODE = np.full(128, -1)
-for _character in map(chr, range(128)):
-    if _CLASSES.get(_character, _character) in _SYMBOLS:
-        _CODE[ord(_character)] = _SYMBOLS.index(_CLASSES.get(_character, _character))
+#: The number of each ASCII character's symbol; one past all where it has none.
+_CODE = bytes(_SYMBOLS.index(x) if x in _SYMBOLS else _END + 1 for x in (_CLASSES.get(chr(k), chr(k)) for k in range(128))).ljust(256)
 #: What a character of a class costs besides the class, in nats.
 _WITHIN = np.log([_CLASS_SIZE.get(x, 1) for x in _SYMBOLS])
 
 
-def _codes(text: str) -> list[int]:
-    return _CODE[np.frombuffer(text.encode("ascii"), np.uint8)].tolist()
+def _codes(text: str) -> bytes:
+    return text.encode("ascii").translate(_CODE)
 
 
 @dataclass(frozen=True)
@@ -32,15 +31,19 @@ class Automaton:
     target: np.ndarray
     cost: np.ndarray
 
+    @cached_property
+    def _steps(self) -> list[list[tuple[float, int]]]:
+        return [list(zip(*x, strict=True)) for x in zip(self.cost.tolist(), self.target.tolist(), strict=True)]
+
     def cost_per_character(self, text: str) -> float:
         """Minus the log-likelihood of a string's characters over their number; others than the alphabet's aren't allowed.
 
         That it ends there doesn't count, as this would weigh more in short strings than in long ones.
         """
-        state, total = 0, 0.0
+        steps, state, total = self._steps, 0, 0.0
         for code in _codes(text):
-            total += self.cost[state, code]
-            state = self.target[state, code]
+            cost, state = steps[state][code]
+            total += cost
         return total / max(1, len(text))
 
 
@@ -75,7 +78,7 @@ def learn(examples: Iterable[str], doubt: float = 0.05, smoothing: float = 0.2)
             state = follow[state][code]
 
     for text in sorted(examples):
-        add(0, bytes(_codes(text)), 0)
+        add(0, _codes(text), 0)
     spread = np.sqrt(0.5 * np.log(2 / doubt))
 
     def alike(a: int, b: int) -> bool:

@@ -26,7 +26,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*")
 #: Where a string starts that may be long enough for a credential; dots count only inside of one.
-_LONG_STRING = re.compile(rf"(?<![A-Za-z0-9+/_=-])(?<![A-Za-z0-9+/_=-]\.)(?=[A-Za-z0-9+/_=.-]{{{SHORTEST}}})" + _STRING.pattern)
+_LONG_STRING = re.compile(rf"(?=[A-Za-z0-9+/_=.-]{{{SHORTEST}}})" + _STRING.pattern)
 #: Verdicts on strings of up to so many characters are kept, as words come again and again.
 _KEPT_LENGTH = 64
 
@@ -73,9 +73,9 @@ class Grammar:
     rarity: float = 10_000
 
     def accepts(self, text: str) -> bool:
-        usual = self.ordinary.cost_per_character(text) - max(self.margin, math.log(self.rarity) / len(text))
         costs = ((automaton.cost_per_character(text), most) for automaton, most in self.kinds.values())
-        return any(cost <= most and cost <= usual for cost, most in costs)
+        likely = [cost for cost, most in costs if cost <= most]
+        return bool(likely) and min(likely) + max(self.margin, math.log(self.rarity) / len(text)) <= self.ordinary.cost_per_character(text)
 
     def accepted(self, text: str) -> list[tuple[int, int]]:
         """Start and end of a string that is a credential, or else of those between its dots that are."""
