@@ -61,6 +61,12 @@ def _first_tokens(shingles: np.ndarray, rank: np.ndarray, percent: int) -> np.nd
     return first if size <= KEPT else first[mix(first ^ np.uint64(0x3C6EF372)) < np.uint64(KEPT * (1 << 64) // size)]
 
 
+def _firsts_in(shingles: np.ndarray, seed: int, percent: int) -> np.ndarray:
+    """32-bit hashes of the first tokens in the order of that seed; two linked sets have one in common."""
+    length = _prefix_length(len(shingles), percent)
+    return np.partition(mix(shingles ^ np.uint64(seed)), length - 1)[:length].astype(np.uint32)
+
+
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents hold, sorted, with their document counts.
 
@@ -106,19 +112,21 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     A sketch holds for each slot whether an odd number of shingles fell there; two sets
     differ in at least as many shingles as their sketches in bits. ``parity`` has half to
     all as many slots as the set has shingles, ``bits0`` and so on are its fold to 512.
+    ``other_firsts`` holds the first tokens in the other orders, as 32-bit hashes.
     """
     tokens, documents = common_shingles(docs, size)
     heat = np.ceil(np.log2(documents + 1)).astype(np.uint64)
 
     def profile(batches):
         for batch, texts in chunked(batches):
-            keys, sizes, sketches, parities, firsts = [], [], [], [], []
+            keys, sizes, sketches, parities, others, firsts = [], [], [], [], [], []
             for shingles in _shingle_sets(texts, size):
                 sizes.append(len(shingles))
                 if not len(shingles):
                     keys.append(None)
                     sketches.append(np.zeros(_SKETCH_WORDS, np.int64))
                     parities.append(None)
+                    others.append(None)
                     firsts.append(np.empty(0, np.int64))
                     continue
                 spread = mix(shingles)
@@ -126,6 +134,7 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 slots = max(512, 1 << (len(shingles) // 2).bit_length())
                 odd = (np.bincount((spread & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).astype(np.uint8)
                 parities.append(np.packbits(odd).tobytes())
+                others.append(b"".join(_firsts_in(shingles, seed, percent).tobytes() for seed in ORDERS[1:]))
                 sketches.append(np.packbits(np.bitwise_xor.reduce(odd.reshape(-1, 512))).view(np.int64))
                 rank = mix(shingles ^ np.uint64(ORDERS[0])) >> np.uint64(6)
                 if len(tokens):
@@ -137,11 +146,11 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())]
                 + [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(_SKETCH_WORDS)]
-                + [pa.array(parities, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts)))],
-                ["doc_id", "text_hash", "set_key", "n_shingles", *_SKETCH, "parity", "first_tokens"],
+                + [pa.array(parities, pa.binary()), pa.array(others, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts)))],
+                ["doc_id", "text_hash", "set_key", "n_shingles", *_SKETCH, "parity", "other_firsts", "first_tokens"],
             )
 
-    schema = "doc_id long, text_hash long, set_key long, n_shingles long, " + ", ".join(f"{x} long" for x in _SKETCH) + ", parity binary, first_tokens array<long>"
+    schema = "doc_id long, text_hash long, set_key long, n_shingles long, " + ", ".join(f"{x} long" for x in _SKETCH) + ", parity binary, other_firsts binary, first_tokens array<long>"
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(profile, schema)
 
 
@@ -152,27 +161,32 @@ def _may_link(left: str, right: str, percent: int):
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing * (100 + percent) <= (100 - percent) * (a + b))
 
 
-def _differ_little(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the candidate pairs whose full sketches leave room for the wanted overlap."""
+def _pass_filters(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the candidate pairs that share first tokens in every other order and whose full sketches leave room for the wanted overlap."""
 
     @F.pandas_udf("boolean")
-    def close(sizes: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(size: int, a: bytes, b: bytes) -> bool:
+    def close(sizes: pd.Series, left: pd.Series, right: pd.Series, left_firsts: pd.Series, right_firsts: pd.Series) -> pd.Series:
+        def test(size: int, a: bytes, b: bytes, *firsts: bytes) -> bool:
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             slots = min(len(x), len(y))
             differing = int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, slots)) ^ np.bitwise_xor.reduce(y.reshape(-1, slots))).sum())
-            return differing * (100 + percent) <= (100 - percent) * size
+            if differing * (100 + percent) > (100 - percent) * size:
+                return False
+            orders = zip(*(np.frombuffer(x, np.uint32).reshape(len(ORDERS) - 1, -1) for x in firsts), strict=True)
+            return all(len(np.intersect1d(x, y)) for x, y in orders)
+
+        return pd.Series([test(*x) for x in zip(sizes, left, right, left_firsts, right_firsts, strict=True)], dtype=bool)
 
-        return pd.Series([test(*x) for x in zip(sizes, left, right, strict=True)], dtype=bool)
+    def side(key: str, name: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(key), *(F.col(x).alias(f"{name}_{x}") for x in ("n_shingles", "parity", "other_firsts")))
 
-    left = sets.select(F.col("set_key").alias("a"), F.col("n_shingles").alias("left_size"), F.col("parity").alias("left"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("right_size"), F.col("parity").alias("right"))
-    joined = stored(pairs, "candidates").join(right, "b").join(left, "a")
-    return stored(joined.where(close(F.col("left_size") + F.col("right_size"), "left", "right")).select("a", "b"), "candidates")
+    joined = stored(pairs, "candidates").join(side("b", "right"), "b").join(side("a", "left"), "a")
+    passed = close(F.col("left_n_shingles") + F.col("right_n_shingles"), "left_parity", "right_parity", "left_other_firsts", "right_other_firsts")
+    return stored(joined.where(passed).select("a", "b"), "candidates")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, repeated: bool) -> DataFrame:
-    """Those of the stored candidate pairs whose sets share first tokens in every other order and overlap enough.
+    """Those of the stored candidate pairs whose sets overlap enough.
 
     Each set is built from one document; only where rows are ``repeated`` can it come twice.
     """
@@ -193,10 +207,6 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
     @F.pandas_udf("boolean")
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
         def test(a: np.ndarray, b: np.ndarray) -> bool:
-            for seed in ORDERS[1:]:
-                firsts = [np.partition(mix(x ^ np.uint64(seed)), n - 1)[:n] for x in (a, b) for n in (_prefix_length(len(x), percent),)]
-                if not len(np.intersect1d(*firsts, assume_unique=True)):
-                    return False
             shared = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * shared >= percent * (len(a) + len(b) - shared)
 
@@ -223,7 +233,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     linear work; then all remaining candidates in different components are compared,
     so that no link between components is missed. Linked sets share one first token more
     than the spare ones, so a set with few crowded tokens is found through its others,
-    and crowded tokens only pair up the sets that have many of them.
+    and crowded tokens only pair up the sets that have many of them. These meet by the
+    smallest set that holds their token: near copies share many tokens but few such sets,
+    so a pair is found a few times and not once for every token.
     """
     docs = docs.select("doc_id", "text")
     profiles = stored(shingle_profiles(docs, size, percent), "profiles")
@@ -231,8 +243,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         profiles.where("set_key is not null").groupBy("set_key").agg(
             F.min("doc_id").alias("smallest"),
             F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text_hash")).alias("source"),
-            *(F.first(x).alias(x) for x in ("n_shingles", *_SKETCH, "parity", "first_tokens")),
-        ).select("set_key", "smallest", "source.*", "n_shingles", *_SKETCH, "parity", "first_tokens"),
+            *(F.first(x).alias(x) for x in ("n_shingles", *_SKETCH, "parity", "other_firsts", "first_tokens")),
+        ).select("set_key", "smallest", "source.*", "n_shingles", *_SKETCH, "parity", "other_firsts", "first_tokens"),
         "sets",
     )
     sketches = sets.select("set_key", "n_shingles", *_SKETCH)
@@ -243,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     hubs = shared.select(F.col("low").alias("a"), F.col("set_key").alias("b")).union(shared.select("high", "set_key")).where("a != b")
     hubs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = hubs.join(sketches.alias("l"), F.col("a") == F.col("l.set_key")).join(sketches.alias("r"), F.col("b") == F.col("r.set_key"))
-    tested = _differ_little(near.where(_may_link("l", "r", percent)).select("a", "b"), sets, percent)
+    tested = _pass_filters(near.where(_may_link("l", "r", percent)).select("a", "b"), sets, percent)
     repeated = not profiles.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
     links = _linked(tested, docs, sets, size, percent, repeated)
     roots = stored(connected_components(links), "components")
@@ -254,17 +266,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     crowded = shared.where(F.col("holders") > CROWDED).groupBy("set_key").agg(F.count("*").alias("crowded"))
     spare = F.floor(percent * F.least("n_shingles", F.lit(LONG)) / 100 / SPARE)
     crowded = stored(crowded.join(sets.select("set_key", "n_shingles"), "set_key").where(F.col("crowded") > spare).select("set_key"), "crowded")
-    useful = shared.where(F.col("holders") <= CROWDED).union(shared.where(F.col("holders") > CROWDED).join(crowded, "set_key", "left_semi").select(*shared.columns))
-    members = rooted(rooted(useful.select("token", "set_key", "low"), "set_key", "root"), "low", "hub")
-    open_tokens = members.where("root != hub").select("token").distinct()
-    members = stored(members.join(open_tokens, "token", "left_semi").join(sketches, "set_key"), "members")
+    few = shared.where(F.col("holders") <= CROWDED).select(F.col("token").alias("meeting"), "set_key", "low")
+    many = shared.where(F.col("holders") > CROWDED).join(crowded, "set_key", "left_semi").select(F.col("low").alias("meeting"), "set_key", "low")
+    members = rooted(rooted(few.union(many.distinct()), "set_key", "root"), "low", "hub")
+    open_meetings = members.where("root != hub").select("meeting").distinct()
+    members = stored(members.join(open_meetings, "meeting", "left_semi").join(sketches, "set_key"), "members")
     across = members.where("root != hub").alias("l").join(
         members.alias("r"),
-        (F.col("l.token") == F.col("r.token")) & (F.col("l.root") != F.col("r.root"))
+        (F.col("l.meeting") == F.col("r.meeting")) & (F.col("l.root") != F.col("r.root"))
         & ((F.col("r.root") == F.col("r.hub")) | (F.col("l.set_key") < F.col("r.set_key"))) & _may_link("l", "r", percent),
     )
     rest = across.select(F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")).distinct()
-    rest = _differ_little(rest.join(tested, ["a", "b"], "left_anti"), sets, percent)
+    rest = _pass_filters(rest.join(tested, ["a", "b"], "left_anti"), sets, percent)
     if not rest.isEmpty():
         links = links.union(_linked(rest, docs, sets, size, percent, repeated))
         roots = stored(connected_components(links), "components")
