@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.market import market_date, normalize_symbol
+from closingbell.operators.correlation import strongest_partners
 from closingbell.operators.ranking import rank_within
 from closingbell.operators.returns import with_returns
 from closingbell.plans.companies import company_versions, symbol_changes
@@ -106,22 +107,13 @@ def continuous_prices(prices: DataFrame, renames: DataFrame) -> DataFrame:
 def closest_peers(prices: DataFrame, min_days: int = 60, most: int = 5) -> DataFrame:
     """Per ticker the others whose daily returns correlate most with its own, over their common dates.
 
-    ``prices`` has one row per (ticker, date). The returns of a date come together in one row,
-    and each task adds up the pairs of its dates before the shuffle; what is sent grows with
-    the number of pairs of tickers, not with the length of their histories.
+    ``prices`` has one row per (ticker, date). All pairs of tickers are compared, a block of
+    them at a time; what is stored grows with the prices, not with the number of pairs.
     """
     prior = F.lag("adjClose").over(Window.partitionBy("ticker").orderBy("date"))
-    daily = prices.select(*KEY, F.when(prior != 0, (F.col("adjClose") - prior) / prior).alias("ret")).where("ret is not null")
-    # Returns are centred on the ticker's mean first, which keeps the sums of squares exact enough.
-    centred = daily.withColumn("ret", F.col("ret") - F.avg("ret").over(Window.partitionBy("ticker")))
-    days = centred.groupBy("date").agg(F.sort_array(F.collect_list(F.struct("ticker", "ret"))).alias("day"))
-    pairs = days.select(F.posexplode("day").alias("at", "a"), "day").select("a", F.explode(F.expr("slice(day, at + 2, size(day))")).alias("b"))
-    x, y = F.col("a.ret"), F.col("b.ret")
-    sums = pairs.groupBy(F.col("a.ticker").alias("first"), F.col("b.ticker").alias("second")).agg(
-        F.count("*").alias("common_days"), F.corr(x, y).alias("correlation"), F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")
-    ).where((F.col("common_days") >= min_days) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1")))
-    sides = F.array(F.struct(F.col("first").alias("ticker"), F.col("second").alias("peer")), F.struct(F.col("second").alias("ticker"), F.col("first").alias("peer")))
-    both = sums.select(F.inline(sides), "correlation", "common_days")
+    daily = prices.select(F.col("ticker").alias("name"), F.unix_date("date").alias("day"), F.when(prior != 0, (F.col("adjClose") - prior) / prior).alias("value"))
+    found = strongest_partners(daily.where("value is not null"), min_days, most)
+    both = found.select(F.col("name").alias("ticker"), F.col("partner").alias("peer"), "correlation", F.col("common").alias("common_days"))
     return rank_within(both, ["ticker"], [F.desc("correlation"), F.asc("peer")], most).select("ticker", F.col("rank").cast("int"), "peer", "correlation", "common_days")
 
 
@@ -188,7 +180,8 @@ def continuous_price_history(spark: SparkSession, source: str, workspace: str |
 
 def closest_peers_job(spark: SparkSession, source: str, min_days: int = 60) -> DataFrame:
     """The five stocks that move most closely with each."""
-    return closest_peers(repaired_prices(Warehouse(spark, source).table("equity_bars")), min_days)
+    prices = Warehouse(spark, source).table("equity_bars").select(*KEY, "adjClose")
+    return closest_peers(repaired_prices(prices), min_days)
 
 
 def report_follow_up_job(spark: SparkSession, source: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 from datetime import date, datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.operators import correlation
 from closingbell.plans import returns
 from closingbell.plans.companies import company_versions, symbol_changes
 from closingbell.plans.loads import repaired_prices
@@ -153,3 +155,32 @@ def test_listed_stocks_are_followed(spark):
             mean = [sum(x) / len(x) if x else None for x in (after, excess)]
             rows.append(("oneday", side, n, len(listed), len(after), sum(x > 0 for x in after), *mean))
     assert_same_rows(found.collect(), rows)
+
+
+def test_peers_of_all_tickers_by_blocks(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_SERIES", 10)
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(40, 90)) + rng.normal(size=90)
+    values[rng.random(values.shape) < 0.2] = np.nan
+    values[3, :80] = np.where(np.isnan(values[3, :80]), np.nan, 0.25)  # varies on its last ten days only
+    values[7] *= 1e9
+    values[8, 20:] = np.nan
+    names = [f"T{k:02d}" for k in range(40)]
+    rows = [(names[k], int(d), float(values[k, d])) for k in range(40) for d in np.flatnonzero(~np.isnan(values[k]))]
+    found = correlation.strongest_partners(spark.createDataFrame(rows, "name string, day int, value double"), 50, 3).collect()
+    wanted = {}
+    for a in range(40):
+        for b in range(40):
+            both = ~np.isnan(values[a]) & ~np.isnan(values[b])
+            if a != b and both.sum() >= 50:
+                wanted[names[a], names[b]] = np.corrcoef(values[a, both], values[b, both])[0, 1], both.sum()
+    best = {}
+    for row in found:
+        value, common = wanted[row.name, row.partner]
+        assert abs(row.correlation - value) < 1e-9 and row.common == common
+        best.setdefault(row.name, []).append(row.correlation)
+    for name in names:
+        every = sorted((value for (own, _), (value, _) in wanted.items() if own == name), reverse=True)[:3]
+        assert sorted(best.get(name, []), reverse=True)[:3] == pytest.approx(every, abs=1e-9)
+    # What leaves the comparison grows with names and blocks, not with the 1,560 pairs of names.
+    assert len(found) <= 40 * 5 * 3
