@@ -79,6 +79,14 @@ def test_batch_landed_again_is_replaced_as_a_whole(spark, workspace):
     assert read_landing_csv(spark, workspace, VALUES).count() == 3
 
 
+def test_many_small_files_are_landed_by_several_tasks(spark, workspace):
+    rows = [(D[0], f"T{k}", float(k)) for k in range(60)]
+    write_landing_csv(spark.createDataFrame(rows, "batch date, ticker string, close double"), workspace, ["close"])
+    landed = read_landing_csv(spark, workspace, VALUES)
+    assert len({path.split("/part-")[1][:5] for path in landed.inputFiles()}) > 4
+    assert sorted((r.batch, r.ticker, r.close) for r in landed.collect()) == sorted(rows)
+
+
 def test_company_file_keeps_every_text(spark, workspace):
     texts = ['a,b', 'say "hi"', '"', "back\\slash", 'end\\"', " padded ", "two\nlines", "carriage\r\nreturn", "N/A", "1957",
              "Żółć 株", "#1", "'", "\\N", "null", "a\tb", '""', None]
