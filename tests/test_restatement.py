@@ -79,10 +79,15 @@ def test_batch_landed_again_is_replaced_as_a_whole(spark, workspace):
     assert read_landing_csv(spark, workspace, VALUES).count() == 3
 
 
-def test_many_small_files_are_landed_by_several_tasks(spark, workspace):
+def test_many_small_files_are_landed_and_listed_by_several_tasks(spark, workspace):
     rows = [(D[0], f"T{k}", float(k)) for k in range(60)]
     write_landing_csv(spark.createDataFrame(rows, "batch date, ticker string, close double"), workspace, ["close"])
+    spark.sparkContext.setJobGroup("listing", "listing")
     landed = read_landing_csv(spark, workspace, VALUES)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages if s) <= 8  # not one for each of 60 folders
     assert len({path.split("/part-")[1][:5] for path in landed.inputFiles()}) > 4
     assert sorted((r.batch, r.ticker, r.close) for r in landed.collect()) == sorted(rows)
 
