@@ -165,6 +165,22 @@ def test_repeated_passages_go_from_later_documents(docs, plain):
     assert as_text(substrings.without_repeats(docs).drop("kept").collect()) == as_text(expected)
 
 
+def test_phrases_shorter_than_a_window_send_no_passages(spark, monkeypatch):
+    kept = {}
+
+    def counted(df, label, store=substrings.stored):
+        rows = store(df, label)
+        kept[label] = rows.count()
+        return rows
+
+    monkeypatch.setattr(substrings, "stored", counted)
+    pick = random.Random(3)
+    letters = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(80)]
+    rows = [(k, letters[2 * k] + "a phrase of thirty common bytes"[:30] + letters[2 * k + 1]) for k in range(40)]
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_removed for r in found) == 0 and kept["passages"] == 0
+
+
 def test_archives_give_back_every_payload(spark):
     seam = "\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "u", seam * 9), (2, "u\r\nX: 1", None), (3, None, "é" * 1000), (3, None, "é" * 1000), (None, "x", "é" * 1000), (4, "x", "\r\n\r\n"), (5, "x", "é" * 1000), (6, "x", "\r\n"), (7, "", seam[4:])]
